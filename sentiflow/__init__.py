@@ -8,3 +8,11 @@ Catalyst plans it and executors do the work.
 """
 
 __version__ = "0.1.0"
+
+import sys as _sys
+
+from pyspark import cloudpickle as _cloudpickle
+
+# Python functions that run on executors (pandas UDFs, stateful stream functions) are
+# shipped by value, so workers need no installed copy of this package.
+_cloudpickle.register_pickle_by_value(_sys.modules[__name__])
