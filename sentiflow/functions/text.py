@@ -84,14 +84,17 @@ def _fold_accents(s: str | None) -> str | None:
     return "".join(ch for ch in decomposed if unicodedata.category(ch) != "Mn")
 
 
-@F.pandas_udf("string")
-def fold_accents(texts: pd.Series) -> pd.Series:
-    """NFD-decompose, lowercase and drop nonspacing marks (Arrow-batched).
+def _fold_series(texts: pd.Series) -> pd.Series:
+    return texts.map(_fold_accents)
+
+
+def fold_accents(text: Column) -> Column:
+    """NFD-decompose, lowercase and drop nonspacing marks (Arrow-batched pandas UDF).
 
     Spark has no Unicode normalisation function, so this is the one text step that
     runs in Python.
     """
-    return texts.map(_fold_accents)
+    return F.pandas_udf(_fold_series, "string")(text)
 
 
 def text_length(cleaned: Column) -> Column:
