@@ -23,7 +23,6 @@ from sentiflow.functions.urls import malformed_count, url_tokens
 from sentiflow.operators import validation as V
 from sentiflow.operators.records import arrival_key
 
-MSG = F.col("_msg")
 LATE_AFTER_SECONDS = 300
 MIN_TEXT_CHARS = 3
 # Control characters other than tab, line feed and carriage return, plus U+FFFD.
@@ -72,7 +71,7 @@ def add_out_of_order(df: DataFrame, block_size: int = 1 << 20) -> DataFrame:
 
 def add_content(df: DataFrame) -> DataFrame:
     """``_content``: normalised text for duplicate detection, null when empty/missing."""
-    content = normalized_content(J.string_value(MSG, "text"))
+    content = normalized_content(J.string_value(F.col("_msg"), "text"))
     return df.withColumn("_content", F.nullif(content, F.lit("")))
 
 
@@ -87,7 +86,7 @@ def add_duplicate_content(df: DataFrame) -> DataFrame:
 
 
 def add_url_checks(df: DataFrame) -> DataFrame:
-    tokens = url_tokens(J.string_value(MSG, "text"))
+    tokens = url_tokens(J.string_value(F.col("_msg"), "text"))
     return (
         df.withColumn("_urls", tokens)
         .withColumn("url_tokens", F.size("_urls").cast("int"))
@@ -98,12 +97,12 @@ def add_url_checks(df: DataFrame) -> DataFrame:
 
 
 def short_text() -> Column:
-    length = F.length(J.string_value(MSG, "text"))
+    length = F.length(J.string_value(F.col("_msg"), "text"))
     return F.coalesce(length < MIN_TEXT_CHARS, F.lit(True))
 
 
 def bad_chars() -> Column:
-    has_bad = F.coalesce(J.string_value(MSG, "text").rlike(BAD_CHARS), F.lit(False))
+    has_bad = F.coalesce(J.string_value(F.col("_msg"), "text").rlike(BAD_CHARS), F.lit(False))
     return ~V.utf8_ok() | has_bad
 
 

@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from sentiflow.functions import jsonfields as J
 from sentiflow.functions.timeparse import parse_event_time
 
-MSG = F.col("_msg")
 
 # Seven-field quality contract: field -> kind.
 QUALITY_CONTRACT = {
@@ -44,12 +43,12 @@ def utf8_ok() -> Column:
 
 def _field_violation(name: str, kind: str) -> Column:
     if kind == "required_string":
-        return F.when(J.absent_or_null(MSG, name), F.lit(f"missing:{name}")).when(
-            ~J.is_string(MSG, name), F.lit(f"type:{name}"))
+        return F.when(J.absent_or_null(F.col("_msg"), name), F.lit(f"missing:{name}")).when(
+            ~J.is_string(F.col("_msg"), name), F.lit(f"type:{name}"))
     if kind == "optional_string":
-        return F.when(J.present(MSG, name) & ~J.is_string(MSG, name), F.lit(f"type:{name}"))
+        return F.when(J.present(F.col("_msg"), name) & ~J.is_string(F.col("_msg"), name), F.lit(f"type:{name}"))
     if kind == "optional_int":
-        return F.when(J.present(MSG, name) & ~J.is_int32(MSG, name), F.lit(f"type:{name}"))
+        return F.when(J.present(F.col("_msg"), name) & ~J.is_int32(F.col("_msg"), name), F.lit(f"type:{name}"))
     raise ValueError(f"unknown field kind {kind}")
 
 
@@ -57,13 +56,13 @@ def schema_violations(contract: dict[str, str] = QUALITY_CONTRACT) -> Column:
     """Sorted distinct violations: 'malformed' alone when there is no message, else
     'missing:<field>' and 'type:<field>' entries."""
     checks = F.array(*[_field_violation(n, k) for n, k in contract.items()])
-    return F.when(MSG.isNull(), F.array(F.lit("malformed"))).otherwise(
+    return F.when(F.col("_msg").isNull(), F.array(F.lit("malformed"))).otherwise(
         F.array_sort(F.array_distinct(F.array_compact(checks))))
 
 
 def text_length() -> Column:
     """Code points of the message text when it is a JSON string, else null."""
-    return F.length(J.string_value(MSG, "text")).cast("int")
+    return F.length(J.string_value(F.col("_msg"), "text")).cast("int")
 
 
 def text_ok(length: Column) -> Column:
@@ -71,22 +70,22 @@ def text_ok(length: Column) -> Column:
 
 
 def event_time() -> Column:
-    return parse_event_time(J.string_value(MSG, "timestamp"))
+    return parse_event_time(J.string_value(F.col("_msg"), "timestamp"))
 
 
 def counts_ok() -> Column:
     ok = F.lit(True)
     for name in ("retweet_count", "like_count"):
-        ok = ok & (J.absent_or_null(MSG, name) | J.is_count(MSG, name))
-    return F.when(MSG.isNotNull(), ok)
+        ok = ok & (J.absent_or_null(F.col("_msg"), name) | J.is_count(F.col("_msg"), name))
+    return F.when(F.col("_msg").isNotNull(), ok)
 
 
 def label_ok() -> Column:
     name = "sentiment_label"
-    valid = J.is_string(MSG, name) & F.coalesce(J.string_value(MSG, name).isin(*SENTIMENT_LABELS), F.lit(False))
-    return F.when(MSG.isNotNull(), J.absent_or_null(MSG, name) | valid)
+    valid = J.is_string(F.col("_msg"), name) & F.coalesce(J.string_value(F.col("_msg"), name).isin(*SENTIMENT_LABELS), F.lit(False))
+    return F.when(F.col("_msg").isNotNull(), J.absent_or_null(F.col("_msg"), name) | valid)
 
 
 def message_id() -> Column:
     """The message id when it is a non-empty JSON string."""
-    return F.nullif(J.string_value(MSG, "id"), F.lit(""))
+    return F.nullif(J.string_value(F.col("_msg"), "id"), F.lit(""))

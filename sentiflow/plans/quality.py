@@ -19,7 +19,6 @@ from sentiflow.operators.routing import assess, route
 from sentiflow.operators.windows import count_spine, window_spine
 from sentiflow.sources.tables import read_table
 
-MSG = F.col("_msg")
 
 
 def _broker(spark: SparkSession, base: str) -> DataFrame:
@@ -73,7 +72,7 @@ def validate_unique_id(spark: SparkSession, base: str) -> DataFrame:
 def schema_drift_fields(spark: SparkSession, base: str) -> DataFrame:
     """Messages carrying fields outside the quality contract, and messages lacking
     contract fields (a field present with null is not missing)."""
-    r = message_records(_broker(spark, base)).filter(MSG.isNotNull())
+    r = message_records(_broker(spark, base)).filter(F.col("_msg").isNotNull())
     keys = F.array_distinct(J.object_keys(F.col("value")))
     contract = F.array(*[F.lit(f) for f in V.QUALITY_CONTRACT])
     unexpected = r.select(F.explode(F.array_except(keys, contract)).alias("field")).withColumn("kind", F.lit("unexpected"))
@@ -202,7 +201,7 @@ def field_completeness(spark: SparkSession, base: str, target_pct: float = 98.0)
     r = message_records(_broker(spark, base))
     fields = list(V.QUALITY_CONTRACT)
     totals = r.agg(F.count(F.lit(1)).alias("records"),
-                   *[F.count_if(J.present(MSG, f)).alias(f) for f in fields])
+                   *[F.count_if(J.present(F.col("_msg"), f)).alias(f) for f in fields])
     long = totals.select(
         "records",
         F.explode(F.array(*[F.struct(F.lit(f).alias("field"), F.col(f).alias("filled")) for f in fields])).alias("s"),
@@ -240,7 +239,7 @@ def distribution_drift(spark: SparkSession, base: str, threshold: float = 0.30)
     baseline = _baseline(spark, base)
     dims = [row["dimension"] for row in baseline.select("dimension").distinct().collect()]
     r = message_records(_broker(spark, base)).withColumn("day", utc_day(F.col("timestamp")))
-    pairs = F.array(*[F.struct(F.lit(d).alias("dimension"), J.string_value(MSG, d).alias("category")) for d in dims])
+    pairs = F.array(*[F.struct(F.lit(d).alias("dimension"), J.string_value(F.col("_msg"), d).alias("category")) for d in dims])
     obs = (
         r.select("day", F.explode(pairs).alias("s"))
         .select("day", "s.dimension", "s.category")
@@ -256,7 +255,7 @@ def user_mix_drift(spark: SparkSession, base: str, threshold: float = 0.30) -> D
     """Daily sender mix against the whole period, with the day's dominant sender."""
     r = message_records(_broker(spark, base))
     users = (
-        r.select(utc_day(F.col("timestamp")).alias("day"), F.nullif(J.string_value(MSG, "user"), F.lit("")).alias("user"))
+        r.select(utc_day(F.col("timestamp")).alias("day"), F.nullif(J.string_value(F.col("_msg"), "user"), F.lit("")).alias("user"))
         .filter(F.col("user").isNotNull())
         .groupBy("day", "user").agg(F.count(F.lit(1)).alias("n"))
     )
@@ -331,7 +330,7 @@ def quality_alerts(spark: SparkSession, base: str, window_seconds: int = 3600) -
     baseline = _baseline(spark, base).filter(F.col("dimension") == "sentiment_label")
     obs = (
         r.select("window_start", F.lit("sentiment_label").alias("dimension"),
-                 J.string_value(MSG, "sentiment_label").alias("category"))
+                 J.string_value(F.col("_msg"), "sentiment_label").alias("category"))
         .filter(F.col("category").isNotNull())
         .groupBy("window_start", "dimension", "category").agg(F.count(F.lit(1)).alias("n"))
     )
