@@ -15,6 +15,16 @@ from sentiflow.sources.tables import read_table
 
 RECORD_KEY = ["topic", "partition", "offset"]
 
+# Reference SQL (DuckDB dialect) stating what dead_letter_retry_schedule returns.
+RETRY_SCHEDULE_SQL = """
+SELECT letter_id, error_type, retry_count,
+       CASE WHEN error_type = 'processing_error' AND coalesce(retry_count, 0) < 3 THEN 'retry'
+            WHEN error_type = 'processing_error' THEN 'exhausted' ELSE 'manual' END AS status,
+       CASE WHEN error_type = 'processing_error' AND coalesce(retry_count, 0) < 3
+            THEN "timestamp" + to_seconds(CAST(pow(2, coalesce(retry_count, 0)) AS BIGINT)) END AS next_attempt_at
+FROM dead_letters
+"""
+
 
 def dead_letter_retry_schedule(spark: SparkSession, base: str) -> DataFrame:
     return D.retry_schedule(read_table(spark, base, "dead_letters"))

@@ -14,6 +14,40 @@ from sentiflow.sources.storage import run_folder
 from sentiflow.sources.tables import read_table
 
 PREDICTION_FIELDS = ["timestamp", "text", "predicted", "actual", "latency"]
+
+# Reference SQL (DuckDB dialect) stating what the jobs below return.
+RECENT_PREDICTIONS_SQL = """
+SELECT pred_id, "timestamp", text, predicted, actual, latency
+FROM (SELECT DISTINCT pred_id, "timestamp", text, predicted, actual, latency FROM prediction_log)
+ORDER BY pred_id DESC LIMIT 100
+"""
+RECENT_ERRORS_SQL = """
+SELECT err_id, "timestamp", type, message
+FROM (SELECT DISTINCT err_id, "timestamp", type, message FROM error_log)
+ORDER BY err_id DESC LIMIT 50
+"""
+ERRORS_BY_DAY_AND_TYPE_SQL = """
+WITH e AS (SELECT DISTINCT err_id, TRY_CAST(substr("timestamp", 1, 10) AS DATE) AS day, type FROM error_log),
+c AS (SELECT day, type, count(*)::BIGINT AS errors FROM e GROUP BY day, type)
+SELECT day, type, errors, errors / sum(errors) OVER (PARTITION BY day) AS share FROM c
+"""
+DAILY_PREDICTION_METRICS_SQL = """
+WITH p AS (SELECT DISTINCT pred_id, TRY_CAST(substr("timestamp", 1, 10) AS DATE) AS day, predicted, actual, latency
+           FROM prediction_log),
+e AS (SELECT DISTINCT err_id, TRY_CAST(substr("timestamp", 1, 10) AS DATE) AS day FROM error_log),
+pd AS (SELECT day, count(*) AS predictions,
+              count(*) FILTER (WHERE actual IS NOT NULL AND actual <> '') AS labelled,
+              count(*) FILTER (WHERE actual IS NOT NULL AND actual <> '' AND predicted = actual) AS correct,
+              avg(coalesce(latency, 0.0)) AS average_latency,
+              avg(CASE WHEN predicted = 'positive' THEN 1.0 ELSE 0.0 END) AS positive_share
+       FROM p GROUP BY day),
+ed AS (SELECT day, count(*) AS errors FROM e GROUP BY day)
+SELECT coalesce(pd.day, ed.day) AS day, coalesce(predictions, 0)::BIGINT AS predictions,
+       coalesce(labelled, 0)::BIGINT AS labelled,
+       CASE WHEN labelled > 0 THEN correct / labelled END AS accuracy,
+       average_latency, positive_share, coalesce(errors, 0)::BIGINT AS errors
+FROM pd FULL OUTER JOIN ed ON pd.day = ed.day
+"""
 ERROR_FIELDS = ["timestamp", "type", "message"]
 
 
