@@ -23,6 +23,15 @@ WS = r"\p{IsWhite_Space}\x{1c}-\x{1f}"
 UNICODE_WS = r"\p{IsWhite_Space}"
 # Word characters: letters, digits of any script, underscore.
 WORD = r"\p{L}\p{N}_"
+# The Unicode White_Space characters (U+0009-U+000D, U+0020, U+0085, U+00A0, U+1680,
+# U+2000-U+200A, U+2028, U+2029, U+202F, U+205F, U+3000), for trimming without a regex.
+WHITE_SPACE_CHARS = (
+    "\t\n\x0b\x0c\r \x85\xa0\u1680"
+    "\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
+    "\u2028\u2029\u202f\u205f\u3000"
+)
+# The same plus the information separators U+001C-U+001F.
+WHITE_SPACE_AND_SEPARATORS = WHITE_SPACE_CHARS + "\x1c\x1d\x1e\x1f"
 # Java's ASCII whitespace, as used by the model's tokenizer.
 ASCII_WS = r" \t\n\x{0B}\f\r"
 
@@ -61,7 +70,7 @@ def clean_corpus(text: Column) -> Column:
     t = F.regexp_replace(t, rf"@[^{WS}]+", "")
     t = F.regexp_replace(t, rf"[^{WORD}{WS}]|\p{{Nd}}", " ")
     t = F.regexp_replace(t, rf"[{WS}]{{2,}}", " ")
-    t = F.regexp_replace(t, rf"^[{WS}]+|[{WS}]+$", "")
+    t = F.call_function("btrim", t, F.lit(WHITE_SPACE_AND_SEPARATORS))
     t = F.lower(t)
     return F.regexp_replace(t, r"[^\x{00}-\x{7F}]", "")
 
@@ -69,7 +78,7 @@ def clean_corpus(text: Column) -> Column:
 def normalized_content(text: Column) -> Column:
     """Lower-cased text with Unicode whitespace runs collapsed and trimmed (spam key)."""
     t = F.regexp_replace(F.lower(text), rf"[{UNICODE_WS}]+", " ")
-    return F.regexp_replace(t, rf"^[{UNICODE_WS}]+|[{UNICODE_WS}]+$", "")
+    return F.trim(t)
 
 
 def split_ascii_words(cleaned: Column) -> Column:

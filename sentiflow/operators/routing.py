@@ -18,8 +18,13 @@ SCHEMA_CHECKS = ["utf8", "schema", "text_length", "timestamp", "domains", "missi
 ANOMALY_CHECKS = ["repeated_id", "late", "future", "short_text", "bad_chars", "malformed_url", "duplicate_content"]
 
 
-def assess(broker: DataFrame, block_size: int = 1 << 20) -> DataFrame:
-    """All per-record validations and anomaly flags over distinct broker records."""
+def assess(broker: DataFrame, block_size: int = 1 << 20, keep_payload: bool = False) -> DataFrame:
+    """All per-record validations and anomaly flags over distinct broker records.
+
+    Every single-record rule is evaluated in one projection while the parsed message is
+    at hand; the message (and, unless ``keep_payload``, the payload bytes) is then
+    dropped so the shuffles of the cross-record checks move only small scalar rows.
+    """
     r = message_records(broker)
     r = (
         r.withColumn("utf8_ok", V.utf8_ok())
@@ -30,12 +35,28 @@ def assess(broker: DataFrame, block_size: int = 1 << 20) -> DataFrame:
         .withColumn("counts_ok", V.counts_ok())
         .withColumn("label_ok", V.label_ok())
         .withColumn("id", V.message_id())
+        .withColumn("event_time", V.event_time())
+    )
+    r = A.add_content(r)
+    r = A.add_url_checks(r)
+    r = (
+        r.withColumn("short_text", A.short_text())
+        .withColumn("bad_chars", A.bad_chars())
+        .withColumn("malformed_url", ~F.col("urls_ok"))
     )
+    r = r.drop("_msg") if keep_payload else r.drop("_msg", "value")
     r = A.add_first_arrival(r, "id", "_first_id").drop("_copies_id")
-    r = A.add_duplicate_content(r)
-    r = A.add_content_flags(r)
-    r = A.add_temporal_flags(r, block_size)
-    return r.withColumn("timestamp_ok", F.col("event_time").isNotNull())
+    r = A.add_first_arrival(r, "_content", "_first_content")
+    r = r.withColumn("copies", F.col("_copies__content")).withColumn(
+        "duplicate", F.coalesce(F.col("copies") >= 2, F.lit(False))).drop("_copies__content")
+    r = A.add_out_of_order(r, block_size)
+    return (
+        r.withColumn("late", A.late(F.col("event_time"), F.col("timestamp")))
+        .withColumn("future", A.future(F.col("event_time"), F.col("timestamp")))
+        .withColumn("invalid", F.col("event_time").isNull())
+        .withColumn("out_of_order", F.coalesce(F.col("out_of_order"), F.lit(False)))
+        .withColumn("timestamp_ok", F.col("event_time").isNotNull())
+    )
 
 
 def failed_checks(assessed: DataFrame) -> DataFrame:
@@ -78,5 +99,5 @@ def route(assessed: DataFrame) -> DataFrame:
     )
 
 
-def routed_records(broker: DataFrame, block_size: int = 1 << 20) -> DataFrame:
-    return route(assess(broker, block_size))
+def routed_records(broker: DataFrame, block_size: int = 1 << 20, keep_payload: bool = False) -> DataFrame:
+    return route(assess(broker, block_size, keep_payload))

@@ -14,7 +14,7 @@ from sentiflow.functions import jsonfields as J
 from sentiflow.functions.timeparse import bucket_start, seconds_between, utc_day
 from sentiflow.operators import anomalies as A
 from sentiflow.operators import validation as V
-from sentiflow.operators.records import message_records
+from sentiflow.operators.records import message_records, with_message
 from sentiflow.operators.routing import assess, route
 from sentiflow.operators.windows import count_spine, window_spine
 from sentiflow.sources.tables import read_table
@@ -316,7 +316,7 @@ def daily_quality_trend(spark: SparkSession, base: str) -> DataFrame:
 def quality_alerts(spark: SparkSession, base: str, window_seconds: int = 3600) -> DataFrame:
     """Per-hour severity and reasons from score, error rate, traffic, latency P95,
     anomaly rate and sentiment drift."""
-    r = route(assess(_broker(spark, base)))
+    r = with_message(route(assess(_broker(spark, base), keep_payload=True)))
     flags = A.CONTENT_FLAGS + A.TEMPORAL_FLAGS
     r = r.withColumn("window_start", bucket_start(F.col("timestamp"), window_seconds))
     latency = F.when(F.col("event_time").isNotNull(), seconds_between(F.col("timestamp"), F.col("event_time")))

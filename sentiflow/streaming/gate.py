@@ -38,7 +38,7 @@ def gate_batch(spark: SparkSession, root: str):
         new = new.persist()
         new.write.mode("overwrite").parquet(os.path.join(landed, f"batch_id={batch_id}"))
         history = new if prior is None else prior.unionByName(new)
-        routed = route(assess(history)).join(new.select(*RECORD_KEY), RECORD_KEY, "left_semi").persist()
+        routed = route(assess(history, keep_payload=True)).join(new.select(*RECORD_KEY), RECORD_KEY, "left_semi").persist()
         try:
             valid = routed.filter(F.col("route") == "valid")
             processed = process_messages(
