@@ -28,11 +28,21 @@ def table_path(base: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
-    """Batch scan of ``<base>/<name>.parquet`` (a file or a folder of parquet files)."""
+    """Batch scan of ``<base>/<name>.parquet`` (a file or a folder of parquet files).
+
+    A parquet row group is never split, so a small table written as one or two row
+    groups scans as one or two tasks; such a scan is spread over the cluster's cores
+    before the per-row text work.  Large tables already scan as many tasks and are left
+    as they are.
+    """
     reader = spark.read
     if name in SCHEMAS:
         reader = reader.schema(SCHEMAS[name])
-    return reader.parquet(table_path(base, name))
+    df = reader.parquet(table_path(base, name))
+    cores = spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        df = df.repartition(cores)
+    return df
 
 
 def read_table_stream(spark: SparkSession, base: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
