@@ -15,7 +15,7 @@ from sentiflow.sources.tables import read_table
 
 RECORD_KEY = ["topic", "partition", "offset"]
 
-# Reference SQL (DuckDB dialect) stating what dead_letter_retry_schedule returns.
+# SQL (DuckDB dialect) stating what dead_letter_retry_schedule returns.
 RETRY_SCHEDULE_SQL = """
 SELECT letter_id, error_type, retry_count,
        CASE WHEN error_type = 'processing_error' AND coalesce(retry_count, 0) < 3 THEN 'retry'

@@ -15,7 +15,7 @@ from sentiflow.sources.tables import read_table
 
 PREDICTION_FIELDS = ["timestamp", "text", "predicted", "actual", "latency"]
 
-# Reference SQL (DuckDB dialect) stating what the jobs below return.
+# SQL (DuckDB dialect) stating what the jobs below return.
 RECENT_PREDICTIONS_SQL = """
 SELECT pred_id, "timestamp", text, predicted, actual, latency
 FROM (SELECT DISTINCT pred_id, "timestamp", text, predicted, actual, latency FROM prediction_log)

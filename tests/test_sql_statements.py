@@ -1,4 +1,4 @@
-"""Jobs against their reference SQL, run by DuckDB over the same parquet tables."""
+"""Jobs against SQL statements of what they return, run by DuckDB over the same parquet tables."""
 
 import math
 
