@@ -29,9 +29,16 @@ def merge_into(spark: SparkSession, rows: DataFrame, table_path: str, key: list[
         new.unpersist()
 
 
-def record_offsets(spark: SparkSession, table_path: str, offsets_path: str) -> DataFrame:
-    """Last landed offset per (topic, partition), rewritten after each load."""
-    stored = spark.read.parquet(table_path)
-    last = stored.groupBy("topic", "partition").agg(F.max("offset").alias("last_offset"))
-    last.coalesce(1).write.mode("overwrite").parquet(offsets_path)
+def record_offsets(spark: SparkSession, loaded: DataFrame, offsets_path: str) -> DataFrame:
+    """Last landed offset per (topic, partition), updated from one load.
+
+    Only the load is scanned: its per-partition maxima are merged with the stored ones,
+    and the small result is checkpointed before it replaces the stored file.
+    """
+    last = loaded.groupBy("topic", "partition").agg(F.max("offset").alias("last_offset"))
+    if path_exists(spark, offsets_path):
+        last = last.unionByName(spark.read.parquet(offsets_path)).groupBy("topic", "partition").agg(
+            F.max("last_offset").alias("last_offset"))
+    last = last.coalesce(1).checkpoint()
+    last.write.mode("overwrite").parquet(offsets_path)
     return last
