@@ -77,3 +77,20 @@ def test_compaction_is_idempotent(spark, small):
     out = monitoring.compact_prediction_log(spark, small)
     assert out.count() == out.select("pred_id").distinct().count()
     assert out.count() == spark.read.parquet(f"{small}/prediction_log.parquet").select("pred_id").distinct().count()
+
+
+def test_landing_is_idempotent(spark, small):
+    from sentiflow.plans import deadletters
+
+    landed = deadletters.land_broker_records(spark, small)
+    distinct = spark.read.parquet(f"{small}/broker_records.parquet").select("topic", "partition", "offset").distinct()
+    assert landed.count() == distinct.count() == landed.select("topic", "partition", "offset").distinct().count()
+
+
+def test_stream_dedupe_horizon(spark, small):
+    kept = jobs.dedupe_message_stream(spark, small, horizon="5 minutes").toPandas()
+    with_id = kept[kept["id"].notna()].sort_values(["id", "timestamp"])
+    gaps = with_id.groupby("id")["timestamp"].diff().dropna().dt.total_seconds()
+    assert (gaps > 300).all()
+    no_id = spark.read.parquet(f"{small}/broker_records.parquet").dropDuplicates(["partition", "offset"])
+    assert len(kept) <= no_id.count()
