@@ -19,15 +19,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sentiflow.llm.subwords import batches_of_texts
+from sentiflow.llm.words import MIX, PRIME, text_words
 
 BUCKETS, DIMENSIONS, NGRAMS = 1 << 16, 16, (3, 4, 5)
 #: After the hashed vectors: the word before is another one, or the same.
 CHANGE, REPEAT = BUCKETS, BUCKETS + 1
-_PRIME, _MIX = np.uint64(1099511628211), np.uint64(0x9E3779B97F4A7C15)
 
 
 def _bucket(hashes: np.ndarray) -> np.ndarray:
-    return ((hashes * _MIX) >> np.uint64(48)).astype(np.int64) % BUCKETS
+    return ((hashes * MIX) >> np.uint64(48)).astype(np.int64) % BUCKETS
 
 
 def word_features(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -39,31 +39,20 @@ def word_features(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     owner = np.repeat(np.arange(len(sizes)), sizes)
     place = np.arange(len(points)) - (ends - sizes)[owner]
     with np.errstate(over="ignore"):
-        powers = np.cumprod(np.full(int(sizes.max(initial=1)), _PRIME, np.uint64))
+        powers = np.cumprod(np.full(int(sizes.max(initial=1)), PRIME, np.uint64))
         whole = np.add.reduceat(points * powers[place], ends - sizes) if len(sizes) else points
         features, owners = [_bucket(whole)], [np.arange(len(sizes))]
         left = (ends[owner] - np.arange(len(points))) if len(points) else place
         for n in NGRAMS:
             rolled = np.full(max(0, len(points) - n + 1), n, np.uint64)
             for k in range(n):
-                rolled = rolled * _PRIME + points[k:k + len(rolled)]
+                rolled = rolled * PRIME + points[k:k + len(rolled)]
             inside = np.flatnonzero(left[:len(rolled)] >= n)
             features.append(_bucket(rolled[inside]))
             owners.append(owner[inside])
     return np.concatenate(features), np.concatenate(owners)
 
 
-def _words(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
-    """Distinct words, the word at each place, and the text of each place."""
-    pieces = pc.ascii_split_whitespace(pc.fill_null(texts.cast(pa.large_string()), ""))
-    coded = pieces.flatten().dictionary_encode()
-    owner = np.repeat(np.arange(len(pieces)), np.diff(pieces.offsets.to_numpy()))
-    real = pc.not_equal(coded.dictionary, "").to_numpy(zero_copy_only=False)
-    codes = coded.indices.to_numpy()
-    keep = real[codes] if len(codes) else np.zeros(0, bool)
-    return coded.dictionary, codes[keep].astype(np.int64), owner[keep]
-
-
 def _repeats(codes: np.ndarray, owner: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """For each word with one before it in its text: is it the same, and the text."""
     inside = owner[1:] == owner[:-1]
@@ -72,7 +61,7 @@ def _repeats(codes: np.ndarray, owner: np.ndarray) -> tuple[np.ndarray, np.ndarr
 
 def text_features(texts: pa.Array) -> list[tuple[np.ndarray, np.ndarray]]:
     """Per text its features and their shares in the mean."""
-    words, codes, owner = _words(texts)
+    words, codes, owner = text_words(texts)
     features, word = word_features(words)
     per_word = np.bincount(word, minlength=len(words))
     order = np.argsort(word, kind="stable")
@@ -100,7 +89,7 @@ class QualityModel:
 
     def score(self, texts: pa.Array) -> np.ndarray:
         """Probability of label 1 for each text; an empty text has the bias alone."""
-        words, codes, owner = _words(texts)
+        words, codes, owner = text_words(texts)
         features, word = word_features(words)
         size = np.maximum(np.bincount(word, minlength=len(words)), 1)
         by_word = np.bincount(word, self.evidence[features], minlength=len(words)) / size
