@@ -170,14 +170,17 @@ class TextEncoder:
 
 
 def batches_of_texts(batches, max_bytes: int = 16 << 20):
-    """Record batches cut so that a text column ``text`` holds about ``max_bytes`` at most."""
+    """Record batches cut so that a text column ``text`` holds about ``max_bytes`` at most.
+
+    The parts are copies: some Arrow functions misread a slice that starts inside its buffers.
+    """
     for batch in batches:
         sizes = np.cumsum(pc.fill_null(pc.binary_length(batch.column("text")), 0).to_numpy(zero_copy_only=False))
         start = 0
         while start < batch.num_rows:
             base = sizes[start - 1] if start else 0
             stop = max(start + 1, int(np.searchsorted(sizes, base + max_bytes, side="right")))
-            yield batch.slice(start, stop - start)
+            yield batch.take(pa.array(np.arange(start, stop)))
             start = stop
 
 

@@ -53,3 +53,4 @@ def test_batches_are_cut_by_size():
     parts = list(batches_of_texts([batch], max_bytes=20))
     assert pa.Table.from_batches(parts).to_pydict() == batch.to_pydict()
     assert [p.num_rows for p in parts] == [2, 1, 2]
+    assert all(p.column("text").offset == 0 for p in parts)
