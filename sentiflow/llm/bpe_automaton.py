@@ -80,7 +80,7 @@ class TokenAutomaton:
                     arc = state[begin], token
                     open_ = table.get(arc)
                     if open_ is None:
-                        if len(table) > 2_000_000:
+                        if len(table) > 500_000:
                             table.clear()
                         open_ = table[arc] = self._has_arc(*arc)
                     if not open_:

@@ -75,7 +75,7 @@ def text_features(texts: pa.Array) -> list[tuple[np.ndarray, np.ndarray]]:
         pair = same[slice(*np.searchsorted(at, [i, i + 1]))]
         ids = np.concatenate([features[place], [CHANGE, REPEAT]])
         shares = np.concatenate([np.repeat(counts / np.maximum(sizes, 1), sizes), [(~pair).sum(), pair.sum()]])
-        ids, inverse = np.unique(ids, return_inverse=True)
+        ids, inverse = np.unique(ids.astype(np.int32), return_inverse=True)
         shares = np.bincount(inverse, shares)
         out.append((ids, (shares / max(shares.sum(), 1)).astype(np.float32)))
     return out
@@ -106,7 +106,8 @@ def train(texts: pa.Array, labels: np.ndarray, epochs: int = 12, rate: float = 2
     rng = np.random.default_rng(seed)
     vectors = rng.uniform(-1, 1, (BUCKETS + 2, DIMENSIONS)).astype(np.float32) / DIMENSIONS
     layer, bias = np.zeros((DIMENSIONS, 2), np.float32), np.zeros(2, np.float32)
-    docs = text_features(texts)
+    parts = [texts.take(pa.array(np.arange(i, min(len(texts), i + 200)))) for i in range(0, len(texts), 200)]
+    docs = [doc for part in parts for doc in text_features(part)]
     steps, done = epochs * len(docs), 0
     for _ in range(epochs):
         for i in rng.permutation(len(docs)):
@@ -136,7 +137,7 @@ def fit(docs: DataFrame, labels: DataFrame, max_rows: int = 4000) -> QualityMode
 def score_texts(docs: DataFrame, model: QualityModel) -> DataFrame:
     """The same rows with ``score`` added; a null text scores as an empty one."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches_of_texts(batches):
+        for batch in batches_of_texts(batches, 4 << 20):
             yield batch.append_column("score", pa.array(model.score(batch.column("text"))))
     fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema.fields)
     return docs.mapInArrow(run, f"{fields}, score double")

@@ -51,7 +51,7 @@ class TextEncoder:
     """
 
     def __init__(self, path: str, encode_word: Callable[[str], list[int]] | None = None,
-                 max_cached: int = 600_000):
+                 max_cached: int = 400_000):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core
         from tokenizers import Tokenizer
         self.tokenizer = Tokenizer.from_file(path)
