@@ -51,7 +51,7 @@ class TextEncoder:
     """
 
     def __init__(self, path: str, encode_word: Callable[[str], list[int]] | None = None,
-                 max_cached: int = 400_000):
+                 max_cached: int = 250_000):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core
         from tokenizers import Tokenizer
         self.tokenizer = Tokenizer.from_file(path)
@@ -169,7 +169,7 @@ class TextEncoder:
         return ids, ends[at] // 4
 
 
-def batches_of_texts(batches, max_bytes: int = 16 << 20):
+def batches_of_texts(batches, max_bytes: int = 8 << 20):
     """Record batches cut so that a text column ``text`` holds about ``max_bytes`` at most.
 
     The parts are copies: some Arrow functions misread a slice that starts inside its buffers.
@@ -182,6 +182,7 @@ def batches_of_texts(batches, max_bytes: int = 16 << 20):
             stop = max(start + 1, int(np.searchsorted(sizes, base + max_bytes, side="right")))
             yield batch.take(pa.array(np.arange(start, stop)))
             start = stop
+        pa.default_memory_pool().release_unused()  # workers live on between tasks
 
 
 @functools.cache
