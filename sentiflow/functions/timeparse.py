@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 ISO_EVENT_TIME = (
     r"^([0-9]{4})-([0-9]{2})-([0-9]{2})T([01][0-9]|2[0-3]):([0-5][0-9]):([0-5][0-9])"
     r"(?:\.([0-9]{1,9}))?"
-    r"(Z|([+-])(?:(0[0-9]|1[0-7]):([0-5][0-9])|(18):(00)))?$"
+    r"(Z|([+-])(?:(0[0-9]|1[0-7]):([0-5][0-9])|(18):(00)))?\z"
 )
 
 MICROS_PER_SECOND = 1_000_000

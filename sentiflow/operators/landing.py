@@ -18,7 +18,8 @@ def merge_into(spark: SparkSession, rows: DataFrame, table_path: str, key: list[
     new = rows.dropDuplicates(key)
     if path_exists(spark, table_path):
         stored = spark.read.schema(rows.schema).parquet(table_path).select(day_col, *key)
-        new = new.join(stored, [day_col, *key], "left_anti")
+        same = [new[c].eqNullSafe(stored[c]) for c in (day_col, *key)]  # the day may be unknown
+        new = new.join(stored, same, "left_anti")
     new = new.persist()
     try:
         n = new.count()

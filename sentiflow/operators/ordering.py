@@ -29,15 +29,3 @@ def row_index(df: DataFrame, key: str, name: str = "idx", max_buckets: int = 100
         .withColumn(name, (F.col("_base") + F.row_number().over(within) - 1).cast("long"))
         .drop("_bucket", "_base")
     )
-
-
-def head_limit(df: DataFrame, key: str, limit: int | None) -> DataFrame:
-    """First ``limit`` rows in ``key`` order; None or 0 means all rows."""
-    if not limit:
-        return df
-    return df.orderBy(key).limit(limit)
-
-
-def latest(df: DataFrame, key: str, n: int) -> DataFrame:
-    """The n rows with the greatest key (planned as a distributed top-k)."""
-    return df.orderBy(F.col(key).desc()).limit(n)

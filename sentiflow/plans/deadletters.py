@@ -50,15 +50,12 @@ def dead_letter_breakdown(spark: SparkSession, base: str) -> DataFrame:
 
 def land_broker_records(spark: SparkSession, base: str, table_path: str | None = None) -> DataFrame:
     """Land raw records into a day-partitioned table, once per (topic, partition, offset).
-    The input is loaded in two overlapping halves and then whole again, as reruns and
-    overlapping deliveries would arrive; the last landed offset per partition is kept
-    under ``offsets`` for resuming."""
+    A repeated or overlapping load adds only what is new; the last landed offset per
+    partition is kept under ``offsets``."""
     root = table_path or run_folder(spark, "landed_records")
     table, offsets = os.path.join(root, "table"), os.path.join(root, "offsets")
     records = read_table(spark, base, "broker_records").select(
         "topic", "partition", "offset", "key", "value", "timestamp", utc_day(F.col("timestamp")).alias("day"))
-    mid = F.pmod(F.xxhash64("topic", "partition", "offset"), F.lit(10))
-    for chunk in (records.filter(mid < 6), records.filter(mid >= 4), records):
-        merge_into(spark, chunk, table, RECORD_KEY)
-        record_offsets(spark, chunk, offsets)
+    merge_into(spark, records, table, RECORD_KEY)
+    record_offsets(spark, records, offsets)
     return spark.read.parquet(table).select("topic", "partition", "offset", "key", "value", "timestamp", "day")

@@ -37,7 +37,7 @@ def train_and_save(docs: DataFrame, key_cols: list[str], model_path: str) -> Tra
 
 
 def _default_model_path(spark: SparkSession, base: str) -> str:
-    return keyed_folder(spark, "models", "sentiment", input_signature(table_path(base, "train_corpus")))
+    return keyed_folder(spark, "models", "sentiment", input_signature(spark, table_path(base, "train_corpus")))
 
 
 def train_sentiment_model(spark: SparkSession, base: str, model_path: str | None = None) -> DataFrame:

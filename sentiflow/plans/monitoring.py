@@ -89,10 +89,9 @@ def error_log_by_type(spark: SparkSession, base: str) -> DataFrame:
 
 
 def compact_prediction_log(spark: SparkSession, base: str, table_path: str | None = None) -> DataFrame:
-    """Upsert the prediction log into a day-partitioned table keyed by pred_id.  The log
-    is loaded twice, as a rerun would, to show that a repeated load changes nothing."""
+    """Upsert the prediction log into a day-partitioned table keyed by pred_id; a
+    repeated load changes nothing."""
     path = table_path or os.path.join(run_folder(spark, "prediction_log_table"), "table")
     log = read_table(spark, base, "prediction_log").withColumn("day", day_of_local_iso(F.col("timestamp")))
-    for _ in range(2):
-        merge_into(spark, log, path, ["pred_id"])
+    merge_into(spark, log, path, ["pred_id"])
     return spark.read.parquet(path).select("pred_id", *PREDICTION_FIELDS, "day")

@@ -25,7 +25,7 @@ def store_vocabulary(spark: SparkSession, vocab: list[str], merges, path: str) -
 
 
 def _vocab_path(spark: SparkSession, base: str) -> str:
-    return keyed_folder(spark, "subwords", input_signature(table_path(base, "train_corpus")))
+    return keyed_folder(spark, "subwords", input_signature(spark, table_path(base, "train_corpus")))
 
 
 def trained_vocabulary(spark: SparkSession, base: str):

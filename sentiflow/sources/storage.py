@@ -35,24 +35,30 @@ def keyed_folder(spark: SparkSession, purpose: str, *parts: str) -> str:
     return os.path.join(checkpoint_root(spark), "sentiflow", purpose, digest)
 
 
-def input_signature(path: str) -> str:
-    """Identity of an input file or folder: its path, total size and latest mtime."""
-    total, latest = 0, 0.0
-    if os.path.isdir(path):
-        for dirpath, _, files in os.walk(path):
-            for f in files:
-                st = os.stat(os.path.join(dirpath, f))
-                total += st.st_size
-                latest = max(latest, st.st_mtime)
-    elif os.path.exists(path):
-        st = os.stat(path)
-        total, latest = st.st_size, st.st_mtime
-    return f"{os.path.abspath(path)}|{total}|{latest}"
+def _file_system(spark: SparkSession, path: str):
+    """Hadoop's FileSystem and path object, which reach any store that Spark reads."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
+
+
+def input_signature(spark: SparkSession, path: str) -> str:
+    """Identity of an input file or folder: its path, total size and latest change."""
+    fs, hpath = _file_system(spark, path)
+    total = latest = 0
+    if fs.exists(hpath):
+        files = fs.listFiles(hpath, True)
+        while files.hasNext():
+            status = files.next()
+            total += status.getLen()
+            latest = max(latest, status.getModificationTime())
+    return f"{fs.makeQualified(hpath)}|{total}|{latest}"
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
-    """Existence check through Hadoop's FileSystem so it works for any cluster store."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    fs, hpath = _file_system(spark, path)
     return fs.exists(hpath)
+
+
+def is_folder(spark: SparkSession, path: str) -> bool:
+    fs, hpath = _file_system(spark, path)
+    return fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory()

@@ -9,6 +9,8 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
+from sentiflow.sources.storage import is_folder
+
 SCHEMAS = {
     "broker_records": "key BINARY, value BINARY, topic STRING, partition INT, offset BIGINT, "
     "timestamp TIMESTAMP, timestampType INT",
@@ -28,21 +30,11 @@ def table_path(base: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
-    """Batch scan of ``<base>/<name>.parquet`` (a file or a folder of parquet files).
-
-    A parquet row group is never split, so a small table written as one or two row
-    groups scans as one or two tasks; such a scan is spread over the cluster's cores
-    before the per-row text work.  Large tables already scan as many tasks and are left
-    as they are.
-    """
+    """Batch scan of ``<base>/<name>.parquet`` (a file or a folder of parquet files)."""
     reader = spark.read
     if name in SCHEMAS:
         reader = reader.schema(SCHEMAS[name])
-    df = reader.parquet(table_path(base, name))
-    cores = spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        df = df.repartition(cores)
-    return df
+    return reader.parquet(table_path(base, name))
 
 
 def read_table_stream(spark: SparkSession, base: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -52,6 +44,6 @@ def read_table_stream(spark: SparkSession, base: str, name: str, max_files_per_t
     reader = spark.readStream.schema(SCHEMAS[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    if os.path.isdir(path):
+    if is_folder(spark, path):
         return reader.parquet(path)
     return reader.option("pathGlobFilter", f"{name}.parquet").parquet(base)

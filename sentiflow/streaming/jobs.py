@@ -2,8 +2,7 @@
 
 Each job reads its table as a stream, keeps running state in a checkpoint, and states
 its final result once the input is drained.  Records repeated under the same
-(partition, offset) are dropped with state bounded by a watermark horizon on broker
-time; window aggregates group on a derived bucket column, so late records still count
+(partition, offset) count once, however late a copy is; window aggregates group on a derived bucket column, so late records still count
 in their own window and nothing is dropped for lateness.
 """
 
@@ -25,12 +24,13 @@ from sentiflow.sources.tables import read_table_stream
 from sentiflow.streaming.batches import current_rows, start_batches
 from sentiflow.streaming.runner import run_to_completion
 
-DEDUPE_HORIZON = "1 hour"
 
+def distinct_record_stream(records: DataFrame) -> DataFrame:
+    """Drop repeated (partition, offset) records, however far apart their copies arrive.
 
-def distinct_record_stream(records: DataFrame, horizon: str = DEDUPE_HORIZON) -> DataFrame:
-    """Drop repeated (partition, offset) records; state expires after ``horizon``."""
-    return records.withWatermark("timestamp", horizon).dropDuplicatesWithinWatermark(["partition", "offset"])
+    The keys stay in the query's state for its life: any horizon would also drop records that
+    are only late."""
+    return records.dropDuplicates(["partition", "offset"])
 
 
 def _drain(spark: SparkSession, stream: DataFrame, name: str, key: list[str]) -> DataFrame:
@@ -145,9 +145,6 @@ def dedupe_within_horizon(horizon: str):
     horizon_us = duration_seconds(horizon) * 1_000_000
 
     def step(key, batches, state):
-        if state.hasTimedOut:
-            state.remove()
-            return
         pdf = pd.concat(list(batches), ignore_index=True)
         if key[0] is None:
             yield pdf[["partition", "offset", "id", "timestamp"]]
@@ -163,20 +160,19 @@ def dedupe_within_horizon(horizon: str):
                 keep.append(True)
                 last = us if last is None else max(last, us)
         state.update((last,))
-        state.setTimeoutTimestamp(last // 1000 + horizon_us // 1000)
         yield pdf[keep][["partition", "offset", "id", "timestamp"]]
 
     return step
 
 
 def dedupe_message_stream(spark: SparkSession, base: str, horizon: str = "5 minutes") -> DataFrame:
-    """Drop repeated deliveries of a message id within ``horizon``; per-id state is
-    released once the watermark passes the last kept time plus the horizon."""
+    """Drop repeated deliveries of a message id within ``horizon``.  The last kept time of
+    each id stays in the state, so records of any lateness are judged alike."""
     from pyspark.sql.streaming.state import GroupStateTimeout
     stream = distinct_record_stream(read_table_stream(spark, base, "broker_records"))
     with_id = with_message(stream).select("partition", "offset", V.message_id().alias("id"), "timestamp")
     kept = with_id.groupBy("id").applyInPandasWithState(
-        dedupe_within_horizon(horizon), DEDUPE_OUTPUT, DEDUPE_STATE, "append", GroupStateTimeout.EventTimeTimeout)
+        dedupe_within_horizon(horizon), DEDUPE_OUTPUT, DEDUPE_STATE, "append", GroupStateTimeout.NoTimeout)
     root = run_folder(spark, "dedupe_message_stream")
     from sentiflow.streaming.runner import drain_to_parquet
     return spark.read.parquet(drain_to_parquet(spark, kept, root))
