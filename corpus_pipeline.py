@@ -15,7 +15,8 @@ LEAST_QUALITY = 0.3
 def keep_good_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that the quality classifier rejects; it learns from table ``labels``."""
     model = quality.fit(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
-    return quality.score_texts(docs, model).filter(f"score >= {LEAST_QUALITY}").drop("score")
+    scored = quality.score_texts(docs, model, "_quality_score")  # documents may have a score of their own
+    return scored.filter(f"_quality_score >= {LEAST_QUALITY}").drop("_quality_score")
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

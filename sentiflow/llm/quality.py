@@ -134,13 +134,15 @@ def fit(docs: DataFrame, labels: DataFrame, max_rows: int = 4000) -> QualityMode
     return train(texts, rows["_quality"].to_numpy())
 
 
-def score_texts(docs: DataFrame, model: QualityModel) -> DataFrame:
-    """The same rows with ``score`` added; a null text scores as an empty one."""
+def score_texts(docs: DataFrame, model: QualityModel, column: str = "score") -> DataFrame:
+    """The same rows with ``column`` added, or replaced; a null text scores as an empty one."""
+    docs = docs.drop(column)
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches_of_texts(batches, 4 << 20):
-            yield batch.append_column("score", pa.array(model.score(batch.column("text"))))
+            yield batch.append_column(column, pa.array(model.score(batch.column("text"))))
     fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema.fields)
-    return docs.mapInArrow(run, f"{fields}, score double")
+    return docs.mapInArrow(run, f"{fields}, `{column}` double")
 
 
 def _remainder(divisor: int):

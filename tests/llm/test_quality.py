@@ -21,6 +21,8 @@ def test_odd_tables(spark, documents):
     assert len(rows) == 5 and all(0 <= r.score <= 1 for r in rows)
     untrained = fit(docs, labels.filter("false"))
     assert {r.score for r in score_texts(docs, untrained).collect()} == {0.5}
+    named = score_texts(docs.withColumn("score", docs.doc_id), untrained, "quality")
+    assert named.columns[-2:] == ["score", "quality"] and {r.score for r in named.collect()} == {1, 2, 3, None}
 
 
 def test_held_out_accuracy(spark, data_dir):
