@@ -159,7 +159,8 @@ def similar_documents(docs: DataFrame, threshold: float = 0.8, n: int = 5, recal
     keyed = docs.select("doc_id", "text", F.xxhash64("doc_id", "text").alias("key"))
     signed = stored(_signed(keyed, n, bands, rows), "ngram_join")
     nodes = signed.filter("node IS NOT NULL").groupBy("node").agg(
-        F.min("key").alias("key"), F.count("*").alias("copies"), F.min("bands").alias("bands"))
+        F.min("key").alias("key"), F.count("*").alias("copies"), F.min("bands").alias("bands"),
+        F.min("doc_id").alias("first_id"))
     clusters = _candidate_clusters(nodes)
     sizes = clusters.groupBy("cluster").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
     chosen = nodes.select("node", "key", "copies").join(clusters, "node").join(sizes, "cluster")
@@ -176,12 +177,11 @@ def similar_documents(docs: DataFrame, threshold: float = 0.8, n: int = 5, recal
 
     links = verified.groupBy("node").agg(F.sum("links").alias("links"))
     classes = components(verified.select("node", "root"))
-    of_node = nodes.select("node", "copies").join(links, "node", "left").join(classes, "node", "left").select(
-        "node", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
+    of_node = nodes.select("node", "copies", "first_id").join(links, "node", "left").join(classes, "node", "left").select(
+        "node", "first_id", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
         F.coalesce("component", "node").alias("component"))
-    rows_of = signed.select("key", "doc_id", "node").join(of_node, "node", "left")
-    first = rows_of.filter("node IS NOT NULL").groupBy("component").agg(F.min("doc_id").alias("class_id"))
-    return rows_of.join(first, "component", "left").select(
+    first = of_node.groupBy("component").agg(F.min("first_id").alias("class_id"))
+    return signed.select("key", "doc_id", "node").join(of_node.join(first, "component"), "node", "left").select(
         "doc_id", F.when(F.col("node").isNull(), F.col("doc_id")).otherwise(F.col("class_id")).alias("class_id"),
         F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"), "key", "component")
 
@@ -191,11 +191,10 @@ def one_of_each(docs: DataFrame, **options) -> DataFrame:
     or with the smallest key where ids are null or repeated.  Texts without words all stay."""
     found = similar_documents(docs, **options)
     best = found.filter("component IS NOT NULL").groupBy("component").agg(
-        F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "key")).alias("best"))
-    dropped = found.join(best, "component").filter("key <> best.key").select(F.col("key").alias("_key"))
+        F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "key")).alias("best")).select(F.col("best.key").alias("_key"))
+    kept = best.union(found.filter("component IS NULL").select("key"))
     keyed = docs.withColumn("_key", F.xxhash64("doc_id", "text"))
-    kept = keyed.join(dropped.distinct(), "_key", "left_anti")
-    return kept.dropDuplicates(["_key"]).drop("_key")
+    return keyed.join(kept, "_key", "left_semi").dropDuplicates(["_key"]).drop("_key")
 
 
 def link_documents(spark: SparkSession, base: str) -> DataFrame:
