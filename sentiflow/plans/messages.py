@@ -27,12 +27,13 @@ def start_message_processor(spark: SparkSession, records: DataFrame, sink: str =
                       available_now=available_now)
 
 
-def process_message_stream(spark: SparkSession, base: str) -> DataFrame:
+def process_message_stream(spark: SparkSession, base: str, root: str | None = None) -> DataFrame:
     """Stream the landed topic from its earliest record through the processor into a
-    checkpointed parquet sink, and return what was appended."""
-    stream = read_table_stream(spark, base, "broker_records")
-    out = drain_to_parquet(spark, processed_stream(stream), run_folder(spark, "process_message_stream"))
-    return spark.read.parquet(out)
+    checkpointed parquet sink, and return what the sink holds.  A later run with the same
+    ``root`` goes on where this one ended."""
+    stream = processed_stream(read_table_stream(spark, base, "broker_records"))
+    out = drain_to_parquet(spark, stream, root or run_folder(spark, "process_message_stream"))
+    return spark.read.schema(stream.schema).parquet(out)
 
 
 def usable_messages_by_sentiment(spark: SparkSession, base: str) -> DataFrame:

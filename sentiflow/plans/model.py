@@ -108,14 +108,15 @@ def score_text_requests(spark: SparkSession, base: str, log_path: str | None = N
     return scored.select("request_id", "text", "status_code", "status", "sentiment", "error")
 
 
-def score_message_stream(spark: SparkSession, base: str) -> DataFrame:
-    """Apply the saved model to the processed message stream, appending scored rows."""
+def score_message_stream(spark: SparkSession, base: str, root: str | None = None) -> DataFrame:
+    """Apply the saved model to the processed message stream, appending scored rows.  A later
+    run with the same ``root`` goes on where this one ended."""
     model = saved_model(spark, base)
     processed = processed_stream(read_table_stream(spark, base, "broker_records"))
     scored = predict(model, processed, "cleaned_text").select(
         "kafka_key", "id", "sentiment_label", "cleaned_text", "predicted")
-    out = drain_to_parquet(spark, scored, run_folder(spark, "score_message_stream"))
-    return spark.read.parquet(out)
+    out = drain_to_parquet(spark, scored, root or run_folder(spark, "score_message_stream"))
+    return spark.read.schema(scored.schema).parquet(out)
 
 
 def evaluate_on_test_corpus(spark: SparkSession, base: str) -> DataFrame:

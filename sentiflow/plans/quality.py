@@ -262,8 +262,8 @@ def user_mix_drift(spark: SparkSession, base: str, threshold: float = 0.30) -> D
     total = users.agg(F.sum("n").alias("_all"))
     overall = users.groupBy("user").agg(F.sum("n").alias("_un")).crossJoin(total).select(
         "user", (F.col("_un") / F.col("_all")).alias("p"))
-    w = Window.partitionBy("day")
-    daily = users.withColumn("records", F.sum("n").over(w)).withColumn("q", F.col("n") / F.col("records"))
+    per_day = users.groupBy("day").agg(F.sum("n").alias("records"))
+    daily = users.join(per_day, "day").withColumn("q", F.col("n") / F.col("records"))
     out = daily.join(overall, "user").groupBy("day").agg(
         F.first("records").alias("records"),
         F.sum(F.least("p", "q")).alias("_overlap"),

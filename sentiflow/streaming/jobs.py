@@ -2,8 +2,11 @@
 
 Each job reads its table as a stream, keeps running state in a checkpoint, and states
 its final result once the input is drained.  Records repeated under the same
-(partition, offset) count once, however late a copy is; window aggregates group on a derived bucket column, so late records still count
-in their own window and nothing is dropped for lateness.
+(partition, offset) count once, however late a copy is; window aggregates group on a derived
+bucket column, so late records still count in their own window and nothing is dropped for lateness.
+
+With ``root``, a folder on shared storage, a job keeps its checkpoint and results there: the next
+run with the same folder reads only new files and goes on from the stored state.
 """
 
 from __future__ import annotations
@@ -22,7 +25,7 @@ from sentiflow.plans.messages import processed_stream
 from sentiflow.sources.storage import run_folder
 from sentiflow.sources.tables import read_table_stream
 from sentiflow.streaming.batches import current_rows, start_batches
-from sentiflow.streaming.runner import run_to_completion
+from sentiflow.streaming.runner import drain_to_parquet, run_to_completion
 
 
 def distinct_record_stream(records: DataFrame) -> DataFrame:
@@ -33,8 +36,9 @@ def distinct_record_stream(records: DataFrame) -> DataFrame:
     return records.dropDuplicates(["partition", "offset"])
 
 
-def _drain(spark: SparkSession, stream: DataFrame, name: str, key: list[str]) -> DataFrame:
-    root = run_folder(spark, name)
+def _drain(spark: SparkSession, stream: DataFrame, name: str, key: list[str],
+           root: str | None = None) -> DataFrame:
+    root = root or run_folder(spark, name)
     q = start_batches(stream, os.path.join(root, "batches"), os.path.join(root, "checkpoint"))
     run_to_completion(q)
     return current_rows(spark, os.path.join(root, "batches"), key)
@@ -47,17 +51,17 @@ def minute_counts(records: DataFrame, window: str = "1 minute") -> DataFrame:
         "window_end", F.timestamp_micros(F.unix_micros("window_start") + seconds * 1_000_000))
 
 
-def minute_message_counts(spark: SparkSession, base: str) -> DataFrame:
+def minute_message_counts(spark: SparkSession, base: str, root: str | None = None) -> DataFrame:
     stream = distinct_record_stream(read_table_stream(spark, base, "broker_records"))
-    out = _drain(spark, minute_counts(stream), "minute_message_counts", ["window_start"])
+    out = _drain(spark, minute_counts(stream), "minute_message_counts", ["window_start"], root)
     return out.select("window_start", "window_end", "messages")
 
 
-def hourly_sentiment_mix(spark: SparkSession, base: str) -> DataFrame:
+def hourly_sentiment_mix(spark: SparkSession, base: str, root: str | None = None) -> DataFrame:
     processed = processed_stream(read_table_stream(spark, base, "broker_records"))
     agg = processed.groupBy(bucket_start(F.col("kafka_timestamp"), 3600).alias("window_start"), "sentiment_label").agg(
         F.count(F.lit(1)).alias("messages"), F.sum("text_length").alias("_len"))
-    out = _drain(spark, agg, "hourly_sentiment_mix", ["window_start", "sentiment_label"])
+    out = _drain(spark, agg, "hourly_sentiment_mix", ["window_start", "sentiment_label"], root)
     return out.select("window_start", "sentiment_label", "messages",
                       (F.col("_len") / F.col("messages")).alias("mean_text_length"))
 
@@ -88,20 +92,20 @@ def quality_metrics_per_window(flags: DataFrame, seconds: int = 60) -> DataFrame
     )
 
 
-def stream_quality_metrics(spark: SparkSession, base: str) -> DataFrame:
+def stream_quality_metrics(spark: SparkSession, base: str, root: str | None = None) -> DataFrame:
     stream = distinct_record_stream(read_table_stream(spark, base, "broker_records"))
     agg = quality_metrics_per_window(quality_metric_columns(stream))
-    return _drain(spark, agg, "stream_quality_metrics", ["window_start"]).select(
+    return _drain(spark, agg, "stream_quality_metrics", ["window_start"], root).select(
         "window_start", "records", "no_message", "schema_invalid", "late", "future")
 
 
-def stream_latency_percentiles(spark: SparkSession, base: str) -> DataFrame:
+def stream_latency_percentiles(spark: SparkSession, base: str, root: str | None = None) -> DataFrame:
     stream = distinct_record_stream(read_table_stream(spark, base, "broker_records"))
     r = with_message(stream).withColumn("_et", V.event_time()).filter(F.col("_et").isNotNull())
     lat = seconds_between(F.col("timestamp"), F.col("_et"))
     agg = r.groupBy(bucket_start(F.col("timestamp"), 3600).alias("window_start")).agg(
         F.count(F.lit(1)).alias("records"), F.percentile_approx(lat, [0.5, 0.95], 10000).alias("_q"))
-    out = _drain(spark, agg, "stream_latency_percentiles", ["window_start"])
+    out = _drain(spark, agg, "stream_latency_percentiles", ["window_start"], root)
     return out.select("window_start", "records", F.col("_q")[0].alias("p50"), F.col("_q")[1].alias("p95"))
 
 
@@ -114,11 +118,11 @@ def running_prediction_totals(predictions: DataFrame) -> DataFrame:
     )
 
 
-def stream_running_metrics(spark: SparkSession, base: str) -> DataFrame:
+def stream_running_metrics(spark: SparkSession, base: str, root: str | None = None) -> DataFrame:
     """Running totals per predicted label.  A pred_id counts once however far apart its
     copies arrive, so the id state is kept for the life of the query."""
     stream = read_table_stream(spark, base, "prediction_log").dropDuplicates(["pred_id"])
-    return _drain(spark, running_prediction_totals(stream), "stream_running_metrics", ["predicted"]).select(
+    return _drain(spark, running_prediction_totals(stream), "stream_running_metrics", ["predicted"], root).select(
         "predicted", "predictions", "labelled", "correct", "latency_sum")
 
 
@@ -145,11 +149,11 @@ def dedupe_within_horizon(horizon: str):
     horizon_us = duration_seconds(horizon) * 1_000_000
 
     def step(key, batches, state):
-        pdf = pd.concat(list(batches), ignore_index=True)
-        if key[0] is None:
-            yield pdf[["partition", "offset", "id", "timestamp"]]
+        if key[0] is None:  # records without an id all pass, batch by batch
+            for pdf in batches:
+                yield pdf[["partition", "offset", "id", "timestamp"]]
             return
-        pdf = _arrival_order(pdf)
+        pdf = _arrival_order(pd.concat(list(batches), ignore_index=True))
         last = state.get[0] if state.exists else None
         keep = []
         for ts in pdf["timestamp"]:
@@ -165,7 +169,8 @@ def dedupe_within_horizon(horizon: str):
     return step
 
 
-def dedupe_message_stream(spark: SparkSession, base: str, horizon: str = "5 minutes") -> DataFrame:
+def dedupe_message_stream(spark: SparkSession, base: str, horizon: str = "5 minutes",
+                          root: str | None = None) -> DataFrame:
     """Drop repeated deliveries of a message id within ``horizon``.  The last kept time of
     each id stays in the state, so records of any lateness are judged alike."""
     from pyspark.sql.streaming.state import GroupStateTimeout
@@ -173,6 +178,5 @@ def dedupe_message_stream(spark: SparkSession, base: str, horizon: str = "5 minu
     with_id = with_message(stream).select("partition", "offset", V.message_id().alias("id"), "timestamp")
     kept = with_id.groupBy("id").applyInPandasWithState(
         dedupe_within_horizon(horizon), DEDUPE_OUTPUT, DEDUPE_STATE, "append", GroupStateTimeout.NoTimeout)
-    root = run_folder(spark, "dedupe_message_stream")
-    from sentiflow.streaming.runner import drain_to_parquet
-    return spark.read.parquet(drain_to_parquet(spark, kept, root))
+    out = drain_to_parquet(spark, kept, root or run_folder(spark, "dedupe_message_stream"))
+    return spark.read.schema(kept.schema).parquet(out)

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from sentiflow.operators.landing import merge_into
+from sentiflow.plans.messages import process_message_stream, processed_stream
 from sentiflow.sources.storage import input_signature, run_folder
 from sentiflow.sources.tables import read_table, read_table_stream
 from sentiflow.streaming import jobs
@@ -43,3 +44,17 @@ def test_repeated_load_with_unknown_day_adds_nothing(spark):
     rows = spark.createDataFrame([(1, None), (2, "2026-03-02"), (2, "2026-03-02")], "id long, day string")
     assert merge_into(spark, rows, path, ["id"]) == 2
     assert merge_into(spark, rows, path, ["id"]) == 0
+
+
+def test_stream_jobs_go_on_where_they_ended(spark, small):
+    base, root = run_folder(spark, "test_resume"), run_folder(spark, "test_resume_state")
+    records = read_table(spark, small, "broker_records")
+    for part in (0, 1):
+        half = records.filter(F.pmod(F.xxhash64("partition", "offset"), F.lit(2)) == part)
+        half.coalesce(1).write.mode("append").parquet(f"{base}/broker_records.parquet")
+        for _ in range(2):  # the second run finds nothing new
+            counts = jobs.minute_message_counts(spark, base, root=f"{root}/counts")
+            processed = process_message_stream(spark, base, root=f"{root}/processed")
+        seen = read_table(spark, base, "broker_records")
+        assert counts.agg(F.sum("messages")).first()[0] == seen.select("partition", "offset").distinct().count()
+        assert processed.count() == processed_stream(seen).count()
