@@ -3,8 +3,8 @@
 Cross-record checks never collect a group into one task:
 
 * repeated ids and duplicate content aggregate per key (partial aggregation absorbs hot
-  keys such as one spammer's text) and join the small per-key result back, a join
-  that adaptive execution can split when one key is hot;
+  keys such as one spammer's text); only keys that repeat are joined back, a join that
+  adaptive execution can split when one key is hot, and records without a key are spread;
 * out-of-order events use a two-level running maximum: per partition the offsets are
   cut into blocks of bounded size, block maxima are scanned over the small block
   table, and each block is scanned on its own.  A broker partition that holds a third
@@ -21,7 +21,7 @@ from sentiflow.functions.text import normalized_content
 from sentiflow.functions.timeparse import MICROS_PER_SECOND
 from sentiflow.functions.urls import malformed_count, url_tokens
 from sentiflow.operators import validation as V
-from sentiflow.operators.records import arrival_key
+from sentiflow.operators.records import RECORD_KEY, arrival_key
 
 LATE_AFTER_SECONDS = 300
 MIN_TEXT_CHARS = 3
@@ -33,17 +33,22 @@ TEMPORAL_FLAGS = ["late", "future", "invalid", "out_of_order"]
 
 
 def add_first_arrival(df: DataFrame, key: str, flag: str) -> DataFrame:
-    """``flag`` is true for the earliest-arriving record of each non-null ``key`` and
-    ``_copies_<key>`` holds how many records share that key."""
-    per_key = (
+    """``flag`` is true for the earliest-arriving record of each non-null ``key`` (a string,
+    never empty) and ``_copies_<key>`` holds how many records share that key."""
+    repeated = (
         df.filter(F.col(key).isNotNull())
-        .groupBy(key)
-        .agg(F.min(arrival_key()).alias(f"_min_{key}"), F.count(F.lit(1)).alias(f"_copies_{key}"))
+        .groupBy(F.col(key).alias("_key"))
+        .agg(F.min(arrival_key()).alias("_earliest"), F.count(F.lit(1)).alias("_n"))
+        .filter("_n > 1")
+        .withColumn("_salt", F.lit(0).cast("long"))
     )
+    salted = df.withColumn("_key", F.coalesce(F.col(key), F.lit(""))).withColumn(
+        "_salt", F.when(F.col(key).isNull(), F.xxhash64(*RECORD_KEY)).otherwise(F.lit(0)))
     return (
-        df.join(per_key, key, "left")
-        .withColumn(flag, F.col(key).isNotNull() & (arrival_key() == F.col(f"_min_{key}")))
-        .drop(f"_min_{key}")
+        salted.join(repeated, ["_key", "_salt"], "left")
+        .withColumn(flag, F.col(key).isNotNull() & F.coalesce(arrival_key() == F.col("_earliest"), F.lit(True)))
+        .withColumn(f"_copies_{key}", F.when(F.col(key).isNotNull(), F.coalesce("_n", F.lit(1).cast("long"))))
+        .drop("_key", "_salt", "_earliest", "_n")
     )
 
 
@@ -70,9 +75,10 @@ def add_out_of_order(df: DataFrame, block_size: int = 1 << 20) -> DataFrame:
 
 
 def add_content(df: DataFrame) -> DataFrame:
-    """``_content``: normalised text for duplicate detection, null when empty/missing."""
-    content = normalized_content(J.string_value(F.col("_msg"), "text"))
-    return df.withColumn("_content", F.nullif(content, F.lit("")))
+    """``_content``: digest of the normalised text for duplicate detection, null when empty
+    or missing."""
+    content = F.nullif(normalized_content(J.string_value(F.col("_msg"), "text")), F.lit(""))
+    return df.withColumn("_content", F.sha2(content, 256))
 
 
 def add_duplicate_content(df: DataFrame) -> DataFrame:
@@ -137,7 +143,8 @@ def add_temporal_flags(df: DataFrame, block_size: int = 1 << 20) -> DataFrame:
 
 
 def any_flag(names: list[str]) -> Column:
+    """True when any of the flags is; a flag that is null does not count."""
     out = F.lit(False)
     for n in names:
-        out = out | F.col(n)
+        out = out | F.coalesce(F.col(n), F.lit(False))
     return out

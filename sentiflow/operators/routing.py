@@ -7,56 +7,61 @@ dead letter.  'processing_error' is left for failures while processing.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sentiflow.operators import anomalies as A
 from sentiflow.operators import validation as V
-from sentiflow.operators.records import message_records
+from sentiflow.operators.records import ARRIVAL, distinct_records, with_message
+from sentiflow.sources.storage import stored_once
 
 SCHEMA_CHECKS = ["utf8", "schema", "text_length", "timestamp", "domains", "missing_id"]
 ANOMALY_CHECKS = ["repeated_id", "late", "future", "short_text", "bad_chars", "malformed_url", "duplicate_content"]
 
 
-def assess(broker: DataFrame, block_size: int = 1 << 20, keep_payload: bool = False) -> DataFrame:
-    """All per-record validations and anomaly flags over distinct broker records.
+def record_facts(broker: DataFrame, **more: Column) -> DataFrame:
+    """What the single-record rules find in each record: narrow columns without the payload.
 
-    Every single-record rule is evaluated in one projection while the parsed message is
-    at hand; the message (and, unless ``keep_payload``, the payload bytes) is then
-    dropped so the shuffles of the cross-record checks move only small scalar rows.
+    ``more`` names further columns over ``value`` and the parsed message ``_msg``.
     """
-    r = message_records(broker)
-    r = (
-        r.withColumn("utf8_ok", V.utf8_ok())
-        .withColumn("violations", V.schema_violations())
-        .withColumn("schema_ok", F.size("violations") == 0)
-        .withColumn("text_length", V.text_length())
-        .withColumn("text_ok", V.text_ok(F.col("text_length")))
-        .withColumn("counts_ok", V.counts_ok())
-        .withColumn("label_ok", V.label_ok())
-        .withColumn("id", V.message_id())
-        .withColumn("event_time", V.event_time())
+    r = with_message(broker.select(*ARRIVAL, "value"))
+    r = A.add_url_checks(A.add_content(r)).withColumn("event_time", V.event_time())
+    return r.select(
+        *ARRIVAL,
+        V.utf8_ok().alias("utf8_ok"),
+        F.col("_msg").isNotNull().alias("has_message"),
+        (F.size(V.schema_violations()) == 0).alias("schema_ok"),
+        V.text_ok(V.text_length()).alias("text_ok"),
+        V.counts_ok().alias("counts_ok"),
+        V.label_ok().alias("label_ok"),
+        V.message_id().alias("id"),
+        "event_time",
+        F.col("event_time").isNull().alias("invalid"),
+        A.late(F.col("event_time"), F.col("timestamp")).alias("late"),
+        A.future(F.col("event_time"), F.col("timestamp")).alias("future"),
+        A.short_text().alias("short_text"),
+        A.bad_chars().alias("bad_chars"),
+        (~F.col("urls_ok")).alias("malformed_url"),
+        "_content",
+        *[c.alias(name) for name, c in more.items()],
     )
-    r = A.add_content(r)
-    r = A.add_url_checks(r)
-    r = (
-        r.withColumn("short_text", A.short_text())
-        .withColumn("bad_chars", A.bad_chars())
-        .withColumn("malformed_url", ~F.col("urls_ok"))
-    )
-    r = r.drop("_msg") if keep_payload else r.drop("_msg", "value")
-    r = A.add_first_arrival(r, "id", "_first_id").drop("_copies_id")
+
+
+def compare_arrivals(facts: DataFrame) -> DataFrame:
+    """Add what needs other records: the first arrival of each id and of each content, and
+    ``duplicate`` for content that several records share.  ``facts`` is read more than once."""
+    r = A.add_first_arrival(facts, "id", "_first_id").drop("_copies_id")
     r = A.add_first_arrival(r, "_content", "_first_content")
-    r = r.withColumn("copies", F.col("_copies__content")).withColumn(
-        "duplicate", F.coalesce(F.col("copies") >= 2, F.lit(False))).drop("_copies__content")
-    r = A.add_out_of_order(r, block_size)
-    return (
-        r.withColumn("late", A.late(F.col("event_time"), F.col("timestamp")))
-        .withColumn("future", A.future(F.col("event_time"), F.col("timestamp")))
-        .withColumn("invalid", F.col("event_time").isNull())
-        .withColumn("out_of_order", F.coalesce(F.col("out_of_order"), F.lit(False)))
-        .withColumn("timestamp_ok", F.col("event_time").isNotNull())
-    )
+    return r.withColumn("duplicate", F.coalesce(F.col("_copies__content") > 1, F.lit(False))).drop("_copies__content")
+
+
+def assess(broker: DataFrame, **more: Column) -> DataFrame:
+    """All findings over distinct broker records.
+
+    Payloads are parsed once, in the scan; copies of a record are dropped on the narrow
+    findings, which are stored before records are compared with each other.
+    """
+    return compare_arrivals(stored_once(distinct_records(record_facts(broker, **more)), "record_facts"))
 
 
 def failed_checks(assessed: DataFrame) -> DataFrame:
@@ -65,7 +70,7 @@ def failed_checks(assessed: DataFrame) -> DataFrame:
         "utf8": ~F.col("utf8_ok"),
         "schema": ~F.col("schema_ok"),
         "text_length": ~F.col("text_ok"),
-        "timestamp": ~F.col("timestamp_ok"),
+        "timestamp": F.col("invalid"),
         "domains": ~F.col("counts_ok") | ~F.col("label_ok"),
         "missing_id": F.col("id").isNull(),
         "repeated_id": F.col("id").isNotNull() & ~F.col("_first_id"),
@@ -97,7 +102,3 @@ def route(assessed: DataFrame) -> DataFrame:
         .withColumn("error_type", error_type)
         .withColumn("route", F.when(F.col("error_message").isNull(), F.lit("valid")).otherwise(F.lit("dead")))
     )
-
-
-def routed_records(broker: DataFrame, block_size: int = 1 << 20, keep_payload: bool = False) -> DataFrame:
-    return route(assess(broker, block_size, keep_payload))

@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 from sentiflow.functions import jsonfields as J
 from sentiflow.operators import corpus as C
 from sentiflow.operators.model import TrainResult, load_model, predict, save_model, train_classifier
-from sentiflow.operators.records import with_message
 from sentiflow.operators.routing import assess, route
 from sentiflow.plans.messages import processed_stream
 from sentiflow.sources.storage import input_signature, keyed_folder, path_exists, run_folder
@@ -133,11 +132,11 @@ def evaluate_on_test_corpus(spark: SparkSession, base: str) -> DataFrame:
 def retrain_on_valid_messages(spark: SparkSession, base: str, model_path: str | None = None) -> DataFrame:
     """Retrain on records the quality gate routes 'valid' whose label is exactly
     'positive' or 'negative'; the new model goes to a new path."""
-    routed = with_message(route(assess(read_table(spark, base, "broker_records"), keep_payload=True)))
-    label = J.string_value(F.col("_msg"), "sentiment_label")
+    message = {name: J.string_value(F.col("_msg"), name) for name in ("text", "sentiment_label")}
+    routed = route(assess(read_table(spark, base, "broker_records"), **message))
+    label = F.col("sentiment_label")
     docs = routed.filter((F.col("route") == "valid") & label.isin("positive", "negative")).select(
-        "partition", "offset",
-        J.string_value(F.col("_msg"), "text").alias("sentence"),
+        "partition", "offset", F.col("text").alias("sentence"),
         F.when(label == "positive", 1).otherwise(0).alias("sentiment"),
     )
     path = model_path or run_folder(spark, "models_retrained")

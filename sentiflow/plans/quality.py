@@ -14,7 +14,7 @@ from sentiflow.functions import jsonfields as J
 from sentiflow.functions.timeparse import bucket_start, seconds_between, utc_day
 from sentiflow.operators import anomalies as A
 from sentiflow.operators import validation as V
-from sentiflow.operators.records import message_records, with_message
+from sentiflow.operators.records import message_records
 from sentiflow.operators.routing import assess, route
 from sentiflow.operators.windows import count_spine, window_spine
 from sentiflow.sources.tables import read_table
@@ -120,8 +120,7 @@ def temporal_anomaly_rates(spark: SparkSession, base: str, threshold: float = 0.
 
 
 def anomaly_rate_by_type(spark: SparkSession, base: str, target_pct: float = 2.0) -> DataFrame:
-    r = A.add_content_flags(A.add_duplicate_content(message_records(_broker(spark, base))))
-    r = A.add_temporal_flags(r)
+    r = A.add_out_of_order(assess(_broker(spark, base)))
     flags = A.CONTENT_FLAGS + A.TEMPORAL_FLAGS
     totals = r.agg(F.count(F.lit(1)).alias("records"),
                    *[F.count_if(F.col(f)).alias(f) for f in flags],
@@ -291,14 +290,14 @@ def quality_score(spark: SparkSession, base: str, target: float = 95.0) -> DataF
 
 
 def error_rate_by_type(spark: SparkSession, base: str, target_pct: float = 5.0) -> DataFrame:
+    """Dead letters per error type and overall (``all``), as a share of all records."""
     r = route(assess(_broker(spark, base)))
-    total = r.agg(F.count(F.lit(1)).alias("records"), F.count_if(F.col("route") == "dead").alias("dead"))
-    by_type = (
-        r.filter(F.col("route") == "dead").groupBy("error_type").agg(F.count(F.lit(1)).alias("dead"))
-        .crossJoin(total.select("records"))
-    )
-    overall = total.select(F.lit("all").alias("error_type"), "dead", "records")
-    out = by_type.select("error_type", "dead", "records").unionByName(overall)
+    by_type = r.groupBy("error_type").agg(F.count(F.lit(1)).alias("n"))  # at most one row per type, one for valid
+    total = by_type.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("records"),
+                        F.coalesce(F.sum(F.when(F.col("error_type").isNotNull(), F.col("n"))), F.lit(0)).alias("dead"),
+                        F.collect_list(F.when(F.col("error_type").isNotNull(), F.struct("error_type", F.col("n").alias("dead")))).alias("types"))
+    overall = F.array(F.struct(F.lit("all").alias("error_type"), F.col("dead")))
+    out = total.select("records", F.inline(F.concat("types", overall))).select("error_type", "dead", "records")
     pct = F.try_divide(100.0 * F.col("dead"), F.col("records"))
     return out.withColumn("pct", pct).withColumn(
         "meets_target", F.when(F.col("error_type") == "all", F.col("pct") < target_pct))
@@ -316,7 +315,8 @@ def daily_quality_trend(spark: SparkSession, base: str) -> DataFrame:
 def quality_alerts(spark: SparkSession, base: str, window_seconds: int = 3600) -> DataFrame:
     """Per-hour severity and reasons from score, error rate, traffic, latency P95,
     anomaly rate and sentiment drift."""
-    r = with_message(route(assess(_broker(spark, base), keep_payload=True)))
+    facts = assess(_broker(spark, base), sentiment_label=J.string_value(F.col("_msg"), "sentiment_label"))
+    r = route(A.add_out_of_order(facts))
     flags = A.CONTENT_FLAGS + A.TEMPORAL_FLAGS
     r = r.withColumn("window_start", bucket_start(F.col("timestamp"), window_seconds))
     latency = F.when(F.col("event_time").isNotNull(), seconds_between(F.col("timestamp"), F.col("event_time")))
@@ -330,7 +330,7 @@ def quality_alerts(spark: SparkSession, base: str, window_seconds: int = 3600) -
     baseline = _baseline(spark, base).filter(F.col("dimension") == "sentiment_label")
     obs = (
         r.select("window_start", F.lit("sentiment_label").alias("dimension"),
-                 J.string_value(F.col("_msg"), "sentiment_label").alias("category"))
+                 F.col("sentiment_label").alias("category"))
         .filter(F.col("category").isNotNull())
         .groupBy("window_start", "dimension", "category").agg(F.count(F.lit(1)).alias("n"))
     )

@@ -10,7 +10,7 @@ import hashlib
 import os
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -35,6 +35,13 @@ def keyed_folder(spark: SparkSession, purpose: str, *parts: str) -> str:
     return os.path.join(checkpoint_root(spark), "sentiflow", purpose, digest)
 
 
+def stored_once(df: DataFrame, purpose: str) -> DataFrame:
+    """``df`` written to shared storage and read back, so that several consumers compute it once."""
+    path = run_folder(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def _file_system(spark: SparkSession, path: str):
     """Hadoop's FileSystem and path object, which reach any store that Spark reads."""
     hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)

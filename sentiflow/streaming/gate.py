@@ -1,10 +1,10 @@
 """The quality-gated stream: validate, check, dead-letter failures, process the rest.
 
-Each micro-batch is routed in ``foreachBatch`` against the records landed by earlier
-batches, so checks that look at earlier arrivals (repeated ids, repeated content,
-out-of-order events) see the whole history, not just the batch.  Every output folder is
-keyed by batch id and replaced when a batch is replayed, which makes the three sinks
-exactly-once per batch on top of the at-least-once ``foreachBatch`` contract.
+Whether a record is the first with its id or content depends on arrival order, and an
+earlier arrival can come in a later batch.  So each micro-batch only stores what the
+single-record rules find in it, at a cost that does not grow with the history;
+``settle`` then routes all stored records at once, as the batch job does.  Every batch
+has a folder keyed by its id, replaced when the batch is replayed.
 """
 
 from __future__ import annotations
@@ -14,62 +14,57 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sentiflow.functions import jsonfields as J
 from sentiflow.operators.messages import process_messages
-from sentiflow.operators.records import RECORD_KEY
-from sentiflow.operators.routing import assess, route
+from sentiflow.operators.routing import compare_arrivals, record_facts, route
 from sentiflow.sources.storage import path_exists, run_folder
 from sentiflow.sources.tables import read_table_stream
-from sentiflow.streaming.jobs import quality_metric_columns, quality_metrics_per_window
+from sentiflow.streaming.jobs import distinct_record_stream, quality_metrics_per_window
 from sentiflow.streaming.runner import run_to_completion
 
-RECORD_COLUMNS = ["key", "value", "topic", "partition", "offset", "timestamp", "timestampType"]
+MAIN_SCHEMA = ("partition INT, offset BIGINT, id STRING, cleaned_text STRING, text_length INT, "
+               "kafka_timestamp TIMESTAMP")
 
 
 def gate_batch(spark: SparkSession, root: str):
-    landed, main, dead, metrics = (os.path.join(root, d) for d in ("landed", "main", "dead_letters", "metrics"))
-
+    """Batch handler: stores the findings of a batch and its per-minute quality metrics."""
     def handle(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.select(*RECORD_COLUMNS).dropDuplicates(RECORD_KEY)
-        if path_exists(spark, landed):
-            prior = spark.read.parquet(landed).filter(F.col("batch_id") < batch_id).select(*RECORD_COLUMNS)
-            new = batch.join(prior.select(*RECORD_KEY), RECORD_KEY, "left_anti")
-        else:
-            prior, new = None, batch
-        new = new.persist()
-        new.write.mode("overwrite").parquet(os.path.join(landed, f"batch_id={batch_id}"))
-        history = new if prior is None else prior.unionByName(new)
-        routed = route(assess(history, keep_payload=True)).join(new.select(*RECORD_KEY), RECORD_KEY, "left_semi").persist()
-        try:
-            valid = routed.filter(F.col("route") == "valid")
-            processed = process_messages(
-                valid.select("partition", "offset", F.col("timestamp").alias("kafka_timestamp"),
-                             F.from_json(F.call_function("make_valid_utf8", F.col("value").cast("string")),
-                                         "id STRING, text STRING").alias("_d"))
-                .select("partition", "offset", "kafka_timestamp", "_d.id", "_d.text"))
-            processed.select("partition", "offset", "id", "cleaned_text", "text_length", "kafka_timestamp").write.mode(
-                "overwrite").parquet(os.path.join(main, f"batch_id={batch_id}"))
-            routed.filter(F.col("route") == "dead").select(
-                F.col("value").alias("original_message"), "error_type", "error_message",
-                F.current_timestamp().alias("timestamp"), F.lit(0).alias("retry_count"),
-                "partition", "offset",
-            ).write.mode("overwrite").parquet(os.path.join(dead, f"batch_id={batch_id}"))
-            quality_metrics_per_window(quality_metric_columns(new)).write.mode("overwrite").parquet(
-                os.path.join(metrics, f"batch_id={batch_id}"))
-        finally:
-            routed.unpersist()
-            new.unpersist()
+        findings, metrics = (os.path.join(root, d, f"batch_id={batch_id}") for d in ("findings", "metrics"))
+        facts = record_facts(batch, value=F.col("value"), text=J.string_value(F.col("_msg"), "text"))
+        facts.write.mode("overwrite").parquet(findings)
+        invalid = ~(F.col("utf8_ok") & F.col("schema_ok") & F.col("text_ok") & ~F.col("invalid")
+                    & F.coalesce(F.col("counts_ok") & F.col("label_ok"), F.lit(True)))
+        flags = spark.read.schema(facts.schema).parquet(findings).select(
+            "timestamp", (~F.col("has_message")).alias("no_message"), invalid.alias("schema_invalid"), "late", "future")
+        quality_metrics_per_window(flags).write.mode("overwrite").parquet(metrics)
 
     return handle
 
 
 def start_quality_gate(spark: SparkSession, records: DataFrame, root: str, available_now: bool = True):
-    w = (records.writeStream.option("checkpointLocation", os.path.join(root, "checkpoint"))
+    w = (distinct_record_stream(records).writeStream.option("checkpointLocation", os.path.join(root, "checkpoint"))
          .foreachBatch(gate_batch(spark, root)))
     if available_now:
         w = w.trigger(availableNow=True)
     return w.start()
 
 
+def settle(spark: SparkSession, root: str) -> str:
+    """Route all records stored so far; returns the folder of this state of the gate, which
+    holds ``main`` (processed valid records) and ``dead_letters``."""
+    out = run_folder(spark, "quality_gate_routes")
+    routed = route(compare_arrivals(spark.read.parquet(os.path.join(root, "findings"))))
+    valid = routed.filter("route = 'valid'").withColumnRenamed("timestamp", "kafka_timestamp")
+    process_messages(valid).select(
+        "partition", "offset", "id", "cleaned_text", "text_length", "kafka_timestamp",
+    ).write.parquet(os.path.join(out, "main"))
+    routed.filter("route = 'dead'").select(
+        F.col("value").alias("original_message"), "error_type", "error_message",
+        F.current_timestamp().alias("timestamp"), F.lit(0).alias("retry_count"), "partition", "offset",
+    ).write.parquet(os.path.join(out, "dead_letters"))
+    return out
+
+
 def gate_metrics(spark: SparkSession, root: str) -> DataFrame:
     """Per-minute quality metrics summed over all batches."""
     m = spark.read.parquet(os.path.join(root, "metrics"))
@@ -77,8 +72,11 @@ def gate_metrics(spark: SparkSession, root: str) -> DataFrame:
                                            ("records", "no_message", "schema_invalid", "late", "future")])
 
 
-def quality_gated_stream(spark: SparkSession, base: str) -> DataFrame:
-    root = run_folder(spark, "quality_gated_stream")
+def quality_gated_stream(spark: SparkSession, base: str, root: str | None = None) -> DataFrame:
+    """Valid records of the topic, processed.  With ``root``, a later run reads only new files
+    and settles them together with all records stored before."""
+    root = root or run_folder(spark, "quality_gated_stream")
     run_to_completion(start_quality_gate(spark, read_table_stream(spark, base, "broker_records"), root))
-    return spark.read.parquet(os.path.join(root, "main")).select(
-        "partition", "offset", "id", "cleaned_text", "text_length", "kafka_timestamp")
+    if not path_exists(spark, os.path.join(root, "findings")):  # no file has arrived yet
+        return spark.createDataFrame([], MAIN_SCHEMA)
+    return spark.read.schema(MAIN_SCHEMA).parquet(os.path.join(settle(spark, root), "main"))

@@ -9,7 +9,8 @@ from sentiflow.operators.landing import merge_into
 from sentiflow.plans.messages import process_message_stream, processed_stream
 from sentiflow.sources.storage import input_signature, run_folder
 from sentiflow.sources.tables import read_table, read_table_stream
-from sentiflow.streaming import jobs
+from sentiflow.plans.quality import dead_letter_routing
+from sentiflow.streaming import gate, jobs
 
 
 @pytest.fixture(scope="module")
@@ -31,6 +32,22 @@ def test_no_late_record_is_lost(spark, small, newest_first, monkeypatch):
     assert jobs.stream_quality_metrics(spark, newest_first).agg(F.sum("records")).first()[0] == records
 
 
+def test_gate_follows_arrival_order_over_batches_and_runs(spark, small, newest_first, monkeypatch):
+    monkeypatch.setattr(gate, "read_table_stream", lambda s, b, n: read_table_stream(s, b, n, max_files_per_trigger=1))
+    settled = []
+    monkeypatch.setattr(gate, "settle", lambda s, r, settle=gate.settle: settled.append(settle(s, r)) or settled[-1])
+    routes = dead_letter_routing(spark, small)
+    valid = routes.filter("route = 'valid'").select("partition", "offset")
+    root = run_folder(spark, "test_gate")
+    for _ in range(2):  # the second run finds nothing new
+        main = gate.quality_gated_stream(spark, newest_first, root=root)
+        assert main.count() > 0 and main.join(valid, ["partition", "offset"], "left_anti").count() == 0
+        dead = spark.read.parquet(f"{settled[-1]}/dead_letters").select("partition", "offset", "error_type", "error_message")
+        expected = routes.filter("route = 'dead'").drop("route")
+        assert dead.count() == expected.count() and dead.exceptAll(expected.select(dead.columns)).count() == 0
+    assert gate.gate_metrics(spark, root).agg(F.sum("records")).first()[0] == routes.count()
+
+
 def test_signature_follows_the_data(spark, newest_first):
     path = newest_first + "/broker_records.parquet"
     before = input_signature(spark, path)
