@@ -40,7 +40,7 @@ def revalidate(letters: DataFrame, correction: Callable[[Column], Column] | None
     ]
     violations = F.array_sort(F.array_compact(F.array(*[
         F.when(F.coalesce(c, F.lit(False)), F.lit(n)) for n, c in fails])))
-    return r.select("*", violations.alias("violations")).withColumn("recovered", F.size("violations") == 0)
+    return r.select("*", violations.alias("violations")).drop("_msg").withColumn("recovered", F.size("violations") == 0)
 
 
 def breakdown(letters: DataFrame) -> DataFrame:

@@ -16,7 +16,7 @@ turn comes.  Ties follow (count desc, left, right) in code-point order.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Set
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame
@@ -148,7 +148,7 @@ def train_bpe(counts: DataFrame, vocab_target: int = VOCAB_TARGET, candidates: i
     return vocab_list, merges
 
 
-def encoder(merge_ranks: dict[tuple[str, str], int], vocab: set[str]):
+def encoder(merge_ranks: dict[tuple[str, str], int], vocab: Set[str]):
     """Per-pretoken BPE encoding: unknown characters become [UNK] and join no merge;
     the lowest-rank adjacent merge is applied, left to right, until none applies."""
     cache: dict[str, list[str]] = {}
@@ -183,15 +183,17 @@ def encoder(merge_ranks: dict[tuple[str, str], int], vocab: set[str]):
 
 
 def encode_column(pretoken_lists: Column, merges: list[tuple[str, str]], vocab: list[str]) -> Column:
-    """Tokens for arrays of pre-tokens, with the (size-bounded) merge table shipped to
-    executors inside an Arrow-batched UDF."""
+    """Tokens and their ids for arrays of pre-tokens, as a struct; a null array gives nulls.  The
+    (size-bounded) merge table is shipped to executors inside an Arrow-batched UDF."""
     ranks = {(left, right): i for i, (left, right) in enumerate(merges)}
-    vocab_set = set(vocab)
-
-    @F.pandas_udf("array<string>")
-    def encode(lists: pd.Series) -> pd.Series:
-        enc = encoder(ranks, vocab_set)
-        return lists.map(lambda ws: None if ws is None else [t for w in ws for t in enc(w)])
+    ids = {token: i for i, token in enumerate(vocab)}
+
+    @F.pandas_udf("tokens array<string>, token_ids array<int>")
+    def encode(lists: pd.Series) -> pd.DataFrame:
+        enc = encoder(ranks, ids.keys())
+        tokens = [None if ws is None else [t for w in ws for t in enc(w)] for ws in lists]
+        return pd.DataFrame({"tokens": tokens,
+                             "token_ids": [None if ts is None else [ids[t] for t in ts] for ts in tokens]})
 
     return encode(pretoken_lists)
 

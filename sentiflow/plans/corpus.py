@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from sentiflow.operators import corpus as C
 from sentiflow.operators import features as FT
-from sentiflow.sources.corpus_files import write_corpus_csv
-from sentiflow.sources.storage import run_folder
+from sentiflow.sources.corpus_files import read_corpus, write_corpus_csv
+from sentiflow.sources.storage import run_folder, stored_once
 from sentiflow.sources.tables import read_table
 
 
@@ -20,16 +20,19 @@ def _test(spark: SparkSession, base: str) -> DataFrame:
     return read_table(spark, base, "test_corpus")
 
 
-def prepare_training_corpus(spark: SparkSession, base: str, output_path: str | None = None) -> DataFrame:
-    """Clean the training corpus, drop blank and repeated rows, store it as headed CSV."""
-    prepared = C.prepare_train(_train(spark, base))
+def prepare_training_corpus(spark: SparkSession, base: str, output_path: str | None = None,
+                            csv_path: str | None = None) -> DataFrame:
+    """Clean the training corpus (a headed CSV when ``csv_path`` is given), drop blank and
+    repeated rows, store it as headed CSV."""
+    prepared = stored_once(C.prepare_train(read_corpus(spark, base, "train_corpus", csv_path)), "prepared_train")
     write_corpus_csv(prepared, output_path or run_folder(spark, "prepared_train_csv"))
     return prepared
 
 
-def prepare_test_corpus(spark: SparkSession, base: str, output_path: str | None = None) -> DataFrame:
+def prepare_test_corpus(spark: SparkSession, base: str, output_path: str | None = None,
+                        csv_path: str | None = None) -> DataFrame:
     """Clean the test corpus like training data and remove neutral rows; store as CSV."""
-    prepared = C.prepare_test(_test(spark, base))
+    prepared = stored_once(C.prepare_test(read_corpus(spark, base, "test_corpus", csv_path)), "prepared_test")
     write_corpus_csv(prepared, output_path or run_folder(spark, "prepared_test_csv"))
     return prepared
 

@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 from sentiflow.functions.timeparse import utc_day
 from sentiflow.operators import deadletters as D
 from sentiflow.operators.landing import merge_into, record_offsets
-from sentiflow.sources.storage import run_folder
-from sentiflow.sources.tables import read_table
+from sentiflow.sources.storage import run_folder, stored_once
+from sentiflow.sources.tables import read_table, table_path
+from sentiflow.sources.topic import publish_folder
 
 RECORD_KEY = ["topic", "partition", "offset"]
 
@@ -31,16 +32,17 @@ def dead_letter_retry_schedule(spark: SparkSession, base: str) -> DataFrame:
 
 
 def dead_letter_revalidate(spark: SparkSession, base: str, correction=None, output_root: str | None = None) -> DataFrame:
-    """Re-check stored letters; recovered payloads go back to the processing input, the
-    rest stay in the dead-letter store with one more retry."""
-    checked = D.revalidate(read_table(spark, base, "dead_letters"), correction).persist()
+    """Re-check stored letters.  Recovered payloads are published to the topic under
+    ``output_root``, from which the message processor reads them; the rest stay in the
+    dead-letter store there with one more retry."""
+    checked = stored_once(D.revalidate(read_table(spark, base, "dead_letters"), correction), "revalidated_letters")
     root = output_root or run_folder(spark, "dead_letter_revalidate")
-    checked.filter("recovered").select(F.lit(None).cast("binary").alias("key"), F.col("value")).write.mode(
-        "append").parquet(os.path.join(root, "recovered"))
+    publish_folder(checked.filter("recovered").select(F.lit(None).cast("binary").alias("key"), "value"),
+                   os.path.join(root, "topic"), "posts-raw")
     checked.filter(~F.col("recovered")).select(
         "letter_id", "original_message", "error_type", "error_message", "timestamp",
         (F.coalesce(F.col("retry_count"), F.lit(0)) + 1).alias("retry_count"),
-    ).write.mode("append").parquet(os.path.join(root, "dead_letters"))
+    ).write.mode("append").parquet(table_path(root, "dead_letters"))
     return checked.select("letter_id", "recovered", "violations")
 
 
@@ -48,11 +50,11 @@ def dead_letter_breakdown(spark: SparkSession, base: str) -> DataFrame:
     return D.breakdown(read_table(spark, base, "dead_letters"))
 
 
-def land_broker_records(spark: SparkSession, base: str, table_path: str | None = None) -> DataFrame:
+def land_broker_records(spark: SparkSession, base: str, landing_path: str | None = None) -> DataFrame:
     """Land raw records into a day-partitioned table, once per (topic, partition, offset).
     A repeated or overlapping load adds only what is new; the last landed offset per
     partition is kept under ``offsets``."""
-    root = table_path or run_folder(spark, "landed_records")
+    root = landing_path or run_folder(spark, "landed_records")
     table, offsets = os.path.join(root, "table"), os.path.join(root, "offsets")
     records = read_table(spark, base, "broker_records").select(
         "topic", "partition", "offset", "key", "value", "timestamp", utc_day(F.col("timestamp")).alias("day"))

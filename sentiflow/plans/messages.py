@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sentiflow.operators.messages import WIRE_FIELDS, build_messages, decode_messages, encode_messages, process_messages
+from sentiflow.sources.corpus_files import read_corpus
 from sentiflow.sources.storage import run_folder
 from sentiflow.sources.tables import read_table, read_table_stream
 from sentiflow.sources.topic import publish_folder, read_topic_folder_stream
@@ -54,19 +55,39 @@ def read_back_messages(spark: SparkSession, topic_path: str) -> DataFrame:
     return decode_messages(records).select(F.col("kafka_key").alias("key"), *WIRE_FIELDS)
 
 
-def publish_corpus_messages(spark: SparkSession, base: str, limit: int | None = None) -> DataFrame:
+def publish_corpus_messages(spark: SparkSession, base: str, limit: int | None = None,
+                            csv_path: str | None = None) -> DataFrame:
     """Publish the training corpus to a fresh topic and read the records back."""
     topic_path = run_folder(spark, "topic")
-    publish_corpus(spark, read_table(spark, base, "train_corpus"), topic_path, limit)
+    publish_corpus(spark, read_corpus(spark, base, "train_corpus", csv_path), topic_path, limit)
     return read_back_messages(spark, topic_path)
 
 
+PIPELINE_MODES = ("producer", "processor", "full")
+PUBLISHED_COLUMNS = ["kafka_key", "id", "text", "sentiment_label", "sentiment", "cleaned_text", "text_length"]
+
+
+def run_message_pipeline(spark: SparkSession, corpus: DataFrame | None, root: str, mode: str = "full",
+                         limit: int = 1000) -> DataFrame | None:
+    """Publish corpus rows to the topic under ``root``, process that topic, or both.
+
+    ``producer`` publishes the first ``limit`` rows (0: all) and returns nothing; ``processor``
+    handles what the topic holds and an earlier run has not, and returns all processed messages;
+    ``full`` does one after the other.
+    """
+    if mode not in PIPELINE_MODES:
+        raise ValueError(f"unknown mode {mode!r}; expected one of {', '.join(PIPELINE_MODES)}")
+    if mode != "processor":
+        publish_corpus(spark, corpus, f"{root}/topic", limit)
+    if mode == "producer":
+        return None
+    stream = processed_stream(read_topic_folder_stream(spark, f"{root}/topic"))
+    out = drain_to_parquet(spark, stream, f"{root}/processor")
+    return spark.read.schema(stream.schema).parquet(out).select(*PUBLISHED_COLUMNS)
+
+
 def publish_and_process_corpus(spark: SparkSession, base: str, limit: int = 1000) -> DataFrame:
     """Publish the first ``limit`` corpus rows to an empty topic, then process that topic
     from its earliest offset until every published record is handled."""
     root = run_folder(spark, "publish_and_process")
-    topic_path = f"{root}/topic"
-    publish_corpus(spark, read_table(spark, base, "train_corpus"), topic_path, limit)
-    out = drain_to_parquet(spark, processed_stream(read_topic_folder_stream(spark, topic_path)), f"{root}/processor")
-    return spark.read.parquet(out).select(
-        "kafka_key", "id", "text", "sentiment_label", "sentiment", "cleaned_text", "text_length")
+    return run_message_pipeline(spark, read_table(spark, base, "train_corpus"), root, limit=limit)

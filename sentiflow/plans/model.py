@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import time
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
@@ -10,10 +11,12 @@ from pyspark.sql import functions as F
 
 from sentiflow.functions import jsonfields as J
 from sentiflow.operators import corpus as C
+from sentiflow.operators.messages import LOCAL_ISO
 from sentiflow.operators.model import TrainResult, load_model, predict, save_model, train_classifier
 from sentiflow.operators.routing import assess, route
 from sentiflow.plans.messages import processed_stream
-from sentiflow.sources.storage import input_signature, keyed_folder, path_exists, run_folder
+from sentiflow.sources.corpus_files import read_corpus
+from sentiflow.sources.storage import input_signature, keyed_folder, path_exists, run_folder, stored_once
 from sentiflow.sources.tables import read_table, read_table_stream, table_path
 from sentiflow.streaming.runner import drain_to_parquet
 
@@ -39,9 +42,13 @@ def _default_model_path(spark: SparkSession, base: str) -> str:
     return keyed_folder(spark, "models", "sentiment", input_signature(spark, table_path(base, "train_corpus")))
 
 
-def train_sentiment_model(spark: SparkSession, base: str, model_path: str | None = None) -> DataFrame:
-    """Train on the labelled corpus, save the fitted model and report hold-out accuracy."""
-    docs = C.drop_null_rows(read_table(spark, base, "train_corpus"))
+def train_sentiment_model(spark: SparkSession, base: str, model_path: str | None = None,
+                          csv_path: str | None = None) -> DataFrame:
+    """Train on the labelled corpus (a headed CSV when ``csv_path`` is given), save the fitted
+    model and report hold-out accuracy.  A model from a CSV needs a ``model_path`` of its own."""
+    if csv_path and not model_path:
+        raise ValueError("name a model_path for a model trained on a CSV")
+    docs = C.drop_null_rows(read_corpus(spark, base, "train_corpus", csv_path))
     path = model_path or _default_model_path(spark, base)
     return _metrics_frame(spark, train_and_save(docs, ["line_no"], path))
 
@@ -80,30 +87,37 @@ def score_requests(model: PipelineModel, requests: DataFrame) -> DataFrame:
     )
 
 
-def prediction_log_records(scored: DataFrame) -> DataFrame:
-    """Prediction-log rows for successful replies: time, first 100 characters, prediction, latency."""
+def prediction_log_records(scored: DataFrame, latency_seconds: float) -> DataFrame:
+    """Prediction-log rows for successful replies: id, time, first 100 characters, prediction, latency."""
     return scored.filter(F.col("status") == "success").select(
-        F.date_format("received_at", "yyyy-MM-dd'T'HH:mm:ss.SSSSSS").alias("timestamp"),
+        F.col("request_id").alias("pred_id"),
+        F.date_format("received_at", LOCAL_ISO).alias("timestamp"),
         F.substring("text", 1, 100).alias("text"),
         F.col("sentiment").alias("predicted"),
         F.lit(None).cast("string").alias("actual"),
-        F.greatest(F.lit(0.0), (F.unix_micros(F.current_timestamp()) - F.unix_micros("received_at")) / 1e6).alias("latency"),
+        F.lit(float(latency_seconds)).alias("latency"),
     )
 
 
 def error_log_records(scored: DataFrame) -> DataFrame:
+    """Error-log rows for refused requests: id, time, type and message."""
     return scored.filter(F.col("status") == "error").select(
-        F.date_format("received_at", "yyyy-MM-dd'T'HH:mm:ss.SSSSSS").alias("timestamp"),
+        F.col("request_id").alias("err_id"),
+        F.date_format("received_at", LOCAL_ISO).alias("timestamp"),
         F.lit("validation_error").alias("type"), F.col("error").alias("message"))
 
 
 def score_text_requests(spark: SparkSession, base: str, log_path: str | None = None) -> DataFrame:
-    """Score every request with the saved model; append prediction and error logs."""
+    """Score every request with the saved model; append prediction and error logs as the
+    monitoring jobs read them (tables under ``log_path``).  All requests of a batch are
+    answered together, so each one's latency is the time that scoring the batch took."""
     model = saved_model(spark, base)
-    scored = score_requests(model, read_table(spark, base, "score_requests")).persist()
+    started = time.monotonic()
+    scored = stored_once(score_requests(model, read_table(spark, base, "score_requests")), "scored_requests")
+    latency = time.monotonic() - started
     logs = log_path or run_folder(spark, "scoring_logs")
-    prediction_log_records(scored).write.mode("append").parquet(os.path.join(logs, "prediction_log"))
-    error_log_records(scored).write.mode("append").parquet(os.path.join(logs, "error_log"))
+    prediction_log_records(scored, latency).write.mode("append").parquet(table_path(logs, "prediction_log"))
+    error_log_records(scored).write.mode("append").parquet(table_path(logs, "error_log"))
     return scored.select("request_id", "text", "status_code", "status", "sentiment", "error")
 
 

@@ -80,6 +80,15 @@ def dashboard_metrics(spark: SparkSession, base: str, n: int = M.DASHBOARD_RECEN
     )
 
 
+def export_metrics(spark: SparkSession, base: str, path: str | None = None) -> DataFrame:
+    """Write the summary with both recent logs as one JSON document under ``path``, for readers
+    outside Spark, and return it as exported."""
+    out = path or os.path.join(run_folder(spark, "metrics_export"), "metrics")
+    document = dashboard_metrics(spark, base, M.RECENT_PREDICTIONS).withColumn("exported_at", F.current_timestamp())
+    document.coalesce(1).write.mode("append").option("ignoreNullFields", "false").json(out)
+    return spark.read.schema(document.schema).json(out)
+
+
 def daily_prediction_metrics(spark: SparkSession, base: str) -> DataFrame:
     return M.daily_metrics(_predictions(spark, base), _errors(spark, base))
 

@@ -14,9 +14,10 @@ from sentiflow.functions import jsonfields as J
 from sentiflow.functions.timeparse import bucket_start, seconds_between, utc_day
 from sentiflow.operators import anomalies as A
 from sentiflow.operators import validation as V
-from sentiflow.operators.records import message_records
+from sentiflow.operators.records import RECORD_KEY, distinct_records, message_records
 from sentiflow.operators.routing import assess, route
 from sentiflow.operators.windows import count_spine, window_spine
+from sentiflow.sources.storage import run_folder, stored_once
 from sentiflow.sources.tables import read_table
 
 
@@ -277,9 +278,18 @@ def user_mix_drift(spark: SparkSession, base: str, threshold: float = 0.30) -> D
 
 # ---------------------------------------------------------------- routing and scores
 
-def dead_letter_routing(spark: SparkSession, base: str) -> DataFrame:
-    r = route(assess(_broker(spark, base)))
-    return r.select("partition", "offset", "route", "error_type", "error_message")
+def dead_letter_routing(spark: SparkSession, base: str, store_path: str | None = None) -> DataFrame:
+    """The route of each record.  Dead records are added to the dead-letter store with their
+    payload, which is read again for them alone; processing takes the records routed valid."""
+    routes = stored_once(route(assess(_broker(spark, base))).select(
+        "partition", "offset", "route", "error_type", "error_message"), "record_routes")
+    dead = routes.filter("route = 'dead'").drop("route")
+    letters = distinct_records(_broker(spark, base).select("partition", "offset", "value").join(dead, RECORD_KEY))
+    letters.select(
+        "partition", "offset", F.col("value").alias("original_message"), "error_type", "error_message",
+        F.current_timestamp().alias("timestamp"), F.lit(0).alias("retry_count"),
+    ).write.mode("append").parquet(store_path or run_folder(spark, "dead_letters"))
+    return routes
 
 
 def quality_score(spark: SparkSession, base: str, target: float = 95.0) -> DataFrame:

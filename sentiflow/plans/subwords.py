@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sentiflow.operators import subword as S
-from sentiflow.sources.storage import input_signature, keyed_folder, path_exists
+from sentiflow.sources.storage import input_signature, keyed_folder, path_exists, stored_once
 from sentiflow.sources.tables import read_table, table_path
 
 
@@ -46,18 +46,18 @@ def train_subword_vocabulary(spark: SparkSession, base: str) -> DataFrame:
 
 
 def encode_sentences(spark: SparkSession, base: str, corpus: str) -> DataFrame:
+    """All rows and columns of a corpus with tokens, token ids, length and unknown flag, encoded
+    once and stored."""
     vocab, merges = trained_vocabulary(spark, base)
-    rows = read_table(spark, base, corpus)
-    tokens = S.encode_column(S.pretokens(F.col("sentence")), merges, vocab)
-    out = rows.select("line_no", F.when(F.col("sentence").isNotNull(), tokens).alias("tokens"))
-    return out.select(
-        "line_no", "tokens", F.size("tokens").cast("int").alias("length"),
-        F.array_contains("tokens", S.UNK).alias("has_unknown"),
-    ).withColumn("length", F.when(F.col("tokens").isNotNull(), F.col("length")))
+    encoded = S.encode_column(S.pretokens(F.col("sentence")), merges, vocab)
+    rows = read_table(spark, base, corpus).withColumn("_e", encoded).select("*", "_e.*").drop("_e")
+    return stored_once(rows.select(
+        "*", F.when(F.col("tokens").isNotNull(), F.size("tokens")).cast("int").alias("length"),
+        F.array_contains("tokens", S.UNK).alias("has_unknown")), "encoded_corpus")
 
 
 def encode_corpus_subwords(spark: SparkSession, base: str) -> DataFrame:
-    return encode_sentences(spark, base, "test_corpus")
+    return encode_sentences(spark, base, "test_corpus").select("line_no", "tokens", "length", "has_unknown")
 
 
 def unknown_token_rows(spark: SparkSession, base: str) -> DataFrame:
@@ -89,14 +89,14 @@ def token_length_histogram(spark: SparkSession, base: str, bins: int = 10) -> Da
 
 
 def pad_subword_sequences(spark: SparkSession, base: str, batch_col: str | None = None) -> DataFrame:
-    """Pad each encoded row with [PAD] to the longest row of its batch (the whole table
-    by default, or groups of ``batch_col``); the batch maximum is an aggregate joined back."""
-    enc = encode_corpus_subwords(spark, base).filter(F.col("tokens").isNotNull())
-    key = F.col(batch_col) if batch_col else F.lit(0)
-    enc = enc.withColumn("_batch", key)
-    longest = enc.groupBy("_batch").agg(F.max("length").alias("_L"))
-    out = enc.join(longest, "_batch")
-    pad = F.array_repeat(F.lit(S.PAD), (F.col("_L") - F.col("length")).cast("int"))
-    return out.select("line_no", F.concat("tokens", pad).alias("padded"), F.col("length").alias("real_tokens"))
-
-
+    """Pad each encoded row with [PAD] to the longest row of its batch: the whole table by
+    default, or the rows sharing a value (null included) of the corpus column ``batch_col``."""
+    rows = encode_sentences(spark, base, "test_corpus").filter(F.col("tokens").isNotNull())
+    longest = F.max("length").alias("_longest")
+    if batch_col is None:
+        rows = rows.crossJoin(F.broadcast(rows.agg(longest)))  # one row
+    else:
+        per_batch = rows.groupBy(F.col(batch_col).alias("_batch")).agg(longest)
+        rows = rows.join(per_batch, F.col(batch_col).eqNullSafe(F.col("_batch")))
+    pad = F.array_repeat(F.lit(S.PAD), F.col("_longest") - F.col("length"))
+    return rows.select("line_no", F.concat("tokens", pad).alias("padded"), F.col("length").alias("real_tokens"))
