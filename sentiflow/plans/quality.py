@@ -121,7 +121,8 @@ def temporal_anomaly_rates(spark: SparkSession, base: str, threshold: float = 0.
 
 
 def anomaly_rate_by_type(spark: SparkSession, base: str, target_pct: float = 2.0) -> DataFrame:
-    r = A.add_out_of_order(assess(_broker(spark, base)))
+    r = A.add_content_flags(A.add_duplicate_content(message_records(_broker(spark, base))))
+    r = A.add_temporal_flags(r)
     flags = A.CONTENT_FLAGS + A.TEMPORAL_FLAGS
     totals = r.agg(F.count(F.lit(1)).alias("records"),
                    *[F.count_if(F.col(f)).alias(f) for f in flags],
@@ -326,7 +327,7 @@ def quality_alerts(spark: SparkSession, base: str, window_seconds: int = 3600) -
     """Per-hour severity and reasons from score, error rate, traffic, latency P95,
     anomaly rate and sentiment drift."""
     facts = assess(_broker(spark, base), sentiment_label=J.string_value(F.col("_msg"), "sentiment_label"))
-    r = route(A.add_out_of_order(facts))
+    r = route(A.add_out_of_order(facts).withColumn("out_of_order", F.coalesce("out_of_order", F.lit(False))))
     flags = A.CONTENT_FLAGS + A.TEMPORAL_FLAGS
     r = r.withColumn("window_start", bucket_start(F.col("timestamp"), window_seconds))
     latency = F.when(F.col("event_time").isNotNull(), seconds_between(F.col("timestamp"), F.col("event_time")))
