@@ -2,8 +2,8 @@
 
 Each text starts a worklist.  A layer is scanned with the credential patterns, then everything in
 it that decodes to text (percent escapes, character escapes, base64, compressed data inside
-base64) joins the list as a new layer.  A layer seen before is skipped, so nesting ends.  Finds
-in a decoded layer are reported where their encoded form stands in the original text.
+base64) joins the list as a new layer.  A layer seen before at the same place is skipped, so
+nesting ends.  Finds in a decoded layer are reported where their encoded form stands in the original text.
 """
 
 from __future__ import annotations
@@ -122,15 +122,15 @@ def _from_base64(run: str) -> Iterator[str]:
 def all_spans(text: str) -> tuple[list[tuple[int, int, int]], list[tuple[int, int, int]]]:
     """Open spans, and open and decoded spans together, both by start, kind and end."""
     base = sorted(plain_spans(text))
-    found, seen = set(base), {hashlib.sha1(text.encode(errors="surrogatepass")).digest()}
+    found, seen = set(base), set()
     worklist = [(text, None, None)]
     while worklist:
         layer, starts, ends = worklist.pop()
         if starts is not None:
-            digest = hashlib.sha1(layer.encode(errors="surrogatepass")).digest()
-            if digest in seen:
+            known = hashlib.sha1(layer.encode(errors="surrogatepass")).digest(), int(starts[0]), int(ends[-1])
+            if known in seen:
                 continue
-            seen.add(digest)
+            seen.add(known)
             found.update((int(starts[a]), kind, int(ends[b - 1])) for a, kind, b in plain_spans(layer))
         inner = [(m.span(), plain) for m in BASE64.finditer(layer) for plain in _from_base64(m[0]) if plain]
         escapes = [(p, d) for sign, p, d in (("%", PERCENT, _percent), ("\\", ESCAPE, _escape), ("&#", ESCAPE, _escape))

@@ -50,6 +50,15 @@ def test_large_unpacked_data_and_repeats():
     assert all_spans("%41" * 50_000)[1] == []
 
 
+def test_every_place_of_a_repeated_encoded_secret_is_found():
+    one = base64.b64encode(SECRET.encode()).decode()
+    nested = base64.b64encode(f"x {one} y".encode()).decode()
+    for wrapped in (one, nested):
+        text, size = f"a {wrapped} b {wrapped} c", len(wrapped)
+        assert all_spans(text)[1] == [(2, 0, 2 + size), (5 + size, 0, 5 + 2 * size)]
+        assert redact(text) == "a [secret] b [secret] c"
+
+
 def test_redaction_leaves_the_rest():
     assert redact(f"a {SECRET} b") == 'a [secret]" b'
     assert redact("clean text") == "clean text"
