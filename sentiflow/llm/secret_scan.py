@@ -3,13 +3,13 @@
 Each text starts a worklist.  A layer is scanned with the credential patterns, then everything in
 it that decodes to text (percent escapes, character escapes, base64, compressed data inside
 base64) joins the list as a new layer.  A layer seen before at the same place is skipped, so
-nesting ends.  Finds in a decoded layer are reported where their encoded form stands in the original text.
+nesting ends.  Finds in a decoded layer are reported where their encoded form stands in the original
+text.
 """
 
 from __future__ import annotations
 
 import base64
-import binascii
 import bz2
 import hashlib
 import lzma
@@ -33,9 +33,12 @@ KINDS = ("assign", "access", "hex")
 PERCENT = re.compile(r"(?:%[0-9A-Fa-f]{2})+")
 ESCAPE = re.compile(r"(?:\\u[0-9A-Fa-f]{4})+|\\U[0-9A-Fa-f]{8}|\\x[0-9A-Fa-f]{2}|&#[0-9]{1,7};|&#[xX][0-9A-Fa-f]{1,6};")
 BASE64 = re.compile(r"[A-Za-z0-9+/_-]{16,}={0,2}")
-#: First bytes of compressed data, and what unpacks it in steps of bounded size.
-PACKED = ((b"\x1f\x8b", lambda: zlib.decompressobj(47)), (b"\x78", lambda: zlib.decompressobj(47)),
-          (b"BZh", bz2.BZ2Decompressor), (b"\xfd7zXZ", lzma.LZMADecompressor))
+#: How compressed data starts, and what unpacks it in steps of bounded size.
+PACKED = ((rb"\x1f\x8b\x08", lambda: zlib.decompressobj(47)), (rb"\x78[\x01\x5e\x9c\xda]", lambda: zlib.decompressobj(47)),
+          (rb"BZh[1-9]", bz2.BZ2Decompressor), (rb"\xfd7zXZ\x00", lzma.LZMADecompressor))
+PACKED_START = re.compile(b"|".join(b"(%s)" % magic for magic, _ in PACKED))
+#: Text of two bytes a character, one of them zero; no credential is shorter.
+WIDE = re.compile(rb"(?:[^\0]\0){12,}|(?:\0[^\0]){12,}")
 #: Unpacked data is scanned in windows of this size, each with the end of the one before.
 WINDOW, OVERLAP = 4 << 20, 4096
 
@@ -87,36 +90,39 @@ def _unescaped(text: str, starts: np.ndarray, ends: np.ndarray, pattern: re.Patt
 
 
 def _unpack(data: bytes) -> Iterator[bytes]:
-    for magic, make in PACKED:
-        if data.startswith(magic):
-            unpacker, held = make(), b""
-            try:
-                piece = unpacker.decompress(data, WINDOW)
-                while piece:
-                    yield held + piece
-                    held = piece[-OVERLAP:]
-                    rest = unpacker.unconsumed_tail if hasattr(unpacker, "unconsumed_tail") else b""
-                    piece = b"" if unpacker.eof else unpacker.decompress(rest, WINDOW)
-            except (zlib.error, OSError, EOFError, lzma.LZMAError):
-                return
+    """What is compressed in ``data``, wherever it starts."""
+    for m in PACKED_START.finditer(data):
+        unpacker, held = PACKED[m.lastindex - 1][1](), b""
+        try:
+            piece = unpacker.decompress(memoryview(data)[m.start():], WINDOW)
+            while piece:
+                yield held + piece
+                held = piece[-OVERLAP:]
+                rest = unpacker.unconsumed_tail if hasattr(unpacker, "unconsumed_tail") else b""
+                piece = b"" if unpacker.eof else unpacker.decompress(rest, WINDOW)
+        except (zlib.error, OSError, EOFError, lzma.LZMAError):
+            continue
+
+
+def _texts(data: bytes) -> Iterator[str]:
+    """``data`` read as UTF-8 whatever else it holds, and its parts in UTF-16."""
+    yield data.decode(errors="replace")
+    if b"\0" in data:
+        for m in WIDE.finditer(data):
+            yield m[0].replace(b"\0", b"").decode("latin-1")
 
 
 def _from_base64(run: str) -> Iterator[str]:
+    """Texts in ``run``, which may hold other characters before and after the encoded part: decoding
+    from each of the first four reaches every place where that may start."""
     body = run.rstrip("=").replace("-", "+").replace("_", "/")
-    body = body[:len(body) - (len(body) % 4 == 1)]
-    try:
-        data = base64.b64decode(body + "=" * (-len(body) % 4))
-    except binascii.Error:
-        return
-    try:
-        text = data.decode()
-        if text.isprintable() or "".join(text.split()).isprintable():
-            yield text
-            return
-    except UnicodeDecodeError:
-        pass
-    for piece in _unpack(data):
-        yield piece.decode(errors="replace")
+    for skipped in range(4):
+        part = body[skipped:]
+        part = part[:len(part) - (len(part) % 4 == 1)]
+        data = base64.b64decode(part + "=" * (-len(part) % 4))
+        yield from _texts(data)
+        for piece in _unpack(data):
+            yield from _texts(piece)
 
 
 def all_spans(text: str) -> tuple[list[tuple[int, int, int]], list[tuple[int, int, int]]]:
@@ -139,7 +145,7 @@ def all_spans(text: str) -> tuple[list[tuple[int, int, int]], list[tuple[int, in
             starts = np.arange(len(layer))
             ends = starts + 1
         for (a, b), plain in inner:
-            worklist.append((plain, np.full(len(plain), starts[a]), np.full(len(plain), ends[b - 1])))
+            worklist.append((plain, np.broadcast_to(starts[a], len(plain)), np.broadcast_to(ends[b - 1], len(plain))))
         for pattern, decode in dict(escapes).items():
             worklist.extend(_unescaped(layer, starts, ends, pattern, decode))
     return base, sorted(found)

@@ -1,9 +1,13 @@
 """All credentials here are made up for the test."""
 import base64
+import bz2
 import gzip
 import hashlib
 import re
 import urllib.parse
+import zlib
+
+import pytest
 
 from sentiflow.llm.secret_scan import all_spans, find_secrets, redact, redact_secrets, written
 
@@ -59,6 +63,21 @@ def test_every_place_of_a_repeated_encoded_secret_is_found():
         assert redact(text) == "a [secret] b [secret] c"
 
 
+@pytest.mark.parametrize("data", [
+    b"\xef\xbb\xbf" + SECRET.encode(), f"a\u200d {SECRET}".encode(), b"\0" + SECRET.encode(), b"caf\xe9 " + SECRET.encode(),
+    SECRET.encode("utf-16"), SECRET.encode("utf-16-be"), gzip.compress(SECRET.encode("utf-16")), gzip.compress(SECRET.encode()),
+    bz2.compress(SECRET.encode()), zlib.compress(SECRET.encode())])
+def test_encoded_secrets_among_other_bytes_and_after_paths(data):
+    for encode in (base64.b64encode, base64.urlsafe_b64encode):
+        one = encode(data).decode()
+        for before in ("", "/", "a/", "/a/", "/files/", "/files/x-y_z/"):
+            for after in ("", " end") if one.endswith("=") else ("", " end", "/more", "-x"):
+                assert all_spans(f"é {before}{one}{after}")[1][:1] == [
+                    (2, 0, 2 + len(before + one + after.replace(" end", "")))], (before, after)
+        bare = one.rstrip("=")
+        assert all_spans(f"/files/{bare}/more")[1] == [(0, 0, len(bare) + 12)]
+
+
 def test_redaction_leaves_the_rest():
     assert redact(f"a {SECRET} b") == 'a [secret]" b'
     assert redact("clean text") == "clean text"
