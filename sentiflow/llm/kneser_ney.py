@@ -1,9 +1,10 @@
-"""Word pair language model with interpolated modified Kneser-Ney smoothing.
+"""Word triple language model with interpolated modified Kneser-Ney smoothing.
 
-Pairs of a word and the token after it are counted by Spark: tasks count what they read, and each
-range of hashes is merged by one task, which stores it as sorted arrays in the shared folder.
-Workers map these files into memory and look up the pairs of the texts they score, so the model
-may be larger than their memory.
+Triples of two words and the token after them are counted by Spark: tasks count what they read, and
+each range of hashes is merged by one task, which stores it as sorted arrays in the shared folder.
+The distinct triples give the counts of pairs, and the distinct pairs those of single tokens.
+Workers map these files into memory and look up the triples and pairs of the texts they score, so
+the model may be larger than their memory.
 """
 
 from __future__ import annotations
@@ -25,24 +26,32 @@ from sentiflow.llm.subwords import batches_of_texts
 from sentiflow.llm.words import PRIME, hash_words, mixed, text_words
 from sentiflow.sources.storage import run_folder
 
-#: Words are hashes of 48 bits; these two stand for the start and the end of a text.
-BEGIN, STOP = np.uint64(1), np.uint64(2)
-#: Leading bits of a word's hash that choose the range of a word and of the pairs it begins.
+#: Words are hashes of 48 bits; these stand for nothing, the start and the end of a text.
+NOTHING, BEGIN, STOP = np.uint64(0), np.uint64(1), np.uint64(2)
+#: Leading bits of a context's hash that choose the range of it and of what it begins.
 RANGE_BITS = 20
 
 
-def text_pairs(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """For every token, ends of texts included: the token before it, itself, and its text."""
+def text_triples(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """For every token, ends of texts included: the two before it, itself, and its text."""
     words, codes, owner = text_words(pc.ascii_lower(texts.cast(pa.large_string())))
     hashes = np.maximum(hash_words(words) >> np.uint64(16), np.uint64(3))
     hashes = hashes[codes] if len(codes) else np.zeros(0, np.uint64)
     cuts = np.searchsorted(owner, np.arange(len(texts) + 1))
     owner = np.repeat(np.arange(len(texts)), np.diff(cuts) + 1)
-    return np.insert(hashes, cuts[:-1], BEGIN), np.insert(hashes, cuts[1:], STOP), owner
+    before = np.insert(hashes, cuts[:-1], BEGIN)
+    earlier = np.where(before == BEGIN, NOTHING, np.roll(before, 1))
+    return earlier, before, np.insert(hashes, cuts[1:], STOP), owner
+
+
+def pair_contexts(earlier: np.ndarray, before: np.ndarray) -> np.ndarray:
+    """Hashes of 48 bits for two words that stand before a token."""
+    with np.errstate(over="ignore"):
+        return mixed(mixed(earlier) * PRIME + before) >> np.uint64(16)
 
 
 def pair_keys(before: np.ndarray, token: np.ndarray) -> np.ndarray:
-    """Hashes of pairs that sort by the range of their first word."""
+    """Hashes of a context and the token after it that sort by the range of the context."""
     low = 64 - RANGE_BITS
     with np.errstate(over="ignore"):
         return (before >> np.uint64(48 - RANGE_BITS) << np.uint64(low)) | (mixed(before * PRIME + token) >> np.uint64(RANGE_BITS))
@@ -54,13 +63,19 @@ def _range_starts(lead: np.ndarray, ranges: int) -> np.ndarray:
 
 
 def _pack(values: np.ndarray) -> bytes:
-    """48-bit values in six bytes each; runs of equal ones take little room."""
-    return zstandard.compress(values.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :6].tobytes(), 1)
+    """48-bit values as the distinct ones and the number of each, whose bytes are kept apart by weight."""
+    distinct, codes = np.unique(values, return_inverse=True)
+    six = distinct.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :6].tobytes()
+    planes = codes.astype("<u4").view(np.uint8).reshape(-1, 4).T.tobytes()
+    return zstandard.compress(len(distinct).to_bytes(8, "little") + six + planes, 1)
 
 
 def _unpack(data: bytes) -> np.ndarray:
-    six = np.frombuffer(zstandard.decompress(data), np.uint8).reshape(-1, 6)
-    return np.pad(six, ((0, 0), (0, 2))).view("<u8").ravel()
+    data = zstandard.decompress(data)
+    end = 8 + 6 * int.from_bytes(data[:8], "little")
+    six = np.frombuffer(data[8:end], np.uint8).reshape(-1, 6)
+    codes = np.ascontiguousarray(np.frombuffer(data[end:], np.uint8).reshape(4, -1).T).view("<u4").ravel()
+    return np.pad(six, ((0, 0), (0, 2))).view("<u8").ravel()[codes]
 
 
 def _summed(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -70,16 +85,25 @@ def _summed(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return keys[order[first]], order[first], np.add.reduceat(counts[order], first) if len(keys) else counts
 
 
-def _rows(first: np.ndarray, second: np.ndarray | None, counts: np.ndarray, ranges: int) -> pa.RecordBatch:
-    """Counts in sorted order of ``first``, one row for each range."""
-    starts = _range_starts(first >> np.uint64(48 - RANGE_BITS), ranges)
+def _rows(context: np.ndarray, ranges: int, **columns: np.ndarray) -> pa.RecordBatch:
+    """Columns in sorted order of ``context``, one row for each range of it."""
+    starts = _range_starts(context >> np.uint64(48 - RANGE_BITS), ranges)
     parts = [(r, slice(a, b)) for r, (a, b) in enumerate(zip(starts[:-1], starts[1:], strict=True)) if b > a]
-    data = {"range": pa.array([r for r, _ in parts], pa.int32()),
-            "first": pa.array([_pack(first[s]) for _, s in parts], pa.binary())}
-    if second is not None:
-        data["second"] = pa.array([_pack(second[s]) for _, s in parts], pa.binary())
-    data["counts"] = pa.array([_pack(counts[s]) for _, s in parts], pa.binary())
-    return pa.record_batch(data)
+    return pa.record_batch({"range": pa.array([r for r, _ in parts], pa.int32()), **{
+        name: pa.array([_pack(values[s]) for _, s in parts], pa.binary()) for name, values in columns.items()}})
+
+
+def _columns(table: pa.Table, *names: str) -> list[np.ndarray]:
+    return [np.concatenate([_unpack(b) for b in table[c].to_pylist()]) for c in names]
+
+
+def _with_files(rows: pa.RecordBatch, table: pa.Table, name: str, sizes: list[int]) -> pa.Table:
+    """``rows`` for the next lower order, and one that tells where this range of ``table`` is stored."""
+    own = pa.record_batch({"range": table["range"][:1].combine_chunks(), **{
+        c: pa.array([None], pa.binary()) for c in rows.schema.names[1:]}})
+    return pa.Table.from_batches([rows, own]).append_column(
+        "name", pa.array([None] * rows.num_rows + [name], pa.string())).append_column(
+        "sizes", pa.array([None] * rows.num_rows + [sizes], pa.list_(pa.int64())))
 
 
 def _save(folder: str, name: str, arrays: dict[str, np.ndarray]) -> str:
@@ -113,13 +137,21 @@ def _histogram(counts: np.ndarray) -> np.ndarray:
     return np.bincount(np.minimum(counts, 5).astype(np.int64), minlength=6)[1:5]
 
 
-class PairModel:
+def _by_context(context: np.ndarray, counts: np.ndarray, kind: str) -> dict[str, np.ndarray]:
+    """Distinct contexts, the sum of their counts, and how many of these are 1, 2 and more."""
+    distinct, place = np.unique(context, return_inverse=True)
+    return {"context": distinct, **{name: np.bincount(place, values, len(distinct)).astype(kind) for name, values in (
+        ("total", counts), ("once", counts == 1), ("twice", counts == 2), ("more", counts > 2))}}
+
+
+class TripleModel:
     """What workers need to open the stored arrays, and the model's totals."""
 
-    def __init__(self, folder: str, pairs: dict[int, tuple], words: dict[int, tuple], ranges: int):
-        self.folder, self.pairs, self.words, self.ranges = folder, pairs, words, ranges
+    def __init__(self, folder: str, triples: dict[int, tuple], pairs: dict[int, tuple], words: dict[int, tuple], ranges: int):
+        self.folder, self.triples, self.pairs, self.words, self.ranges = folder, triples, pairs, words, ranges
+        self.triple_discount = discounts(np.array([t[3] for t in triples.values()] or [[0] * 4], np.int64).sum(0))
         stats = np.array([p[3] for p in pairs.values()] or [[0] * 6], np.int64).sum(0)
-        self.discount, self.tokens, self.begun = discounts(stats[:4]), int(stats[4]), int(stats[5])
+        self.pair_discount, self.tokens, self.begun = discounts(stats[:4]), int(stats[4]), int(stats[5])
         endings = np.array([w[2] for w in words.values()] or [[0] * 6], np.int64).sum(0)
         self.ending_discount, self.distinct, self.endings = discounts(endings[:4]), int(endings[4]), int(endings[5])
         kinds = np.array([endings[0], endings[1], endings[4] - endings[0] - endings[1]], float)
@@ -142,83 +174,105 @@ class PairModel:
                 out[v][a:b] = np.where(known, _mapped(self.folder, f"{name}-{v}", kind, size)[at], 0)
         return out
 
+    def _after(self, files: dict[int, tuple], discount: np.ndarray, kind: str, context: np.ndarray, token: np.ndarray,
+               lower: np.ndarray) -> np.ndarray:
+        """Probability of each token after its context; ``lower`` is that of the next lower order."""
+        contexts, place = np.unique(context, return_inverse=True)
+        stats = self._find(files, 2, "context", dict.fromkeys(("total", "once", "twice", "more"), kind), contexts,
+                           contexts >> np.uint64(48 - RANGE_BITS))
+        keys, pair = np.unique(pair_keys(context, token), return_inverse=True)
+        count = self._find(files, 1, "pair", {"count": "<u4"}, keys, keys >> np.uint64(64 - RANGE_BITS))["count"][pair]
+        total = stats["total"][place]
+        taken = sum(d * stats[k] for d, k in zip(discount[1:], ("once", "twice", "more"), strict=True))[place]
+        spare = np.where(total > 0, taken / np.maximum(total, 1), 1.0)
+        return (count - discount[np.minimum(count, 3)]) / np.maximum(total, 1) + spare * lower
+
     def score(self, texts: pa.Array) -> dict[str, np.ndarray]:
-        """Per text: tokens, known tokens, and log10 probabilities by single tokens and by pairs."""
-        before, token, owner = text_pairs(texts)
-        words, place = np.unique(np.concatenate([before, token]), return_inverse=True)
+        """Per text: tokens, known tokens, and log10 probabilities by single tokens and by triples."""
+        earlier, before, token, owner = text_triples(texts)
+        words, place = np.unique(token, return_inverse=True)
         lead = words >> np.uint64(48 - RANGE_BITS)
-        context = self._find(self.pairs, 2, "context", dict.fromkeys(("total", "once", "twice", "more"), "<i8"), words, lead)
         ending = self._find(self.words, 1, "ending", {"ways": "<i8"}, words, lead)["ways"]
-        keys, pair = np.unique(pair_keys(before, token), return_inverse=True)
-        count = self._find(self.pairs, 1, "pair", {"count": "<u4"}, keys, keys >> np.uint64(64 - RANGE_BITS))["count"][pair]
-        at_before, at_token = place[:len(before)], place[len(before):]
+        single = self._find(self.pairs, 2, "context", {"single": "<i8"}, words, lead)["single"]
+        single = np.where(words == STOP, self.begun, single)[place]
         lowest = (ending - self.ending_discount[np.minimum(ending, 3)]) / max(self.endings, 1) + self.even
-        total = context["total"][at_before]
-        taken = sum(d * context[k] for d, k in zip(self.discount[1:], ("once", "twice", "more"), strict=True))[at_before]
-        spare = np.where(total > 0, taken / np.maximum(total, 1), 1.0)
-        seen = (count - self.discount[np.minimum(count, 3)]) / np.maximum(total, 1)
-        single = np.where(words == STOP, self.begun, context["total"])[at_token]
+        by_pair = self._after(self.pairs, self.pair_discount, "<i8", before, token, lowest[place])
+        score = self._after(self.triples, self.triple_discount, "<u4", pair_contexts(earlier, before), token, by_pair)
         base = np.log10((single + 1) / (self.tokens + self.distinct + 1))
         n = len(texts)
         return {"n_tokens": np.bincount(owner, minlength=n).astype(np.int64),
                 "n_known": np.bincount(owner, single > 0, n).astype(np.int64),
                 "base_score": np.bincount(owner, base, n),
-                "score": np.bincount(owner, np.log10(seen + spare * lowest[at_token]), n)}
+                "score": np.bincount(owner, np.log10(score), n)}
 
 
 def _counted(docs: DataFrame, ranges: int) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches_of_texts(batches):
-            before, token, _ = text_pairs(batch.column("text"))
-            _, at, counts = _summed(pair_keys(before, token), np.ones(len(token), np.int64))
-            order = np.argsort(before[at], kind="stable")
-            yield _rows(before[at][order], token[at][order], counts[order], ranges)
-    return docs.select("text").mapInArrow(run, "range int, first binary, second binary, counts binary")
+            earlier, before, token, _ = text_triples(batch.column("text"))
+            context = pair_contexts(earlier, before)
+            _, at, counts = _summed(pair_keys(context, token), np.ones(len(token), np.int64))
+            order = np.argsort(context[at], kind="stable")
+            at = at[order]
+            yield _rows(context[at], ranges, earlier=earlier[at], before=before[at], token=token[at], counts=counts[order])
+    return docs.select("text").mapInArrow(run, "range int, earlier binary, before binary, token binary, counts binary")
 
 
-def train(docs: DataFrame) -> PairModel:
+def train(docs: DataFrame) -> TripleModel:
     """Count all of ``text`` and store the model in the shared folder."""
     spark = docs.sparkSession
-    folder = run_folder(spark, "pair_model")
+    folder = run_folder(spark, "triple_model")
     ranges = min(1 << RANGE_BITS, 2 * docs.rdd.getNumPartitions())
 
+    def merge_triples(table: pa.Table) -> pa.Table:
+        earlier, before, token, counts = _columns(table, "earlier", "before", "token", "counts")
+        context = pair_contexts(earlier, before)
+        keys, at, counts = _summed(pair_keys(context, token), counts.astype(np.int64))
+        context, before, token, inner = context[at], before[at], token[at], earlier[at] != NOTHING
+        stats = _by_context(context[inner], counts[inner], "<u4")
+        name = _save(folder, f"triples-{table['range'][0].as_py()}", {
+            "pair": keys[inner], "count": counts[inner].astype("<u4"), **stats})
+        # a pair counts once for each word before it; nothing stands before the first pair of a text
+        pairs = pair_keys(before, token)
+        _, at, ways = _summed(pairs, np.where(inner, 1, counts))
+        singles = _summed(pairs, counts)[2]
+        order = np.argsort(before[at], kind="stable")
+        at = at[order]
+        rows = _rows(before[at], ranges, before=before[at], token=token[at], ways=ways[order], counts=singles[order])
+        return _with_files(rows, table, name, [int(inner.sum()), len(stats["context"]), *_histogram(counts[inner]).tolist()])
+
     def merge_pairs(table: pa.Table) -> pa.Table:
-        before, token, counts = (np.concatenate([_unpack(b) for b in table[c].to_pylist()])
-                                 for c in ("first", "second", "counts"))
-        keys, at, counts = _summed(pair_keys(before, token), counts.astype(np.int64))
-        before, token = before[at], token[at]
-        context, place = np.unique(before, return_inverse=True)
-        total = np.bincount(place, counts, len(context)).astype(np.int64)
-        kinds = {name: np.bincount(place, kind, len(context)).astype(np.int64) for name, kind in
-                 (("once", counts == 1), ("twice", counts == 2), ("more", counts > 2))}
+        before, token, ways, counts = _columns(table, "before", "token", "ways", "counts")
+        words, place = np.unique(before, return_inverse=True)
+        single = np.bincount(place, counts, len(words)).astype("<i8")
+        keys, at, ways = _summed(pair_keys(before, token), ways.astype(np.int64))
+        stats = _by_context(before[at], ways, "<i8")
         name = _save(folder, f"pairs-{table['range'][0].as_py()}", {
-            "pair": keys, "count": counts.astype("<u4"), "context": context, "total": total, **kinds})
-        begun = int(total[context == BEGIN].sum())
-        ends, ways = np.unique(token, return_counts=True)
-        out = _rows(ends, None, ways.astype(np.uint64), ranges)
-        own = pa.record_batch({"range": table["range"][:1].combine_chunks(), "first": pa.array([None], pa.binary()),
-                               "counts": pa.array([None], pa.binary())})
-        stats = [*_histogram(counts).tolist(), int(counts.sum()), begun]
-        return pa.Table.from_batches([out, own]).append_column("name", pa.array([None] * out.num_rows + [name], pa.string())).append_column(
-            "sizes", pa.array([None] * out.num_rows + [[len(keys), len(context), *stats]], pa.list_(pa.int64())))
+            "pair": keys, "count": ways.astype("<u4"), "single": single, **stats})
+        ends, endings = np.unique(token[at], return_counts=True)
+        return _with_files(_rows(ends, ranges, token=ends, ways=endings), table, name, [
+            len(keys), len(words), *_histogram(ways).tolist(), int(single.sum()), int(single[words == BEGIN].sum())])
 
     def merge_endings(table: pa.Table) -> pa.Table:
-        ends, ways = (np.concatenate([_unpack(b) for b in table[c].to_pylist()]) for c in ("first", "counts"))
+        ends, ways = _columns(table, "token", "ways")
         ends, _, ways = _summed(ends, ways.astype(np.int64))
         name = _save(folder, f"words-{table['range'][0].as_py()}", {"ending": ends, "ways": ways})
         sizes = [len(ends), *_histogram(ways).tolist(), len(ends), int(ways.sum())]
         return pa.table({"range": table["range"][:1].combine_chunks(), "name": [name], "sizes": pa.array([sizes], pa.list_(pa.int64()))})
 
-    merged = stored(_counted(docs, ranges).groupBy("range").applyInArrow(
-        merge_pairs, "range int, first binary, counts binary, name string, sizes array<long>"), "pair_counts")
-    files = merged.filter("name IS NOT NULL").select("range", "name", "sizes").collect()
-    endings = merged.filter("name IS NULL").select("range", "first", "counts").groupBy("range").applyInArrow(
-        merge_endings, "range int, name string, sizes array<long>").collect()
-    return PairModel(folder, {r.range: (r.name, r.sizes[0], r.sizes[1], r.sizes[2:]) for r in files},
-                     {r.range: (r.name, r.sizes[0], r.sizes[1:]) for r in endings}, ranges)
+    files = "name string, sizes array<long>"
+    triples = stored(_counted(docs, ranges).groupBy("range").applyInArrow(
+        merge_triples, f"range int, before binary, token binary, ways binary, counts binary, {files}"), "triple_counts")
+    pairs = stored(triples.filter("name IS NULL").drop("name", "sizes").groupBy("range").applyInArrow(
+        merge_pairs, f"range int, token binary, ways binary, {files}"), "pair_counts")
+    endings = pairs.filter("name IS NULL").drop("name", "sizes").groupBy("range").applyInArrow(
+        merge_endings, f"range int, {files}").collect()
+    higher = [{r.range: (r.name, r.sizes[0], r.sizes[1], r.sizes[2:]) for r in merged.filter("name IS NOT NULL").select(
+        "range", "name", "sizes").collect()} for merged in (triples, pairs)]
+    return TripleModel(folder, *higher, {r.range: (r.name, r.sizes[0], r.sizes[1:]) for r in endings}, ranges)
 
 
-def score_texts(docs: DataFrame, model: PairModel) -> DataFrame:
+def score_texts(docs: DataFrame, model: TripleModel) -> DataFrame:
     """The rows of ``docs`` without ``text``, with the scores of each whole text (null: empty)."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches_of_texts(batches):

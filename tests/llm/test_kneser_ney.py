@@ -18,19 +18,24 @@ def tokens(text):
 
 def slow_model(texts):
     """The same smoothing from plain dictionaries."""
-    pairs = Counter(p for t in texts for p in zip(["<s>", *tokens(t)], tokens(t)))
+    padded = [["<s>", *tokens(t)] for t in texts]
+    triples = Counter(p for t in padded for p in zip(t, t[1:], t[2:]))
+    pairs = Counter((b, c) for _, b, c in triples) + Counter((t[0], t[1]) for t in padded)
     single = Counter(w for t in texts for w in tokens(t))
     ways = Counter(b for _, b in pairs)
-    d1, d2 = (discounts([sum(c == k for c in x.values()) for k in range(1, 5)]) for x in (pairs, ways))
-    spare = sum(d2[min(c, 3)] for c in ways.values()) / len(pairs)
+    d1, d2, d3 = (discounts([sum(c == k for c in x.values()) for k in range(1, 5)]) for x in (triples, pairs, ways))
+    spare = sum(d3[min(c, 3)] for c in ways.values()) / len(pairs)
 
-    def chance(a, b):
-        low = (ways[b] - d2[min(ways[b], 3)]) / len(pairs) + spare / (len(single) + 1)
-        own = {y: c for (x, y), c in pairs.items() if x == a}
+    def after(counts, discount, context, b, low):
+        own = {x[-1]: c for x, c in counts.items() if x[:-1] == context}
         if not own:
             return low
-        total = sum(own.values())
-        return (own.get(b, 0) - d1[min(own.get(b, 0), 3)] + sum(d1[min(c, 3)] for c in own.values()) * low) / total
+        kept = own.get(b, 0) - discount[min(own.get(b, 0), 3)]
+        return (kept + sum(discount[min(c, 3)] for c in own.values()) * low) / sum(own.values())
+
+    def chance(a, b, c):
+        low = (ways[c] - d3[min(ways[c], 3)]) / len(pairs) + spare / (len(single) + 1)
+        return after(triples, d1, (a, b), c, after(pairs, d2, (b,), c, low))
     return chance, single
 
 
@@ -46,10 +51,10 @@ def test_scores_equal_plain_counts(spark, documents):
         own = tokens(text)
         want.append((doc_id, len(own), sum(single[w] > 0 for w in own), round(sum(math.log10(
             (single[w] + 1) / (model.tokens + len(single) + 1)) for w in own), 6),
-            round(sum(math.log10(chance(a, b)) for a, b in zip(["<s>", *own], own)), 6)))
+            round(sum(math.log10(chance(*p)) for p in zip([None, "<s>", *own], ["<s>", *own], own)), 6)))
     assert sorted(((r.doc_id, r.n_tokens, r.n_known, round(r.base_score, 6), round(r.score, 6)) for r in got), key=str) == sorted(want, key=str)
-    for before in ("the", "<s>", "nothing"):
-        assert sum(chance(before, w) for w in [*single, "unseen"]) == pytest.approx(1)
+    for before in (("on", "the"), ("<s>", "the"), (None, "<s>"), ("nothing", "the"), ("no", "thing")):
+        assert sum(chance(*before, w) for w in [*single, "unseen"]) == pytest.approx(1)
 
 
 def test_empty_training_table(spark, documents):
@@ -58,6 +63,13 @@ def test_empty_training_table(spark, documents):
     assert len(rows) == len(ROWS) and all(r.n_known == 0 and math.isfinite(r.score) for r in rows)
 
 
+def test_the_word_before_the_last_counts(spark, documents):
+    model = train(documents([(i, t) for i, t in enumerate(["a x b", "c x d"] * 5)]))
+    rows = score_texts(documents([(1, "a x b"), (2, "a x d")]).select("doc_id", "text"), model).collect()
+    scores = {r.doc_id: r.score for r in rows}
+    assert scores[1] > scores[2] + 0.5
+
+
 def test_held_out_texts_are_less_surprising_than_by_single_words(spark, data_dir):
     rows = score_documents(spark, os.path.join(data_dir, "sf0.01")).filter("held_out").collect()
     assert sum(r.score for r in rows) > sum(r.base_score for r in rows)
