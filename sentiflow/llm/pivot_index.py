@@ -41,15 +41,16 @@ class PivotIndex:
         self.size = len(order)
 
     def candidates(self, order: np.ndarray, count: int) -> np.ndarray:
-        """The ``count`` rows of least footrule distance to ``order``; an absent pivot has the
-        place after the last."""
+        """The ``count`` rows of least footrule distance to ``order``, and all that tie with the last
+        of them; an absent pivot has the place after the last."""
         agreement = np.zeros(self.size, np.int32)
         for place, pivot in enumerate(order):
             post = slice(self.starts[pivot], self.starts[pivot + 1])
             agreement[self.rows[post]] += len(order) - np.maximum(self.places[post], place)
         if count >= self.size:
             return np.arange(self.size)
-        return np.argpartition(-agreement, count)[:count]
+        least = np.partition(agreement, self.size - count)[self.size - count]
+        return np.flatnonzero(agreement >= least)
 
 
 def _blocks(rows: DataFrame, size: int, name: str) -> DataFrame:
@@ -93,7 +94,7 @@ def nearest_vectors(table: DataFrame, queries: str, k: int = 20, share: float =
                 for query, vector, order in zip(row["part_ids"], own, pivot_order(own, pivots), strict=True):
                     near = index.candidates(order, count)
                     near = near[ids[near] != query]
-                    score = x[near] @ vector
+                    score = np.einsum("kd,d->k", x[near], vector)  # copies score alike at every place
                     best = np.lexsort((ids[near], -score))[:k]
                     out.append((np.full(len(best), query), ids[near[best]], score[best]))
                 yield pa.record_batch(dict(zip(("query_id", "vec_id", "score"), map(

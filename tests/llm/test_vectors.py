@@ -65,6 +65,21 @@ def test_nearest_equal_all_pairs_when_all_are_reranked(spark, monkeypatch):
         assert [v for v, _ in found] == ids[order].tolist() and np.allclose([s for _, s in found], score[order])
 
 
+def test_copies_go_by_the_smallest_ids(spark):
+    rng = np.random.default_rng(3)
+    x = rng.normal(size=(6000, 16))
+    ids = rng.permutation(6000)
+    copies = ids % 3 == 1
+    x[copies] = x[0]
+    data = spark.createDataFrame([(int(i), v.tolist(), 1) for i, v in zip(ids, x, strict=True)], SCHEMA)
+    asked = np.sort(ids[copies])[[0, 700, 1999]].tolist()
+    rows = nearest_vectors(data, f"vec_id IN ({', '.join(map(str, asked))})", k=5).collect()
+    scores = np.einsum("kd,d->k", x, x[0])
+    for query in asked:
+        best = [i for i in ids[np.lexsort((ids, -scores))].tolist() if i != query][:5]
+        assert [r.vec_id for r in sorted(rows, key=lambda r: r["rank"]) if r.query_id == query] == best
+
+
 def test_recall_of_the_index(spark, data_dir):
     data = spark.read.parquet(os.path.join(data_dir, "sf0.1", "embeddings.parquet"))
     rows = data.toPandas()
