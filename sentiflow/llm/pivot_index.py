@@ -21,6 +21,8 @@ from sentiflow.llm.vectors import from_bytes, matrix, usable_vectors
 #: Pivots, a fixed sample of the vectors, and how many of them represent a vector.
 PIVOTS, PREFIX = 256, 64
 BLOCK, QUERY_BLOCK = 16_384, 512
+#: Part of each block that is reranked; half of it misses a tenth of the neighbours in large dense groups.
+SHARE = 0.3
 
 
 def pivot_order(vectors: np.ndarray, pivots: np.ndarray) -> np.ndarray:
@@ -66,7 +68,7 @@ def _blocks(rows: DataFrame, size: int, name: str) -> DataFrame:
         pack, f"{name} int, {name}_ids array<long>, {name}_vectors binary"), "pivot_blocks")
 
 
-def nearest_vectors(table: DataFrame, queries: str, k: int = 20, share: float = 0.15) -> DataFrame:
+def nearest_vectors(table: DataFrame, queries: str, k: int = 20, share: float = SHARE) -> DataFrame:
     """For the rows that the condition ``queries`` selects, their ``k`` nearest other rows by inner
     product: query_id, rank, vec_id and score, ties to the smaller vec_id.
 

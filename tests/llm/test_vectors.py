@@ -92,6 +92,19 @@ def test_recall_of_the_index(spark, data_dir):
     assert len(hits) == (ids % 20 == 0).sum() and np.mean(hits) >= 0.9
 
 
+def test_recall_on_a_full_block_with_a_large_group():
+    rng, size = np.random.default_rng(5), pivot_index.BLOCK
+    x = rng.normal(size=(size, 64))
+    x[:size // 2] = x[0] + 0.1 * rng.normal(size=(size // 2, 64))
+    x = x[rng.permutation(size)]
+    x /= np.linalg.norm(x, axis=1, keepdims=True)
+    order = pivot_index.pivot_order(x, x[:pivot_index.PIVOTS])
+    index = pivot_index.PivotIndex(order, pivot_index.PIVOTS)
+    hits = [np.isin(np.argsort(-(x @ x[q]))[1:21], index.candidates(order[q], int(pivot_index.SHARE * size))).mean()
+            for q in range(0, size, 164)]
+    assert np.mean(hits) >= 0.9
+
+
 def test_empty_table(spark):
     empty = spark.createDataFrame([], SCHEMA)
     assert near_duplicate_vectors(empty).count() == 0
