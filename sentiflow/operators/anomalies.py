@@ -56,24 +56,41 @@ def add_event_time(df: DataFrame) -> DataFrame:
     return df.withColumn("event_time", V.event_time())
 
 
-def add_out_of_order(df: DataFrame, block_size: int = 1 << 20) -> DataFrame:
-    """``max_prior_event_time``: greatest event time at lower offsets in the partition;
-    ``out_of_order``: event time earlier than that (null without event time)."""
-    b = df.withColumn("_blk", F.floor(F.col("offset") / F.lit(block_size)))
-    blocks = b.groupBy("partition", "_blk").agg(F.max("event_time").alias("_bmax"))
+def add_block_order(df: DataFrame, block_size: int) -> DataFrame:
+    """``_blk``, the block of offsets, and ``_within``, the greatest event time at lower offsets of
+    the partition in the same block."""
+    within = Window.partitionBy("partition", "_blk").orderBy("offset").rowsBetween(Window.unboundedPreceding, -1)
+    return df.withColumn("_blk", F.floor(F.col("offset") / F.lit(block_size))).withColumn(
+        "_within", F.max("event_time").over(within))
+
+
+def block_maxima(ordered: DataFrame) -> DataFrame:
+    """The greatest event time ``_bmax`` of each block."""
+    return ordered.groupBy("partition", "_blk").agg(F.max("event_time").alias("_bmax"))
+
+
+def judge_order(ordered: DataFrame, blocks: DataFrame) -> DataFrame:
+    """``max_prior_event_time`` and ``out_of_order`` from the order within blocks and the maxima of
+    all blocks."""
     before = Window.partitionBy("partition").orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)
     blocks = blocks.select("partition", "_blk", F.max("_bmax").over(before).alias("_before"))
-    within = Window.partitionBy("partition", "_blk").orderBy("offset").rowsBetween(Window.unboundedPreceding, -1)
-    out = b.withColumn("_within", F.max("event_time").over(within)).join(blocks, ["partition", "_blk"], "left")
     prior = F.greatest(F.col("_within"), F.col("_before"))
     return (
-        out.withColumn("max_prior_event_time", prior)
+        ordered.join(blocks, ["partition", "_blk"], "left")
+        .withColumn("max_prior_event_time", prior)
         .withColumn("out_of_order", F.when(F.col("event_time").isNotNull(),
                                            F.coalesce(F.col("event_time") < prior, F.lit(False))))
         .drop("_blk", "_within", "_before")
     )
 
 
+def add_out_of_order(df: DataFrame, block_size: int = 1 << 20) -> DataFrame:
+    """``max_prior_event_time``: greatest event time at lower offsets in the partition;
+    ``out_of_order``: event time earlier than that (null without event time)."""
+    ordered = add_block_order(df, block_size)
+    return judge_order(ordered, block_maxima(ordered))
+
+
 def add_content(df: DataFrame) -> DataFrame:
     """``_content``: digest of the normalised text for duplicate detection, null when empty
     or missing."""

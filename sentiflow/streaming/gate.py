@@ -3,8 +3,9 @@
 Whether a record is the first with its id or content depends on arrival order, and an
 earlier arrival can come in a later batch.  So each micro-batch only stores what the
 single-record rules find in it, at a cost that does not grow with the history;
-``settle`` then routes all stored records at once, as the batch job does.  Every batch
-has a folder keyed by its id, replaced when the batch is replayed.
+``settle`` then routes all stored records at once, as the batch job does, and drops copies
+there, so the stream keeps no state.  Every batch has a folder keyed by its id, replaced when
+the batch is replayed.
 """
 
 from __future__ import annotations
@@ -16,60 +17,60 @@ from pyspark.sql import functions as F
 
 from sentiflow.functions import jsonfields as J
 from sentiflow.operators.messages import process_messages
+from sentiflow.operators.records import RECORD_KEY, distinct_records
 from sentiflow.operators.routing import compare_arrivals, record_facts, route
-from sentiflow.sources.storage import path_exists, run_folder
+from sentiflow.sources.storage import path_exists, run_folder, stored_once
 from sentiflow.sources.tables import read_table_stream
-from sentiflow.streaming.jobs import distinct_record_stream, quality_metrics_per_window
+from sentiflow.streaming.batches import start_batches
+from sentiflow.streaming.jobs import quality_metrics_per_window
 from sentiflow.streaming.runner import run_to_completion
 
 MAIN_SCHEMA = ("partition INT, offset BIGINT, id STRING, cleaned_text STRING, text_length INT, "
                "kafka_timestamp TIMESTAMP")
+#: Columns of the findings that only the outputs need.
+PAYLOAD = ("value", "text", "sentiment_label")
 
 
-def gate_batch(spark: SparkSession, root: str):
-    """Batch handler: stores the findings of a batch and its per-minute quality metrics."""
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        findings, metrics = (os.path.join(root, d, f"batch_id={batch_id}") for d in ("findings", "metrics"))
-        facts = record_facts(batch, value=F.col("value"), text=J.string_value(F.col("_msg"), "text"))
-        facts.write.mode("overwrite").parquet(findings)
-        invalid = ~(F.col("utf8_ok") & F.col("schema_ok") & F.col("text_ok") & ~F.col("invalid")
-                    & F.coalesce(F.col("counts_ok") & F.col("label_ok"), F.lit(True)))
-        flags = spark.read.schema(facts.schema).parquet(findings).select(
-            "timestamp", (~F.col("has_message")).alias("no_message"), invalid.alias("schema_invalid"), "late", "future")
-        quality_metrics_per_window(flags).write.mode("overwrite").parquet(metrics)
-
-    return handle
+def start_quality_gate(spark: SparkSession, records: DataFrame, root: str, available_now: bool = True):
+    """Store what the single-record rules find in each batch of records."""
+    facts = record_facts(records, value=F.col("value"), text=J.string_value(F.col("_msg"), "text"),
+                         sentiment_label=J.string_value(F.col("_msg"), "sentiment_label"))
+    return start_batches(facts, os.path.join(root, "findings"), os.path.join(root, "checkpoint"), "append",
+                         available_now=available_now)
 
 
-def start_quality_gate(spark: SparkSession, records: DataFrame, root: str, available_now: bool = True):
-    w = (distinct_record_stream(records).writeStream.option("checkpointLocation", os.path.join(root, "checkpoint"))
-         .foreachBatch(gate_batch(spark, root)))
-    if available_now:
-        w = w.trigger(availableNow=True)
-    return w.start()
+def findings(spark: SparkSession, root: str, *more: str) -> DataFrame:
+    """Findings of all batches, each record once, with the payload columns named in ``more``."""
+    stored = spark.read.parquet(os.path.join(root, "findings"))
+    return distinct_records(stored.drop("batch_id", *(set(PAYLOAD) - set(more))))
 
 
 def settle(spark: SparkSession, root: str) -> str:
     """Route all records stored so far; returns the folder of this state of the gate, which
-    holds ``main`` (processed valid records) and ``dead_letters``."""
+    holds ``main`` (processed valid records with their text and label) and ``dead_letters``."""
     out = run_folder(spark, "quality_gate_routes")
-    routed = route(compare_arrivals(spark.read.parquet(os.path.join(root, "findings"))))
-    valid = routed.filter("route = 'valid'").withColumnRenamed("timestamp", "kafka_timestamp")
-    process_messages(valid).select(
-        "partition", "offset", "id", "cleaned_text", "text_length", "kafka_timestamp",
+    facts = stored_once(findings(spark, root), "distinct_findings")
+    routes = stored_once(route(compare_arrivals(facts)).select(*RECORD_KEY, "route", "error_type", "error_message"),
+                         "gate_routes")
+    valid = findings(spark, root, "text", "sentiment_label").join(routes.filter("route = 'valid'"), RECORD_KEY)
+    process_messages(valid.withColumnRenamed("timestamp", "kafka_timestamp")).select(
+        "partition", "offset", "id", "cleaned_text", "text_length", "kafka_timestamp", "text", "sentiment_label",
     ).write.parquet(os.path.join(out, "main"))
-    routed.filter("route = 'dead'").select(
+    dead = findings(spark, root, "value").join(routes.filter("route = 'dead'"), RECORD_KEY)
+    dead.select(
         F.col("value").alias("original_message"), "error_type", "error_message",
         F.current_timestamp().alias("timestamp"), F.lit(0).alias("retry_count"), "partition", "offset",
+        F.col("timestamp").alias("kafka_timestamp"),
     ).write.parquet(os.path.join(out, "dead_letters"))
     return out
 
 
 def gate_metrics(spark: SparkSession, root: str) -> DataFrame:
-    """Per-minute quality metrics summed over all batches."""
-    m = spark.read.parquet(os.path.join(root, "metrics"))
-    return m.groupBy("window_start").agg(*[F.sum(c).alias(c) for c in
-                                           ("records", "no_message", "schema_invalid", "late", "future")])
+    """Per-minute quality metrics over all records stored so far."""
+    invalid = ~(F.col("utf8_ok") & F.col("schema_ok") & F.col("text_ok") & ~F.col("invalid")
+                & F.coalesce(F.col("counts_ok") & F.col("label_ok"), F.lit(True)))
+    return quality_metrics_per_window(findings(spark, root).select(
+        "timestamp", (~F.col("has_message")).alias("no_message"), invalid.alias("schema_invalid"), "late", "future"))
 
 
 def quality_gated_stream(spark: SparkSession, base: str, root: str | None = None) -> DataFrame:

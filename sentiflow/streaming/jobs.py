@@ -1,9 +1,9 @@
 """Metrics maintained from streams.
 
-Each job reads its table as a stream, keeps running state in a checkpoint, and states
-its final result once the input is drained.  Records repeated under the same
-(partition, offset) count once, however late a copy is; window aggregates group on a derived
-bucket column, so late records still count in their own window and nothing is dropped for lateness.
+Each job reads its table as a stream, keeps its progress in a checkpoint, and states its
+result once the input is drained.  Records repeated under the same (partition, offset)
+count once, however late a copy is.  Window figures are stored per batch and added up when they are
+read, so late records still count in their own window and no window stays in the stream's state.
 
 With ``root``, a folder on shared storage, a job keeps its checkpoint and results there: the next
 run with the same folder reads only new files and goes on from the stored state.
@@ -12,11 +12,12 @@ run with the same folder reads only new files and goes on from the stored state.
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sentiflow.functions.timeparse import bucket_start, duration_seconds, seconds_between
+from sentiflow.functions.timeparse import MICROS_PER_SECOND, bucket_start, duration_seconds, seconds_between
 from sentiflow.operators import anomalies as A
 from sentiflow.operators import monitoring as M
 from sentiflow.operators import validation as V
@@ -24,37 +25,44 @@ from sentiflow.operators.records import with_message
 from sentiflow.plans.messages import processed_stream
 from sentiflow.sources.storage import run_folder
 from sentiflow.sources.tables import read_table_stream
-from sentiflow.streaming.batches import current_rows, start_batches
-from sentiflow.streaming.runner import drain_to_parquet, run_to_completion
-
-
-def distinct_record_stream(records: DataFrame) -> DataFrame:
-    """Drop repeated (partition, offset) records, however far apart their copies arrive.
-
-    The keys stay in the query's state for its life: any horizon would also drop records that
-    are only late."""
-    return records.dropDuplicates(["partition", "offset"])
+from sentiflow.streaming.batches import current_rows, read_batches, start_batches
+from sentiflow.streaming.deliveries import first_deliveries
+from sentiflow.streaming.runner import run_to_completion
 
 
 def _drain(spark: SparkSession, stream: DataFrame, name: str, key: list[str],
            root: str | None = None) -> DataFrame:
+    """Running totals of an aggregating stream."""
     root = root or run_folder(spark, name)
-    q = start_batches(stream, os.path.join(root, "batches"), os.path.join(root, "checkpoint"))
-    run_to_completion(q)
-    return current_rows(spark, os.path.join(root, "batches"), key)
+    run_to_completion(start_batches(stream, os.path.join(root, "batches"), os.path.join(root, "checkpoint")))
+    return current_rows(spark, os.path.join(root, "batches"), key, stream.schema)
+
+
+def _drain_parts(spark: SparkSession, records: DataFrame, summarise: Callable[[DataFrame], DataFrame], name: str,
+                 root: str | None = None) -> DataFrame:
+    """What ``summarise`` makes of the new records of each batch, for all batches so far."""
+    root = root or run_folder(spark, name)
+    path = os.path.join(root, "parts")
+    run_to_completion(start_batches(first_deliveries(records), path, os.path.join(root, "checkpoint"), "append",
+                                    summarise=summarise))
+    return read_batches(spark, path, summarise(spark.createDataFrame([], records.schema)).schema).drop("batch_id")
+
+
+def _sums(parts: DataFrame, *key: str) -> DataFrame:
+    return parts.groupBy(*key).agg(*[F.sum(c).alias(c) for c in parts.columns if c not in key])
 
 
 def minute_counts(records: DataFrame, window: str = "1 minute") -> DataFrame:
-    seconds = duration_seconds(window)
-    start = bucket_start(F.col("timestamp"), seconds)
-    return records.groupBy(start.alias("window_start")).agg(F.count(F.lit(1)).alias("messages")).withColumn(
-        "window_end", F.timestamp_micros(F.unix_micros("window_start") + seconds * 1_000_000))
+    start = bucket_start(F.col("timestamp"), duration_seconds(window))
+    return records.groupBy(start.alias("window_start")).agg(F.count(F.lit(1)).alias("messages"))
 
 
 def minute_message_counts(spark: SparkSession, base: str, root: str | None = None) -> DataFrame:
-    stream = distinct_record_stream(read_table_stream(spark, base, "broker_records"))
-    out = _drain(spark, minute_counts(stream), "minute_message_counts", ["window_start"], root)
-    return out.select("window_start", "window_end", "messages")
+    """Messages per minute of broker time, each window once, with all records read so far."""
+    records = read_table_stream(spark, base, "broker_records").select("partition", "offset", "timestamp")
+    counts = _sums(_drain_parts(spark, records, minute_counts, "minute_message_counts", root), "window_start")
+    end = F.timestamp_micros(F.unix_micros("window_start") + duration_seconds("1 minute") * MICROS_PER_SECOND)
+    return counts.select("window_start", end.alias("window_end"), "messages")
 
 
 def hourly_sentiment_mix(spark: SparkSession, base: str, root: str | None = None) -> DataFrame:
@@ -74,7 +82,7 @@ def quality_metric_columns(records: DataFrame) -> DataFrame:
                       | V.event_time().isNull() | F.coalesce(~V.counts_ok() | ~V.label_ok(), F.lit(False)))
     et = V.event_time()
     return r.select(
-        "timestamp",
+        "partition", "offset", "timestamp",
         F.col("_msg").isNull().alias("no_message"),
         schema_invalid.alias("schema_invalid"),
         A.late(et, F.col("timestamp")).alias("late"),
@@ -93,20 +101,29 @@ def quality_metrics_per_window(flags: DataFrame, seconds: int = 60) -> DataFrame
 
 
 def stream_quality_metrics(spark: SparkSession, base: str, root: str | None = None) -> DataFrame:
-    stream = distinct_record_stream(read_table_stream(spark, base, "broker_records"))
-    agg = quality_metrics_per_window(quality_metric_columns(stream))
-    return _drain(spark, agg, "stream_quality_metrics", ["window_start"], root).select(
-        "window_start", "records", "no_message", "schema_invalid", "late", "future")
+    flags = quality_metric_columns(read_table_stream(spark, base, "broker_records"))
+    return _sums(_drain_parts(spark, flags, quality_metrics_per_window, "stream_quality_metrics", root), "window_start")
+
+
+#: Size of latency sketches; quantiles are off by about 0.1 % of the ranks.
+SKETCH_SIZE = 4000
+
+
+def hourly_latency_sketches(latencies: DataFrame) -> DataFrame:
+    return latencies.groupBy(bucket_start(F.col("timestamp"), 3600).alias("window_start")).agg(
+        F.count(F.lit(1)).alias("records"), F.kll_sketch_agg_double("latency", F.lit(SKETCH_SIZE)).alias("sketch"))
 
 
 def stream_latency_percentiles(spark: SparkSession, base: str, root: str | None = None) -> DataFrame:
-    stream = distinct_record_stream(read_table_stream(spark, base, "broker_records"))
-    r = with_message(stream).withColumn("_et", V.event_time()).filter(F.col("_et").isNotNull())
-    lat = seconds_between(F.col("timestamp"), F.col("_et"))
-    agg = r.groupBy(bucket_start(F.col("timestamp"), 3600).alias("window_start")).agg(
-        F.count(F.lit(1)).alias("records"), F.percentile_approx(lat, [0.5, 0.95], 10000).alias("_q"))
-    out = _drain(spark, agg, "stream_latency_percentiles", ["window_start"], root)
-    return out.select("window_start", "records", F.col("_q")[0].alias("p50"), F.col("_q")[1].alias("p95"))
+    """Approximate quantiles of each hour's latencies from the merged sketches of all batches."""
+    r = with_message(read_table_stream(spark, base, "broker_records")).withColumn("event_time", V.event_time())
+    latencies = r.filter("event_time IS NOT NULL").select(
+        "partition", "offset", "timestamp", seconds_between(F.col("timestamp"), F.col("event_time")).alias("latency"))
+    parts = _drain_parts(spark, latencies, hourly_latency_sketches, "stream_latency_percentiles", root)
+    hours = parts.groupBy("window_start").agg(
+        F.sum("records").alias("records"), F.kll_merge_agg_double("sketch", F.lit(SKETCH_SIZE)).alias("sketch"))
+    p50, p95 = (F.kll_sketch_get_quantile_double("sketch", F.lit(q)) for q in (0.5, 0.95))
+    return hours.select("window_start", "records", p50.alias("p50"), p95.alias("p95"))
 
 
 def running_prediction_totals(predictions: DataFrame) -> DataFrame:
@@ -124,59 +141,3 @@ def stream_running_metrics(spark: SparkSession, base: str, root: str | None = No
     stream = read_table_stream(spark, base, "prediction_log").dropDuplicates(["pred_id"])
     return _drain(spark, running_prediction_totals(stream), "stream_running_metrics", ["predicted"], root).select(
         "predicted", "predictions", "labelled", "correct", "latency_sum")
-
-
-DEDUPE_OUTPUT = "partition INT, offset BIGINT, id STRING, timestamp TIMESTAMP"
-DEDUPE_STATE = "last_kept_micros LONG"
-
-
-def _arrival_order(pdf):
-    """Offset order within a partition, broker time then partition across partitions."""
-    import pandas as pd
-    by_time = pdf.sort_values(["timestamp", "partition", "offset"], kind="mergesort").reset_index(drop=True)
-    slots = by_time.groupby("partition").indices
-    parts = []
-    for p, idx in slots.items():
-        rows = pdf[pdf["partition"] == p].sort_values("offset", kind="mergesort")
-        parts.append(rows.set_index(pd.Index(sorted(idx))))
-    return pd.concat(parts).sort_index()
-
-
-def dedupe_within_horizon(horizon: str):
-    """applyInPandasWithState function: per id, keep a record unless a kept record of the
-    same id has a broker time at most ``horizon`` before it (later ones included)."""
-    import pandas as pd
-    horizon_us = duration_seconds(horizon) * 1_000_000
-
-    def step(key, batches, state):
-        if key[0] is None:  # records without an id all pass, batch by batch
-            for pdf in batches:
-                yield pdf[["partition", "offset", "id", "timestamp"]]
-            return
-        pdf = _arrival_order(pd.concat(list(batches), ignore_index=True))
-        last = state.get[0] if state.exists else None
-        keep = []
-        for ts in pdf["timestamp"]:
-            us = int(pd.Timestamp(ts).value // 1000)
-            if last is not None and last >= us - horizon_us:
-                keep.append(False)
-            else:
-                keep.append(True)
-                last = us if last is None else max(last, us)
-        state.update((last,))
-        yield pdf[keep][["partition", "offset", "id", "timestamp"]]
-
-    return step
-
-
-def dedupe_message_stream(spark: SparkSession, base: str, horizon: str = "5 minutes",
-                          root: str | None = None) -> DataFrame:
-    """Drop repeated deliveries of a message id within ``horizon``.  The last kept time of
-    each id stays in the state, so records of any lateness are judged alike."""
-    from pyspark.sql.streaming.state import GroupStateTimeout
-    stream = distinct_record_stream(read_table_stream(spark, base, "broker_records"))
-    with_id = with_message(stream).select("partition", "offset", V.message_id().alias("id"), "timestamp")
-    kept = with_id.groupBy("id").applyInPandasWithState(
-        dedupe_within_horizon(horizon), DEDUPE_OUTPUT, DEDUPE_STATE, "append", GroupStateTimeout.NoTimeout)
-    out = drain_to_parquet(spark, kept, root or run_folder(spark, "dedupe_message_stream"))
-    return spark.read.schema(kept.schema).parquet(out)

@@ -9,8 +9,8 @@ from sentiflow.operators.landing import merge_into
 from sentiflow.plans.messages import process_message_stream, processed_stream
 from sentiflow.sources.storage import input_signature, run_folder
 from sentiflow.sources.tables import read_table, read_table_stream
-from sentiflow.plans.quality import dead_letter_routing
-from sentiflow.streaming import gate, jobs
+from sentiflow.plans.quality import dead_letter_routing, out_of_order_events, validate_event_timestamp
+from sentiflow.streaming import gate, jobs, ordering
 
 
 @pytest.fixture(scope="module")
@@ -75,3 +75,24 @@ def test_stream_jobs_go_on_where_they_ended(spark, small):
         seen = read_table(spark, base, "broker_records")
         assert counts.agg(F.sum("messages")).first()[0] == seen.select("partition", "offset").distinct().count()
         assert processed.count() == processed_stream(seen).count()
+
+
+@pytest.mark.parametrize("block_size", [50, 1 << 16])
+def test_order_flags_follow_offsets_not_files(spark, small, newest_first, monkeypatch, block_size):
+    monkeypatch.setattr(ordering, "read_table_stream", lambda s, b, n: read_table_stream(s, b, n, max_files_per_trigger=1))
+    flags = ordering.out_of_order_event_stream(spark, newest_first, block_size=block_size)
+    expected = out_of_order_events(spark, small)
+    assert flags.columns == expected.columns and flags.count() == expected.count()
+    assert flags.exceptAll(expected).count() == 0 and flags.filter("out_of_order").count() > 0
+
+
+def test_order_flags_equal_a_plain_walk(spark, small):
+    latest, want = {}, {}
+    events = validate_event_timestamp(spark, small).orderBy("partition", "offset").collect()
+    for e in events:
+        prior = latest.get(e.partition)
+        want[e.partition, e.offset] = (prior, None if e.event_time is None else bool(prior and e.event_time < prior))
+        if e.event_time and (prior is None or e.event_time > prior):
+            latest[e.partition] = e.event_time
+    got = ordering.out_of_order_event_stream(spark, small, block_size=37)
+    assert {(r.partition, r.offset): (r.max_prior_event_time, r.out_of_order) for r in got.collect()} == want

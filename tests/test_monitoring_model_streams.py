@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from sentiflow.operators import monitoring as M
 from sentiflow.operators.model import load_model, predict, save_model, train_classifier
 from sentiflow.plans import messages, monitoring
-from sentiflow.streaming import jobs
+from sentiflow.streaming import horizon, jobs
 
 PRED_SCHEMA = "pred_id BIGINT, timestamp STRING, text STRING, predicted STRING, actual STRING, latency DOUBLE"
 ERR_SCHEMA = "err_id BIGINT, timestamp STRING, type STRING, message STRING"
@@ -88,7 +88,7 @@ def test_landing_is_idempotent(spark, small):
 
 
 def test_stream_dedupe_horizon(spark, small):
-    kept = jobs.dedupe_message_stream(spark, small, horizon="5 minutes").toPandas()
+    kept = horizon.dedupe_message_stream(spark, small, horizon="5 minutes").toPandas()
     with_id = kept[kept["id"].notna()].sort_values(["id", "timestamp"])
     gaps = with_id.groupby("id")["timestamp"].diff().dropna().dt.total_seconds()
     assert (gaps > 300).all()
