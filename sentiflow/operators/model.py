@@ -65,46 +65,69 @@ def _feature_stages(vocabulary: list[str], stop_words: list[str]):
     ]
 
 
+def labelled_rows(docs: DataFrame, key_cols: list[str], text_col: str = "sentence", label_col: str = "sentiment",
+                  test_share: float = 0.2) -> DataFrame:
+    """Keys, text and label of ``docs`` as the classifier reads them, with their side of the keyed split."""
+    return docs.select(*key_cols, F.col(text_col).alias(MODEL_INPUT), F.col(label_col).alias("_label_value"),
+                       keyed_split(*key_cols, test_share=test_share).alias("_split"))
+
+
+@dataclass
+class Features:
+    """Features and label order learned from rows, and those rows ready for fitting (persisted)."""
+    stages: list
+    labels: list[str]
+    rows: DataFrame
+
+    def fit(self, reg_param: float, max_iter: int = 100) -> PipelineModel:
+        """The whole model, from raw text to decoded label."""
+        lr = LogisticRegression(featuresCol="_features", labelCol="_label", maxIter=max_iter, regParam=reg_param,
+                                rawPredictionCol="_raw", probabilityCol="_prob", predictionCol="_prediction")
+        return PipelineModel(stages=[
+            *self.stages, lr.fit(self.rows),
+            IndexToString(inputCol="_prediction", outputCol="_pred_label", labels=self.labels),
+            SQLTransformer(statement=DECODE_SQL),
+        ])
+
+
+def ranked_terms(train: DataFrame, vocab_size: int, min_doc_freq: int = MIN_DOC_FREQ) -> list[str]:
+    """The vocabulary of labelled rows, most frequent terms first."""
+    keyed = train.withColumn("_doc", F.monotonically_increasing_id())
+    doc_terms = doc_term_counts(keyed, doc_key="_doc", text_col=MODEL_INPUT, stop_words=default_stop_words())
+    return [r["term"] for r in term_vocabulary(doc_terms, vocab_size, min_doc_freq).orderBy("rank").collect()]
+
+
+def learn_features(train: DataFrame, vocabulary: list[str]) -> Features:
+    """Term weights and label order from labelled rows; unpersist ``rows`` after the last fit."""
+    stages = _feature_stages(vocabulary, default_stop_words())
+    train_tf = PipelineModel(stages=stages).transform(
+        train.withColumn("_label_text", F.col("_label_value").cast("string")))
+    idf = IDF(inputCol="_tf", outputCol="_features").fit(train_tf)
+    indexer = StringIndexer(inputCol="_label_text", outputCol="_label", stringOrderType="frequencyDesc").fit(train_tf)
+    ready = indexer.transform(idf.transform(train_tf)).select("_features", "_label").persist()
+    return Features([*stages, idf], indexer.labels, ready)
+
+
+def accuracy(model: PipelineModel, rows: DataFrame) -> float | None:
+    """Share of labelled rows whose prediction equals their label."""
+    expected = F.when(F.col("_label_value") == 1, "positive").when(F.col("_label_value") == 0, "negative")
+    return model.transform(rows).agg(F.avg((F.col("predicted") == expected).cast("double"))).first()[0]
+
+
 def train_classifier(docs: DataFrame, key_cols: list[str], text_col: str = "sentence", label_col: str = "sentiment",
                      max_iter: int = 100, reg_param: float = 0.01, vocab_size: int = VOCAB_SIZE,
                      min_doc_freq: int = MIN_DOC_FREQ, test_share: float = 0.2) -> TrainResult:
     """Fit features and classifier on the train side of a keyed split and measure
     accuracy on the test side.  ``docs`` holds rows with non-null text and label."""
-    stop_words = default_stop_words()
-    data = docs.select(*key_cols, F.col(text_col).alias(MODEL_INPUT), F.col(label_col).alias("_label_value"),
-                       keyed_split(*key_cols, test_share=test_share).alias("_split"))
-    data = data.persist()
+    data = labelled_rows(docs, key_cols, text_col, label_col, test_share).persist()
     try:
-        counts = data.groupBy("_split").count().collect()
-        by_split = {r["_split"]: r["count"] for r in counts}
-        train = data.filter(F.col("_split") == "train")
-        test = data.filter(F.col("_split") == "test")
-
-        keyed = train.withColumn("_doc", F.monotonically_increasing_id())
-        doc_terms = doc_term_counts(keyed, doc_key="_doc", text_col=MODEL_INPUT, stop_words=stop_words)
-        vocab_rows = term_vocabulary(doc_terms, vocab_size, min_doc_freq).orderBy("rank").collect()
-        vocabulary = [r["term"] for r in vocab_rows]
-
-        feature_model = PipelineModel(stages=_feature_stages(vocabulary, stop_words))
-        train_tf = feature_model.transform(train.withColumn("_label_text", F.col("_label_value").cast("string")))
-        idf = IDF(inputCol="_tf", outputCol="_features").fit(train_tf)
-        indexer = StringIndexer(inputCol="_label_text", outputCol="_label", stringOrderType="frequencyDesc").fit(train_tf)
-        train_ready = indexer.transform(idf.transform(train_tf)).select("_features", "_label").persist()
-        lr = LogisticRegression(featuresCol="_features", labelCol="_label", maxIter=max_iter, regParam=reg_param,
-                                rawPredictionCol="_raw", probabilityCol="_prob", predictionCol="_prediction")
-        classifier = lr.fit(train_ready)
-        train_ready.unpersist()
-
-        model = PipelineModel(stages=[
-            *feature_model.stages, idf, classifier,
-            IndexToString(inputCol="_prediction", outputCol="_pred_label", labels=indexer.labels),
-            SQLTransformer(statement=DECODE_SQL),
-        ])
-        scored = model.transform(test)
-        expected = F.when(F.col("_label_value") == 1, "positive").when(F.col("_label_value") == 0, "negative")
-        acc = scored.agg(F.avg((F.col("predicted") == expected).cast("double")).alias("a")).first()["a"]
-        return TrainResult(model, by_split.get("train", 0) + by_split.get("test", 0),
-                           by_split.get("train", 0), by_split.get("test", 0), acc)
+        by_split = {r["_split"]: r["count"] for r in data.groupBy("_split").count().collect()}
+        train, test = (data.filter(F.col("_split") == side) for side in ("train", "test"))
+        features = learn_features(train, ranked_terms(train, vocab_size, min_doc_freq))
+        model = features.fit(reg_param, max_iter)
+        features.rows.unpersist()
+        n_train, n_test = by_split.get("train", 0), by_split.get("test", 0)
+        return TrainResult(model, n_train + n_test, n_train, n_test, accuracy(model, test))
     finally:
         data.unpersist()
 

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import os
 import time
+from collections.abc import Sequence
+from itertools import product
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
@@ -14,8 +16,10 @@ from sentiflow.operators import corpus as C
 from sentiflow.operators.messages import LOCAL_ISO
 from sentiflow.operators.model import TrainResult, load_model, predict, save_model, train_classifier
 from sentiflow.operators.routing import assess, route
+from sentiflow.operators.tuning import Candidate, tune_classifier
 from sentiflow.plans.messages import processed_stream
 from sentiflow.sources.corpus_files import read_corpus
+from sentiflow.sources.model_service import ServedModel, active_model, load_active_model, put_into_service
 from sentiflow.sources.storage import input_signature, keyed_folder, path_exists, run_folder, stored_once
 from sentiflow.sources.tables import read_table, read_table_stream, table_path
 from sentiflow.streaming.runner import drain_to_parquet
@@ -53,12 +57,17 @@ def train_sentiment_model(spark: SparkSession, base: str, model_path: str | None
     return _metrics_frame(spark, train_and_save(docs, ["line_no"], path))
 
 
-def saved_model(spark: SparkSession, base: str) -> PipelineModel:
-    """The model trained on ``base``'s corpus: loaded when saved before, else trained."""
+def saved_model_path(spark: SparkSession, base: str) -> str:
+    """Where the model trained on ``base``'s corpus is saved; it is trained first if need be."""
     path = _default_model_path(spark, base)
     if not path_exists(spark, os.path.join(path, "metadata")):
         train_sentiment_model(spark, base, path)
-    return load_model(path)
+    return path
+
+
+def saved_model(spark: SparkSession, base: str, service: str | None = None) -> PipelineModel:
+    """The active model of ``service``, else the one trained on ``base``'s corpus."""
+    return load_active_model(spark, service) if service else load_model(saved_model_path(spark, base))
 
 
 def request_text(payload) -> F.Column:
@@ -107,11 +116,12 @@ def error_log_records(scored: DataFrame) -> DataFrame:
         F.lit("validation_error").alias("type"), F.col("error").alias("message"))
 
 
-def score_text_requests(spark: SparkSession, base: str, log_path: str | None = None) -> DataFrame:
-    """Score every request with the saved model; append prediction and error logs as the
+def score_text_requests(spark: SparkSession, base: str, log_path: str | None = None,
+                        service: str | None = None) -> DataFrame:
+    """Score every request with the saved model (the active one of ``service`` if given); append prediction and error logs as the
     monitoring jobs read them (tables under ``log_path``).  All requests of a batch are
     answered together, so each one's latency is the time that scoring the batch took."""
-    model = saved_model(spark, base)
+    model = saved_model(spark, base, service)
     started = time.monotonic()
     scored = stored_once(score_requests(model, read_table(spark, base, "score_requests")), "scored_requests")
     latency = time.monotonic() - started
@@ -121,10 +131,11 @@ def score_text_requests(spark: SparkSession, base: str, log_path: str | None = N
     return scored.select("request_id", "text", "status_code", "status", "sentiment", "error")
 
 
-def score_message_stream(spark: SparkSession, base: str, root: str | None = None) -> DataFrame:
-    """Apply the saved model to the processed message stream, appending scored rows.  A later
-    run with the same ``root`` goes on where this one ended."""
-    model = saved_model(spark, base)
+def score_message_stream(spark: SparkSession, base: str, root: str | None = None,
+                         service: str | None = None) -> DataFrame:
+    """Apply the saved model (the active one of ``service`` if given) to the processed message
+    stream, appending scored rows.  A later run with the same ``root`` goes on where this one ended."""
+    model = saved_model(spark, base, service)
     processed = processed_stream(read_table_stream(spark, base, "broker_records"))
     scored = predict(model, processed, "cleaned_text").select(
         "kafka_key", "id", "sentiment_label", "cleaned_text", "predicted")
@@ -132,9 +143,8 @@ def score_message_stream(spark: SparkSession, base: str, root: str | None = None
     return spark.read.schema(scored.schema).parquet(out)
 
 
-def evaluate_on_test_corpus(spark: SparkSession, base: str) -> DataFrame:
-    """Accuracy of the saved model on the prepared, labelled test corpus."""
-    model = saved_model(spark, base)
+def corpus_accuracy(spark: SparkSession, base: str, model: PipelineModel) -> DataFrame:
+    """One row: labelled rows of the prepared test corpus, those ``model`` reads correctly, and their share."""
     rows = C.prepare_test(read_table(spark, base, "test_corpus")).filter(
         F.col("sentence").isNotNull() & F.col("sentiment").isin(0, 1))
     scored = predict(model, rows, "sentence")
@@ -143,6 +153,11 @@ def evaluate_on_test_corpus(spark: SparkSession, base: str) -> DataFrame:
     return out.withColumn("accuracy", F.try_divide(F.col("correct").cast("double"), F.col("rows")))
 
 
+def evaluate_on_test_corpus(spark: SparkSession, base: str) -> DataFrame:
+    """Accuracy of the saved model on the prepared, labelled test corpus."""
+    return corpus_accuracy(spark, base, saved_model(spark, base))
+
+
 def retrain_on_valid_messages(spark: SparkSession, base: str, model_path: str | None = None) -> DataFrame:
     """Retrain on records the quality gate routes 'valid' whose label is exactly
     'positive' or 'negative'; the new model goes to a new path."""
@@ -155,3 +170,39 @@ def retrain_on_valid_messages(spark: SparkSession, base: str, model_path: str |
     )
     path = model_path or run_folder(spark, "models_retrained")
     return _metrics_frame(spark, train_and_save(docs, ["partition", "offset"], path))
+
+
+def tune_sentiment_model(spark: SparkSession, base: str, vocabularies: Sequence[int] = (1000, 5000),
+                         regularisations: Sequence[float] = (0.001, 0.01, 0.1),
+                         model_path: str | None = None) -> DataFrame:
+    """Judge every pair of settings by cross-validation on the train rows, save the best model
+    fitted on all of them, and measure that one on the test rows."""
+    docs = C.drop_null_rows(read_table(spark, base, "train_corpus"))
+    candidates = [Candidate(v, float(r)) for v, r in product(vocabularies, regularisations)]
+    tuning = tune_classifier(docs, ["line_no"], candidates)
+    save_model(tuning.model, model_path or run_folder(spark, "models_tuned"))
+    return spark.createDataFrame(
+        [(c.vocabulary, c.regularisation, tuning.mean(c), c == tuning.best,
+          tuning.test_accuracy if c == tuning.best else None) for c in candidates],
+        "vocabulary INT, regularisation DOUBLE, mean_accuracy DOUBLE, best BOOLEAN, test_accuracy DOUBLE")
+
+
+def promote_retrained_model(spark: SparkSession, base: str, service: str | None = None) -> DataFrame:
+    """Retrain on valid messages and put the new model into service if it reads the labelled test
+    corpus better than the one trained on the corpus.
+
+    Scoring jobs that name the same ``service`` folder then use the active model; the other one
+    stays saved, and ``model_service.undo_switch`` brings it back.
+    """
+    service = service or run_folder(spark, "model_service")
+    retrained = run_folder(spark, "models_retrained")
+    retrain_on_valid_messages(spark, base, retrained)
+    paths = {"current": saved_model_path(spark, base), "retrained": retrained}
+    scores = {name: corpus_accuracy(spark, base, load_model(path)).first() for name, path in paths.items()}
+    old, new = (scores[name]["accuracy"] for name in ("current", "retrained"))
+    if active_model(spark, service) is None:  # so that there is a model to return to
+        put_into_service(spark, service, ServedModel("current", paths["current"]))
+    active = "retrained" if old is not None and new is not None and new > old else "current"
+    put_into_service(spark, service, ServedModel(active, paths[active]))
+    return spark.createDataFrame([(name, *row, name == active) for name, row in scores.items()],
+                                 "model STRING, rows BIGINT, correct BIGINT, accuracy DOUBLE, active BOOLEAN")

@@ -42,7 +42,7 @@ def stored_once(df: DataFrame, purpose: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def _file_system(spark: SparkSession, path: str):
+def file_system(spark: SparkSession, path: str):
     """Hadoop's FileSystem and path object, which reach any store that Spark reads."""
     hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
@@ -50,7 +50,7 @@ def _file_system(spark: SparkSession, path: str):
 
 def input_signature(spark: SparkSession, path: str) -> str:
     """Identity of an input file or folder: its path, total size and latest change."""
-    fs, hpath = _file_system(spark, path)
+    fs, hpath = file_system(spark, path)
     total = latest = 0
     if fs.exists(hpath):
         files = fs.listFiles(hpath, True)
@@ -62,10 +62,10 @@ def input_signature(spark: SparkSession, path: str) -> str:
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
-    fs, hpath = _file_system(spark, path)
+    fs, hpath = file_system(spark, path)
     return fs.exists(hpath)
 
 
 def is_folder(spark: SparkSession, path: str) -> bool:
-    fs, hpath = _file_system(spark, path)
+    fs, hpath = file_system(spark, path)
     return fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory()

@@ -73,11 +73,17 @@ def gate_metrics(spark: SparkSession, root: str) -> DataFrame:
         "timestamp", (~F.col("has_message")).alias("no_message"), invalid.alias("schema_invalid"), "late", "future"))
 
 
+def run_gate(spark: SparkSession, base: str, root: str) -> str | None:
+    """Gate the new files of table ``broker_records`` and settle all records stored so far; returns
+    the folder that ``settle`` wrote, or nothing while no file has arrived."""
+    run_to_completion(start_quality_gate(spark, read_table_stream(spark, base, "broker_records"), root))
+    return settle(spark, root) if path_exists(spark, os.path.join(root, "findings")) else None
+
+
 def quality_gated_stream(spark: SparkSession, base: str, root: str | None = None) -> DataFrame:
     """Valid records of the topic, processed.  With ``root``, a later run reads only new files
     and settles them together with all records stored before."""
-    root = root or run_folder(spark, "quality_gated_stream")
-    run_to_completion(start_quality_gate(spark, read_table_stream(spark, base, "broker_records"), root))
-    if not path_exists(spark, os.path.join(root, "findings")):  # no file has arrived yet
+    settled = run_gate(spark, base, root or run_folder(spark, "quality_gated_stream"))
+    if settled is None:
         return spark.createDataFrame([], MAIN_SCHEMA)
-    return spark.read.schema(MAIN_SCHEMA).parquet(os.path.join(settle(spark, root), "main"))
+    return spark.read.schema(MAIN_SCHEMA).parquet(os.path.join(settled, "main"))
