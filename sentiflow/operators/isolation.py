@@ -1,0 +1,81 @@
+"""Isolation forest: rows that few random cuts set apart from all others are unusual.
+
+Each tree grows from a small random sample, so trees are grown side by side and the whole forest
+has a bounded size whatever the table's.  All rows are then scored against it.
+"""
+
+from __future__ import annotations
+
+import math
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+TREES, SAMPLE = 100, 256
+NODES = "tree int, node int, feature int, cut double, below int, above int, depth double"
+
+
+def usual_depth(rows: int) -> float:
+    """Mean depth at which a random search tree of ``rows`` rows ends."""
+    if rows < 2:
+        return 0.0
+    return 2.0 * (math.log(rows - 1) + 0.5772156649 if rows > 2 else 0.5) - 2.0 * (rows - 1) / rows
+
+
+def grow(rows: np.ndarray, rng: np.random.Generator, limit: int) -> list[list[float]]:
+    """Nodes of one tree: feature, cut and both children, or -1 and the depth that a leaf stands for."""
+    nodes, open_ = [[-1, 0.0, -1, -1, 0.0]], [(0, rows, 0)]
+    while open_:
+        at, own, depth = open_.pop()
+        spread = np.flatnonzero(own.max(axis=0) > own.min(axis=0)) if len(own) else []
+        if depth >= limit or not len(spread):
+            nodes[at][4] = depth + usual_depth(len(own))
+            continue
+        feature = int(rng.choice(spread))
+        cut = rng.uniform(own[:, feature].min(), own[:, feature].max())
+        below = own[:, feature] <= cut
+        nodes[at][:4] = feature, cut, len(nodes), len(nodes) + 1
+        for part in (own[below], own[~below]):
+            open_.append((len(nodes), part, depth + 1))
+            nodes.append([-1, 0.0, -1, -1, 0.0])
+    return nodes
+
+
+def fit_forest(rows: DataFrame, key: str, trees: int = TREES, sample: int = SAMPLE) -> pd.DataFrame:
+    """A forest over column ``features`` (arrays of one length without nulls).  A row's key decides
+    which trees see it, so that the same rows give the same forest."""
+    every = max(1, rows.count() // sample)
+    chosen = F.filter(F.sequence(F.lit(0), F.lit(trees - 1)), lambda t: F.pmod(F.xxhash64(key, t), F.lit(every)) == 0)
+    limit = math.ceil(math.log2(sample))
+
+    def grow_tree(own: pd.DataFrame) -> pd.DataFrame:
+        tree = int(own["tree"].iloc[0])
+        values = np.stack(own.sort_values("key")["features"].to_numpy())
+        nodes = pd.DataFrame(grow(values, np.random.default_rng(tree), limit),
+                             columns=["feature", "cut", "below", "above", "depth"])
+        return nodes.assign(tree=tree, node=range(len(nodes)))[["tree", "node", "feature", "cut", "below", "above", "depth"]]
+    samples = rows.select(F.col(key).alias("key"), "features", F.explode(chosen).alias("tree"))
+    return samples.groupBy("tree").applyInPandas(grow_tree, NODES).toPandas()
+
+
+def add_isolation(rows: DataFrame, forest: pd.DataFrame, sample: int = SAMPLE) -> DataFrame:
+    """``isolation`` of each row's ``features``: about 0.5 for usual rows, near 1 for lone ones."""
+    trees = [t.sort_values("node")[["feature", "cut", "below", "above", "depth"]].to_numpy().T
+             for _, t in forest.groupby("tree")]
+    usual = max(usual_depth(sample), 1.0)
+
+    def score(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        for features in batches:
+            values, depth = np.stack(features.to_numpy()), np.zeros(len(features))
+            for feature, cut, below, above, leaf in trees:
+                at = np.zeros(len(values), int)
+                while (inner := np.flatnonzero(feature[at] >= 0)).size:
+                    own = at[inner]
+                    low = values[inner, feature[own].astype(int)] <= cut[own]
+                    at[inner] = np.where(low, below[own], above[own]).astype(int)
+                depth += leaf[at]
+            yield pd.Series(2.0 ** (-depth / max(len(trees), 1) / usual))
+    return rows.withColumn("isolation", F.pandas_udf(score, "double")("features"))
