@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-#: A correlation at least so many times its error for unrelated values counts.
-SIGNIFICANCE = 3.0
+#: A correlation at least so many times its error for unrelated values counts; as many lags are
+#: tried, twice the error is common by chance.
+SIGNIFICANCE = 4.0
 #: Of periods that fit about equally well, as a day and two days do, the shortest counts.
 NEARLY_BEST = 0.85
 

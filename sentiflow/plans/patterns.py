@@ -7,16 +7,16 @@ from pyspark.sql import functions as F
 
 from sentiflow.functions import jsonfields as J
 from sentiflow.functions.timeparse import MICROS_PER_SECOND, bucket_start, seconds_between
-from sentiflow.operators.isolation import add_isolation, fit_forest
 from sentiflow.operators.periods import find_periods, phase_profile
 from sentiflow.operators.routing import assess, route
+from sentiflow.operators.usual import add_distance, learn_usual
 from sentiflow.operators.windows import window_spine
 from sentiflow.sources.storage import stored_once
 from sentiflow.sources.tables import read_table
 
 HOUR = 3600
 SHARES = ["valid_share", "late_share", "duplicate_share", "unreadable_share"]
-FEATURES = ["traffic", *SHARES, "text_length", "senders", "delay"]
+QUALITY = [*SHARES, "text_length", "senders", "delay"]
 
 
 def hourly_figures(spark: SparkSession, base: str) -> DataFrame:
@@ -48,10 +48,9 @@ def learned_anomaly_detection(spark: SparkSession, base: str, training_share: fl
                               usual_share: float = 0.99) -> DataFrame:
     """How unusual each hour's traffic is, by a model of the first ``training_share`` of the period.
 
-    The model knows the usual traffic of each hour of the day and which figures occur together.
-    ``score`` is near 0.5 for ordinary hours and rises towards 1.  ``anomalous`` hours score above
-    ``usual_share`` of the hours that the model learned from; ``figure`` is the one furthest from its
-    usual value there.
+    The model knows the usual traffic of each hour of the day, the usual quality figures, and which of
+    them rise and fall together.  ``score`` is the distance from that; ``anomalous`` hours score above
+    ``usual_share`` of the hours that the model learned from (``learned``), mostly for their ``figure``.
     """
     hours = stored_once(hourly_figures(spark, base), "hourly_figures")
     span = hours.agg(F.min("window_start").alias("lo"), F.max("window_start").alias("hi"))
@@ -59,24 +58,17 @@ def learned_anomaly_detection(spark: SparkSession, base: str, training_share: fl
     hours = hours.crossJoin(F.broadcast(span.select(cut.alias("cut")))).withColumn("learned", F.col("window_start") <= F.col("cut"))
     clock = (hour_number() % 24).alias("clock")
     expected = hours.filter("learned").groupBy(clock).agg(F.avg("records").alias("expected"))  # 24 rows at most
-    hours = hours.withColumn("clock", clock).join(F.broadcast(expected), "clock", "left").withColumn(
-        "traffic", F.log((F.col("records") + 1) / (F.coalesce("expected", F.lit(0)) + 1)))
-
-    usual = hours.filter("learned").agg(*[F.percentile_approx(f, [0.25, 0.5, 0.75]).alias(f) for f in FEATURES])
-    usual = usual.select(F.struct(*FEATURES).alias("usual"))
-    values = hours.crossJoin(F.broadcast(usual)).select(
-        "window_start", "records", "learned",
-        F.array(*[F.coalesce(F.col(f), F.col("usual")[f][1], F.lit(0.0)).cast("double") for f in FEATURES]).alias("features"),
-        F.array(*[F.struct(
-            F.coalesce(F.abs(F.col(f) - F.col("usual")[f][1]) / (F.col("usual")[f][2] - F.col("usual")[f][0] + 0.01), F.lit(0.0)).alias("by"),
-            F.lit(f).alias("figure")) for f in FEATURES]).alias("distances"))
-    values = stored_once(values, "hourly_features")
-    scored = add_isolation(values, fit_forest(values.filter("learned"), "window_start"))
-    scored = stored_once(scored, "hourly_scores")
-    limit = scored.filter("learned").agg(F.percentile_approx("isolation", usual_share).alias("limit"))
+    means = hours.filter("learned").agg(*[F.avg(f).alias(f) for f in QUALITY]).first()
+    hours = hours.withColumn("clock", clock).join(F.broadcast(expected), "clock", "left")
+    # a share or mean over few records varies more than one over many
+    off = {f: (F.col(f) - (means[f] if means and means[f] is not None else 0.0)) * F.sqrt("records") for f in QUALITY}
+    rows = hours.withColumns(off).withColumn(
+        "traffic", (F.col("records") - F.coalesce("expected", F.lit(0.0))) / F.sqrt(F.coalesce("expected", F.lit(0.0)) + 1))
+    scored = add_distance(rows, learn_usual(rows.filter("learned"), ["traffic", *QUALITY]))
+    limit = scored.filter("learned").agg(F.percentile_approx("distance", usual_share).alias("limit"))
     return scored.crossJoin(F.broadcast(limit)).select(
-        "window_start", F.col("records").cast("long").alias("records"), F.col("isolation").alias("score"),
-        (F.col("isolation") > F.col("limit")).alias("anomalous"), F.array_max("distances")["figure"].alias("figure"), "learned")
+        "window_start", F.col("records").cast("long").alias("records"), F.col("distance").alias("score"),
+        (F.col("distance") > F.col("limit")).alias("anomalous"), "figure", "learned")
 
 
 def quality_pattern_analysis(spark: SparkSession, base: str, max_period_hours: int = 200) -> DataFrame:
