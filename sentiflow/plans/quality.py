@@ -230,9 +230,10 @@ def category_drift(observed: DataFrame, baseline: DataFrame, group_cols: list[st
         q.join(baseline.select("dimension", "category", F.col("share").alias("p")), ["dimension", "category"], "left")
         .groupBy(*keys)
         .agg(F.first("records").alias("records"),
-             F.sum(F.coalesce(F.least(F.col("p"), F.col("q")), F.lit(0.0))).alias("_overlap"))
+             F.sum(F.least(F.coalesce("p", F.lit(0.0)), F.col("q"))).alias("_overlap"))
     )
-    return overlap.withColumn("drift", F.greatest(F.lit(0.0), F.lit(1.0) - F.col("_overlap"))).drop("_overlap")
+    # rounded, so that a drift of exactly the threshold does not exceed it by an error of summation
+    return overlap.withColumn("drift", F.round(F.greatest(F.lit(0.0), 1.0 - F.col("_overlap")), 12)).drop("_overlap")
 
 
 def distribution_drift(spark: SparkSession, base: str, threshold: float = 0.30) -> DataFrame:
