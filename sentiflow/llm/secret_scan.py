@@ -54,11 +54,9 @@ def plain_spans(text: str) -> list[tuple[int, int, int]]:
     return found + [(m.start(), 2, m.end()) for m in HEX.finditer(text)]
 
 
-def _percent(run: str) -> str | None:
-    try:
-        return bytes.fromhex(run.replace("%", "")).decode()
-    except UnicodeDecodeError:
-        return None
+def _percent(run: str) -> str:
+    """The bytes of a run as text; those that are none do not hide the rest."""
+    return bytes.fromhex(run.replace("%", "")).decode(errors="replace")
 
 
 def _escape(run: str) -> str | None:
@@ -66,7 +64,7 @@ def _escape(run: str) -> str | None:
         if run[0] == "&":
             return chr(int(run[3:-1], 16) if run[2] in "xX" else int(run[2:-1]))
         if run[1] == "u":  # a pair of them may stand for one character
-            return bytes.fromhex(run.replace("\\u", "")).decode("utf-16-be")
+            return bytes.fromhex(run.replace("\\u", "")).decode("utf-16-be", "replace")
         return chr(int(run[2:], 16))
     except (ValueError, OverflowError):
         return None
@@ -125,29 +123,40 @@ def _from_base64(run: str) -> Iterator[str]:
             yield from _texts(piece)
 
 
+def _inner_layers(layer: str, starts: np.ndarray | None, ends: np.ndarray | None) -> Iterator[tuple]:
+    """What ``layer`` decodes to, one at a time, each with the places in the original text."""
+    if starts is None:
+        starts = np.arange(len(layer))
+        ends = starts + 1
+    for m in BASE64.finditer(layer):
+        a, b = m.span()
+        for plain in filter(None, _from_base64(m[0])):
+            yield plain, np.broadcast_to(starts[a], len(plain)), np.broadcast_to(ends[b - 1], len(plain))
+    if "%" in layer:
+        yield from _unescaped(layer, starts, ends, PERCENT, _percent)
+    if "\\" in layer or "&#" in layer:
+        yield from _unescaped(layer, starts, ends, ESCAPE, _escape)
+
+
 def all_spans(text: str) -> tuple[list[tuple[int, int, int]], list[tuple[int, int, int]]]:
-    """Open spans, and open and decoded spans together, both by start, kind and end."""
+    """Open spans, and open and decoded spans together, both by start, kind and end.
+
+    The worklist holds the layers that are being unwrapped, not all that come out of them, so a
+    small text that unpacks to a large one takes the memory of a few windows.
+    """
     base = sorted(plain_spans(text))
     found, seen = set(base), set()
-    worklist = [(text, None, None)]
+    worklist = [_inner_layers(text, None, None)]
     while worklist:
-        layer, starts, ends = worklist.pop()
-        if starts is not None:
-            known = hashlib.sha1(layer.encode(errors="surrogatepass")).digest(), int(starts[0]), int(ends[-1])
-            if known in seen:
-                continue
+        layer, starts, ends = next(worklist[-1], (None, None, None))
+        if layer is None:
+            worklist.pop()
+            continue
+        known = hashlib.sha1(layer.encode(errors="surrogatepass")).digest(), int(starts[0]), int(ends[-1])
+        if known not in seen:
             seen.add(known)
             found.update((int(starts[a]), kind, int(ends[b - 1])) for a, kind, b in plain_spans(layer))
-        inner = [(m.span(), plain) for m in BASE64.finditer(layer) for plain in _from_base64(m[0]) if plain]
-        escapes = [(p, d) for sign, p, d in (("%", PERCENT, _percent), ("\\", ESCAPE, _escape), ("&#", ESCAPE, _escape))
-                   if sign in layer and p.search(layer)]
-        if starts is None and (inner or escapes):
-            starts = np.arange(len(layer))
-            ends = starts + 1
-        for (a, b), plain in inner:
-            worklist.append((plain, np.broadcast_to(starts[a], len(plain)), np.broadcast_to(ends[b - 1], len(plain))))
-        for pattern, decode in dict(escapes).items():
-            worklist.extend(_unescaped(layer, starts, ends, pattern, decode))
+            worklist.append(_inner_layers(layer, starts, ends))
     return base, sorted(found)
 
 
@@ -158,7 +167,8 @@ def written(spans: list[tuple[int, int, int]]) -> str:
 def find_secrets(docs: DataFrame) -> DataFrame:
     """Counts and places of credentials in each whole ``text`` (null: empty).
 
-    ``n_*`` and ``base_sha256`` cover credentials written openly; ``spans`` has all.
+    ``n_*`` and ``base_sha256`` cover credentials written openly; ``spans`` has all.  One row for each
+    row of ``docs``, repeated ones included.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches_of_texts(batches):
@@ -184,7 +194,8 @@ def redact(text: str, mark: str = "[secret]") -> str:
 
 
 def redact_secrets(docs: DataFrame) -> DataFrame:
-    """The same rows and columns with credentials in ``text`` replaced and ``n_chars`` brought up to date."""
+    """The same rows and columns with credentials in ``text`` replaced and ``n_chars`` brought up to date.
+    Null texts stay null."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches_of_texts(batches):
             texts = [None if t is None else redact(t) for t in batch.column("text").to_pylist()]

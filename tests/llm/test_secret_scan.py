@@ -4,6 +4,7 @@ import bz2
 import gzip
 import hashlib
 import re
+import tracemalloc
 import urllib.parse
 import zlib
 
@@ -54,6 +55,27 @@ def test_large_unpacked_data_and_repeats():
     assert all_spans("%41" * 50_000)[1] == []
 
 
+@pytest.mark.parametrize("bad, run", [
+    ("%E9", "".join(f"%{b:02X}" for b in SECRET.encode())), ("%ff%FE", "".join(f"%{b:02x}" for b in SECRET.encode())),
+    (r"\ud83d", "".join(f"\\u{ord(c):04x}" for c in SECRET)), (r"\udc00", "".join(f"\\u{ord(c):04x}" for c in SECRET))])
+def test_undecodable_escapes_hide_nothing(bad, run):
+    for text in (bad + run, run + bad, bad + run + bad):
+        assert all_spans(f"a {text} b")[1] == [(2, 0, 2 + len(text))]
+        assert "[secret]" in redact(text) and run[-9:] not in redact(text)
+
+
+def test_small_texts_that_unpack_to_large_ones_take_little_memory():
+    size = 300_000_000
+    packer, zeros = zlib.compressobj(9), b" " * 10_000_000
+    packed = b"".join(packer.compress(zeros) for _ in range(size // len(zeros))) + packer.compress(SECRET.encode()) + packer.flush()
+    text = base64.b64encode(packed).decode()
+    tracemalloc.start()
+    found = all_spans(text)[1]
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert len(found) == 1 and len(text) < 500_000 and peak < 150_000_000
+
+
 def test_every_place_of_a_repeated_encoded_secret_is_found():
     one = base64.b64encode(SECRET.encode()).decode()
     nested = base64.b64encode(f"x {one} y".encode()).decode()
