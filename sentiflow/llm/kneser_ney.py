@@ -273,7 +273,10 @@ def train(docs: DataFrame) -> TripleModel:
 
 
 def score_texts(docs: DataFrame, model: TripleModel) -> DataFrame:
-    """The rows of ``docs`` without ``text``, with the scores of each whole text (null: empty)."""
+    """The rows of ``docs`` without ``text``, with the scores of each whole text (null: empty), which
+    replace columns of the same names."""
+    docs = docs.drop("n_tokens", "n_known", "base_score", "score")
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches_of_texts(batches):
             scores = model.score(batch.column("text"))

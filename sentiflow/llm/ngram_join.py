@@ -22,7 +22,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sentiflow.llm.components import components, local_roots, stored
+from sentiflow.llm.components import components, free_name, local_roots, stored
 from sentiflow.llm.subwords import batches_of_texts
 from sentiflow.llm.words import PRIME, hash_words, mixed, text_words
 
@@ -189,12 +189,12 @@ def similar_documents(docs: DataFrame, threshold: float = 0.8, n: int = 5, recal
 def one_of_each(docs: DataFrame, **options) -> DataFrame:
     """``docs`` with one row of each class of similar documents: that with the smallest doc_id,
     or with the smallest key where ids are null or repeated.  Texts without words all stay."""
-    found = similar_documents(docs, **options)
+    found, key = similar_documents(docs, **options), free_name(docs, "key")
     best = found.filter("component IS NOT NULL").groupBy("component").agg(
-        F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "key")).alias("best")).select(F.col("best.key").alias("_key"))
+        F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "key")).alias("best")).select(F.col("best.key").alias(key))
     kept = best.union(found.filter("component IS NULL").select("key"))
-    keyed = docs.withColumn("_key", F.xxhash64("doc_id", "text"))
-    return keyed.join(kept, "_key", "left_semi").dropDuplicates(["_key"]).drop("_key")
+    keyed = docs.withColumn(key, F.xxhash64("doc_id", "text"))
+    return keyed.join(kept, key, "left_semi").dropDuplicates([key]).drop(key)
 
 
 def link_documents(spark: SparkSession, base: str) -> DataFrame:

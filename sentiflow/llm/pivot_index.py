@@ -3,7 +3,8 @@
 Vectors that are near each other rank the pivots alike.  Each vector is represented by its nearest
 pivots in order and posted under each of them with its place.  A query walks the posting lists of
 its own pivots and sums how well the places agree, which ranks candidates by the footrule distance
-of the two orders; the best share of them is reranked by the inner product itself.
+of the two orders; the best share of them is reranked by the inner product itself.  Vectors are
+lifted to equal length first, so that near means a large inner product.
 """
 
 from __future__ import annotations
@@ -31,6 +32,12 @@ def pivot_order(vectors: np.ndarray, pivots: np.ndarray) -> np.ndarray:
     return np.argsort(-(unit @ pivots.T), axis=1, kind="stable")[:, :PREFIX]
 
 
+def lifted(vectors: np.ndarray, longest: float) -> np.ndarray:
+    """``vectors`` with one more component that gives each the length ``longest``.  To a query whose
+    own is 0, a smaller angle then means a larger inner product, however long the vectors were."""
+    return np.column_stack([vectors, np.sqrt(np.maximum(longest**2 - np.einsum("nd,nd->n", vectors, vectors), 0))])
+
+
 class PivotIndex:
     """Inverted file of one block: for each pivot its vectors and the places it has with them."""
 
@@ -81,19 +88,22 @@ def nearest_vectors(table: DataFrame, queries: str, k: int = 20, share: float =
     vectors = vectors.filter(F.col("width") == width)
     sample = vectors.orderBy(F.xxhash64("vec_id"), "vec_id").limit(PIVOTS).select("embedding").toArrow()
     pivots = matrix(sample["embedding"]) if sample.num_rows else np.ones((1, width))
-    pivots = pivots / np.linalg.norm(pivots, axis=1, keepdims=True)
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        last, index, ids, x = None, None, None, None
+        last, index, ids, x, seen = None, None, None, None, None
         for batch in batches:
             for row in batch.to_pylist():
                 if row["block"] != last:
                     last, ids, x = row["block"], np.array(row["block_ids"]), from_bytes(row["block_vectors"], width)
-                    index = PivotIndex(pivot_order(x, pivots), len(pivots))
+                    longest = np.linalg.norm(x, axis=1).max()
+                    seen = lifted(pivots, longest)
+                    seen /= np.linalg.norm(seen, axis=1, keepdims=True)
+                    index = PivotIndex(pivot_order(lifted(x, longest), seen), len(seen))
                 own = from_bytes(row["part_vectors"], width)
+                orders = pivot_order(np.column_stack([own, np.zeros(len(own))]), seen)
                 count = max(50 * k, int(share * len(ids)))
                 out = []
-                for query, vector, order in zip(row["part_ids"], own, pivot_order(own, pivots), strict=True):
+                for query, vector, order in zip(row["part_ids"], own, orders, strict=True):
                     near = index.candidates(order, count)
                     near = near[ids[near] != query]
                     score = np.einsum("kd,d->k", x[near], vector)  # copies score alike at every place

@@ -105,6 +105,16 @@ def test_recall_on_a_full_block_with_a_large_group():
     assert np.mean(hits) >= 0.9
 
 
+def test_recall_for_vectors_of_very_different_lengths(spark):
+    rng = np.random.default_rng(6)
+    x = rng.normal(size=(40, 32))[rng.integers(0, 40, 6000)] + 0.7 * rng.normal(size=(6000, 32))
+    x *= np.exp(rng.normal(size=(6000, 1)))
+    data = spark.createDataFrame([(i, v.tolist(), 1) for i, v in enumerate(x)], SCHEMA)
+    got = nearest_vectors(data, "vec_id % 50 = 0").groupBy("query_id").agg({"vec_id": "collect_list"}).collect()
+    hits = [np.isin([i for i in np.argsort(-(x @ x[query])) if i != query][:20], found).mean() for query, found in got]
+    assert len(hits) == 120 and np.mean(hits) >= 0.9
+
+
 def test_empty_table(spark):
     empty = spark.createDataFrame([], SCHEMA)
     assert near_duplicate_vectors(empty).count() == 0
