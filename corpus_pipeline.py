@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from sentiflow.llm import ngram_join, packing, quality, secret_scan
-from sentiflow.llm.components import stored
+from sentiflow.llm.components import free_name, stored
 from sentiflow.llm.subwords import tokenizer_path
 
 #: Documents below this probability of good quality are rejected.
@@ -13,24 +13,26 @@ LEAST_QUALITY = 0.3
 
 
 def keep_good_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that the quality classifier rejects; it learns from table ``labels``."""
+    """Drop the documents that the quality classifier rejects; it learns from table ``labels``.  A null
+    text is judged as an empty one, and repeated rows alike."""
     model = quality.fit(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
-    scored = quality.score_texts(docs, model, "_quality_score")  # documents may have a score of their own
-    return scored.filter(f"_quality_score >= {LEAST_QUALITY}").drop("_quality_score")
+    score = free_name(docs, "quality")
+    return quality.score_texts(docs, model, score).filter(f"{score} >= {LEAST_QUALITY}").drop(score)
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group of near duplicates."""
+    """Keep one document of each group of near duplicates; texts without words all stay, but for
+    repeated rows."""
     return ngram_join.one_of_each(docs)
 
 
 def hide_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace credentials in the texts."""
+    """Replace credentials in the texts; null texts stay null."""
     return secret_scan.redact_secrets(docs)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Places of all documents in training sequences of 4,096 tokens."""
+    """Places of all documents in training sequences of 4,096 tokens; a null text is empty."""
     return packing.pack_texts(docs, tokenizer_path("word_bpe_49k.json"))
 
 
