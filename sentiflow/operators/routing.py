@@ -55,13 +55,15 @@ def compare_arrivals(facts: DataFrame) -> DataFrame:
     return r.withColumn("duplicate", F.coalesce(F.col("_copies__content") > 1, F.lit(False))).drop("_copies__content")
 
 
-def assess(broker: DataFrame, **more: Column) -> DataFrame:
-    """All findings over distinct broker records.
+def stored_facts(broker: DataFrame, **more: Column) -> DataFrame:
+    """``record_facts`` of distinct records, stored: payloads are parsed once, in the scan, and copies
+    of a record are dropped on the narrow findings."""
+    return stored_once(distinct_records(record_facts(broker, **more)), "record_facts")
 
-    Payloads are parsed once, in the scan; copies of a record are dropped on the narrow
-    findings, which are stored before records are compared with each other.
-    """
-    return compare_arrivals(stored_once(distinct_records(record_facts(broker, **more)), "record_facts"))
+
+def assess(broker: DataFrame, **more: Column) -> DataFrame:
+    """All findings over distinct broker records, those that compare records included."""
+    return compare_arrivals(stored_facts(broker, **more))
 
 
 def failed_checks(assessed: DataFrame) -> DataFrame:

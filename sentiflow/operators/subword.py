@@ -188,12 +188,14 @@ def encode_column(pretoken_lists: Column, merges: list[tuple[str, str]], vocab:
     ranks = {(left, right): i for i, (left, right) in enumerate(merges)}
     ids = {token: i for i, token in enumerate(vocab)}
 
-    @F.pandas_udf("tokens array<string>, token_ids array<int>")
-    def encode(lists: pd.Series) -> pd.DataFrame:
-        enc = encoder(ranks, ids.keys())
-        tokens = [None if ws is None else [t for w in ws for t in enc(w)] for ws in lists]
-        return pd.DataFrame({"tokens": tokens,
-                             "token_ids": [None if ts is None else [ids[t] for t in ts] for ts in tokens]})
+    def encode_lists(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        enc = encoder(ranks, ids.keys())  # with its cache of words, for all batches of a task
+        for lists in batches:
+            tokens = [None if ws is None else [t for w in ws for t in enc(w)] for ws in lists]
+            yield pd.DataFrame({"tokens": tokens,
+                                "token_ids": [None if ts is None else [ids[t] for t in ts] for ts in tokens]})
+
+    encode = F.pandas_udf(encode_lists, "tokens array<string>, token_ids array<int>")
 
     return encode(pretoken_lists)
 
@@ -269,7 +271,10 @@ def train_bpe_bounded(counts: DataFrame, vocab_target: int = VOCAB_TARGET, local
         return train_bpe(counts, vocab_target)
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        pdf = pd.concat(list(batches), ignore_index=True)
+        parts = list(batches)
+        if not parts:  # an empty corpus
+            return
+        pdf = pd.concat(parts, ignore_index=True)
         merges = sequential_merges(pdf["pretoken"].tolist(), pdf["occurrences"].astype("int64").tolist(),
                                    vocab_target)
         yield pd.DataFrame(merges, columns=["rank", "left", "right", "pair_count"])

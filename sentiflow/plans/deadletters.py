@@ -1,4 +1,4 @@
-"""Dead-letter store jobs and landing of raw topic records."""
+"""Dead-letter store jobs."""
 
 from __future__ import annotations
 
@@ -7,16 +7,12 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sentiflow.functions.timeparse import utc_day
 from sentiflow.operators import deadletters as D
-from sentiflow.operators.landing import merge_into, record_offsets
 from sentiflow.operators.repairs import correct_letters
 from sentiflow.sources.storage import run_folder, stored_once
 from sentiflow.sources.tables import read_table, table_path
 from sentiflow.sources.topic import publish_folder
 
-RECORD_KEY = ["topic", "partition", "offset"]
-
 # SQL (DuckDB dialect) stating what dead_letter_retry_schedule returns.
 RETRY_SCHEDULE_SQL = """
 SELECT letter_id, error_type, retry_count,
@@ -60,16 +56,3 @@ def auto_correct_dead_letters(spark: SparkSession, base: str, output_root: str |
 
 def dead_letter_breakdown(spark: SparkSession, base: str) -> DataFrame:
     return D.breakdown(read_table(spark, base, "dead_letters"))
-
-
-def land_broker_records(spark: SparkSession, base: str, landing_path: str | None = None) -> DataFrame:
-    """Land raw records into a day-partitioned table, once per (topic, partition, offset).
-    A repeated or overlapping load adds only what is new; the last landed offset per
-    partition is kept under ``offsets``."""
-    root = landing_path or run_folder(spark, "landed_records")
-    table, offsets = os.path.join(root, "table"), os.path.join(root, "offsets")
-    records = read_table(spark, base, "broker_records").select(
-        "topic", "partition", "offset", "key", "value", "timestamp", utc_day(F.col("timestamp")).alias("day"))
-    merge_into(spark, records, table, RECORD_KEY)
-    record_offsets(spark, records, offsets)
-    return spark.read.parquet(table).select("topic", "partition", "offset", "key", "value", "timestamp", "day")

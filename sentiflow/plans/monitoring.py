@@ -103,4 +103,4 @@ def compact_prediction_log(spark: SparkSession, base: str, table_path: str | Non
     path = table_path or os.path.join(run_folder(spark, "prediction_log_table"), "table")
     log = read_table(spark, base, "prediction_log").withColumn("day", day_of_local_iso(F.col("timestamp")))
     merge_into(spark, log, path, ["pred_id"])
-    return spark.read.parquet(path).select("pred_id", *PREDICTION_FIELDS, "day")
+    return spark.read.schema(log.schema).parquet(path).select("pred_id", *PREDICTION_FIELDS, "day")

@@ -11,11 +11,12 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sentiflow.functions import jsonfields as J
-from sentiflow.functions.timeparse import bucket_start, seconds_between, utc_day
+from sentiflow.functions.timeparse import MICROS_PER_SECOND, bucket_start, seconds_between, utc_day
 from sentiflow.operators import anomalies as A
 from sentiflow.operators import validation as V
+from sentiflow.operators.quantiles import exact_percentile
 from sentiflow.operators.records import RECORD_KEY, distinct_records, message_records
-from sentiflow.operators.routing import assess, route
+from sentiflow.operators.routing import assess, compare_arrivals, route, stored_facts
 from sentiflow.operators.windows import count_spine, window_spine
 from sentiflow.sources.storage import run_folder, stored_once
 from sentiflow.sources.tables import read_table
@@ -327,28 +328,27 @@ def daily_quality_trend(spark: SparkSession, base: str) -> DataFrame:
 def quality_alerts(spark: SparkSession, base: str, window_seconds: int = 3600) -> DataFrame:
     """Per-hour severity and reasons from score, error rate, traffic, latency P95,
     anomaly rate and sentiment drift."""
-    facts = assess(_broker(spark, base), sentiment_label=J.string_value(F.col("_msg"), "sentiment_label"))
-    r = route(A.add_out_of_order(facts).withColumn("out_of_order", F.coalesce("out_of_order", F.lit(False))))
+    facts = stored_facts(_broker(spark, base), sentiment_label=J.string_value(F.col("_msg"), "sentiment_label"))
+    r = route(A.add_out_of_order(compare_arrivals(facts)).withColumn("out_of_order", F.coalesce("out_of_order", F.lit(False))))
     flags = A.CONTENT_FLAGS + A.TEMPORAL_FLAGS
-    r = r.withColumn("window_start", bucket_start(F.col("timestamp"), window_seconds))
-    latency = F.when(F.col("event_time").isNotNull(), seconds_between(F.col("timestamp"), F.col("event_time")))
-    hourly = r.groupBy("window_start").agg(
+    window = bucket_start(F.col("timestamp"), window_seconds).alias("window_start")
+    hourly = r.groupBy(window).agg(
         F.count(F.lit(1)).alias("records"),
         F.count_if(F.col("route") == "valid").alias("_valid"),
         F.count_if(F.col("route") == "dead").alias("_dead"),
         F.count_if(A.any_flag(flags)).alias("_anom"),
-        F.percentile(latency, 0.95).alias("p95"),
     )
+    waits = facts.select(window, (F.unix_micros("timestamp") - F.unix_micros("event_time")).alias("wait"))
+    p95 = exact_percentile(waits, "window_start", "wait", 0.95).select(
+        "window_start", (F.col("percentile") / MICROS_PER_SECOND).alias("p95"))
     baseline = _baseline(spark, base).filter(F.col("dimension") == "sentiment_label")
-    obs = (
-        r.select("window_start", F.lit("sentiment_label").alias("dimension"),
-                 F.col("sentiment_label").alias("category"))
-        .filter(F.col("category").isNotNull())
-        .groupBy("window_start", "dimension", "category").agg(F.count(F.lit(1)).alias("n"))
-    )
+    obs = facts.filter(F.col("sentiment_label").isNotNull()).groupBy(
+        window, F.lit("sentiment_label").alias("dimension"), F.col("sentiment_label").alias("category")).agg(
+        F.count(F.lit(1)).alias("n"))
     drift = category_drift(obs, baseline, ["window_start"]).select("window_start", "drift")
-    spine = window_spine(spark, r, "timestamp", window_seconds)
-    m = spine.join(hourly, "window_start", "left").join(drift, "window_start", "left")
+    m = window_spine(spark, facts, "timestamp", window_seconds)
+    for part in (hourly, p95, drift):
+        m = m.join(part, "window_start", "left")
     m = m.withColumn("records", F.coalesce(F.col("records"), F.lit(0)))
     m = (
         m.withColumn("score", F.try_divide(100.0 * F.col("_valid"), F.col("records")))

@@ -80,9 +80,9 @@ def test_compaction_is_idempotent(spark, small):
 
 
 def test_landing_is_idempotent(spark, small):
-    from sentiflow.plans import deadletters
+    from sentiflow.plans import landing
 
-    landed = deadletters.land_broker_records(spark, small)
+    landed = landing.land_broker_records(spark, small)
     distinct = spark.read.parquet(f"{small}/broker_records.parquet").select("topic", "partition", "offset").distinct()
     assert landed.count() == distinct.count() == landed.select("topic", "partition", "offset").distinct().count()
 
