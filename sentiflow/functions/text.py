@@ -50,6 +50,12 @@ def clean_social(text: Column) -> Column:
     return F.trim(F.lower(t))
 
 
+def hashtags(text: Column) -> Column:
+    """Distinct lower-case hashtags of a text outside URLs, without their #; a null text has none."""
+    t = F.regexp_replace(F.coalesce(text, F.lit("")), rf"(?:http|www)[^{WS}]+", "")
+    return F.array_distinct(F.regexp_extract_all(F.lower(t), F.lit(rf"#([{WORD}]+)"), 1))
+
+
 def clean_letters(text: Column) -> Column:
     """Trainer cleaner: lowercase, then delete everything but a-z and ASCII whitespace.
 

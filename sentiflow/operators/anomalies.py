@@ -138,27 +138,6 @@ def future(event_time: Column, broker_time: Column) -> Column:
     return F.coalesce(event_time > broker_time, F.lit(False))
 
 
-def add_content_flags(df: DataFrame) -> DataFrame:
-    """short_text, bad_chars, duplicate, malformed_url (needs add_duplicate_content)."""
-    out = add_url_checks(df)
-    return (
-        out.withColumn("short_text", short_text())
-        .withColumn("bad_chars", bad_chars())
-        .withColumn("malformed_url", ~F.col("urls_ok"))
-    )
-
-
-def add_temporal_flags(df: DataFrame, block_size: int = 1 << 20) -> DataFrame:
-    """late, future, invalid, out_of_order (adds event_time and the ordering columns)."""
-    out = add_out_of_order(add_event_time(df), block_size)
-    return (
-        out.withColumn("late", late(F.col("event_time"), F.col("timestamp")))
-        .withColumn("future", future(F.col("event_time"), F.col("timestamp")))
-        .withColumn("invalid", F.col("event_time").isNull())
-        .withColumn("out_of_order", F.coalesce(F.col("out_of_order"), F.lit(False)))
-    )
-
-
 def any_flag(names: list[str]) -> Column:
     out = F.lit(False)
     for n in names:

@@ -52,8 +52,8 @@ def encode_messages(messages: DataFrame, clock: Column | None = None) -> DataFra
     return messages.select(F.encode(key, "UTF-8").alias("key"), F.encode(value, "UTF-8").alias("value"))
 
 
-def decode_messages(records: DataFrame) -> DataFrame:
-    """Broker records -> wire fields, keeping key and broker time.
+def decode_messages(records: DataFrame, **more: Column) -> DataFrame:
+    """Broker records -> wire fields, keeping key and broker time, and ``more`` columns over the record.
 
     Invalid UTF-8 bytes become U+FFFD; a value that is not a JSON object leaves all five
     fields null; a non-integer ``sentiment`` is null without affecting the other fields.
@@ -63,7 +63,8 @@ def decode_messages(records: DataFrame) -> DataFrame:
         lenient_text(F.col("key")).alias("kafka_key"),
         data.alias("_data"),
         F.col("timestamp").alias("kafka_timestamp"),
-    ).select("kafka_key", *[F.col(f"_data.{c}").alias(c) for c in WIRE_FIELDS], "kafka_timestamp")
+        *[c.alias(name) for name, c in more.items()],
+    ).select("kafka_key", *[F.col(f"_data.{c}").alias(c) for c in WIRE_FIELDS], "kafka_timestamp", *more)
 
 
 def process_messages(decoded: DataFrame, min_length: int = 3, clock: Column | None = None) -> DataFrame:

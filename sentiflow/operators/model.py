@@ -21,6 +21,7 @@ from pyspark.ml.feature import (
     StopWordsRemover,
     StringIndexer,
 )
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -138,6 +139,14 @@ def predict(model: PipelineModel, df: DataFrame, text_col: str) -> DataFrame:
     return out.drop(MODEL_INPUT, *_INTERNAL)
 
 
+def add_positive_probability(model: PipelineModel, df: DataFrame, text_col: str, name: str) -> DataFrame:
+    """Add the probability, 0 to 1, that ``text_col`` is positive; null text counts as ''."""
+    labels = next(s for s in model.stages if isinstance(s, IndexToString)).getLabels()
+    out = model.transform(df.withColumn(MODEL_INPUT, F.coalesce(F.col(text_col), F.lit(""))))
+    positive = vector_to_array("_prob")[labels.index("1")] if "1" in labels else F.lit(0.0)
+    return out.withColumn(name, positive).drop(MODEL_INPUT, "predicted", *_INTERNAL)
+
+
 def save_model(model: PipelineModel, path: str) -> None:
     model.write().overwrite().save(path)
 

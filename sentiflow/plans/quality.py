@@ -111,19 +111,21 @@ def _rate_table(flagged: DataFrame, flags: list[str], threshold: float, seconds:
     )
 
 
+def _with_order(facts: DataFrame) -> DataFrame:
+    """Findings with ``out_of_order``, false for records without event time."""
+    return A.add_out_of_order(facts).withColumn("out_of_order", F.coalesce("out_of_order", F.lit(False)))
+
+
 def content_anomaly_rates(spark: SparkSession, base: str, threshold: float = 0.05) -> DataFrame:
-    r = A.add_content_flags(A.add_duplicate_content(message_records(_broker(spark, base))))
-    return _rate_table(r, A.CONTENT_FLAGS, threshold)
+    return _rate_table(assess(_broker(spark, base)), A.CONTENT_FLAGS, threshold)
 
 
 def temporal_anomaly_rates(spark: SparkSession, base: str, threshold: float = 0.01) -> DataFrame:
-    r = A.add_temporal_flags(message_records(_broker(spark, base)))
-    return _rate_table(r, A.TEMPORAL_FLAGS, threshold)
+    return _rate_table(_with_order(stored_facts(_broker(spark, base))), A.TEMPORAL_FLAGS, threshold)
 
 
 def anomaly_rate_by_type(spark: SparkSession, base: str, target_pct: float = 2.0) -> DataFrame:
-    r = A.add_content_flags(A.add_duplicate_content(message_records(_broker(spark, base))))
-    r = A.add_temporal_flags(r)
+    r = _with_order(assess(_broker(spark, base)))
     flags = A.CONTENT_FLAGS + A.TEMPORAL_FLAGS
     totals = r.agg(F.count(F.lit(1)).alias("records"),
                    *[F.count_if(F.col(f)).alias(f) for f in flags],
@@ -329,7 +331,7 @@ def quality_alerts(spark: SparkSession, base: str, window_seconds: int = 3600) -
     """Per-hour severity and reasons from score, error rate, traffic, latency P95,
     anomaly rate and sentiment drift."""
     facts = stored_facts(_broker(spark, base), sentiment_label=J.string_value(F.col("_msg"), "sentiment_label"))
-    r = route(A.add_out_of_order(compare_arrivals(facts)).withColumn("out_of_order", F.coalesce("out_of_order", F.lit(False))))
+    r = route(_with_order(compare_arrivals(facts)))
     flags = A.CONTENT_FLAGS + A.TEMPORAL_FLAGS
     window = bucket_start(F.col("timestamp"), window_seconds).alias("window_start")
     hourly = r.groupBy(window).agg(
