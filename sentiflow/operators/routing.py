@@ -47,14 +47,18 @@ def record_facts(broker: DataFrame, **more: Column) -> DataFrame:
     )
 
 
-def compare_arrivals(facts: DataFrame) -> DataFrame:
-    """Add what needs other records: the first arrival of each id and of each content, and
-    ``duplicate`` for content that several records share.  ``facts`` is read more than once."""
-    r = A.add_first_arrival(facts, "id", "_first_id").drop("_copies_id")
-    r = A.add_first_arrival(r, "_content", "_first_content")
+def compare_contents(facts: DataFrame) -> DataFrame:
+    """Add the first arrival of each content, and ``duplicate`` for content that several records share.
+    ``facts`` is read more than once."""
+    r = A.add_first_arrival(facts, "_content", "_first_content")
     return r.withColumn("duplicate", F.coalesce(F.col("_copies__content") > 1, F.lit(False))).drop("_copies__content")
 
 
+def compare_arrivals(facts: DataFrame) -> DataFrame:
+    """Add what needs other records: the first arrival of each id, and what ``compare_contents`` adds."""
+    return compare_contents(A.add_first_arrival(facts, "id", "_first_id").drop("_copies_id"))
+
+
 def stored_facts(broker: DataFrame, **more: Column) -> DataFrame:
     """``record_facts`` of distinct records, stored: payloads are parsed once, in the scan, and copies
     of a record are dropped on the narrow findings."""

@@ -15,8 +15,8 @@ from sentiflow.functions.timeparse import MICROS_PER_SECOND, bucket_start, secon
 from sentiflow.operators import anomalies as A
 from sentiflow.operators import validation as V
 from sentiflow.operators.quantiles import exact_percentile
-from sentiflow.operators.records import RECORD_KEY, distinct_records, message_records
-from sentiflow.operators.routing import assess, compare_arrivals, route, stored_facts
+from sentiflow.operators.records import ARRIVAL, RECORD_KEY, distinct_records, message_records
+from sentiflow.operators.routing import assess, compare_arrivals, compare_contents, record_facts, route, stored_facts
 from sentiflow.operators.windows import count_spine, window_spine
 from sentiflow.sources.storage import run_folder, stored_once
 from sentiflow.sources.tables import read_table
@@ -116,16 +116,23 @@ def _with_order(facts: DataFrame) -> DataFrame:
     return A.add_out_of_order(facts).withColumn("out_of_order", F.coalesce("out_of_order", F.lit(False)))
 
 
+def _anomaly_facts(spark: SparkSession, base: str) -> DataFrame:
+    """What the anomaly flags need of each record, stored; no other rule is worked out for them."""
+    flags = ["short_text", "bad_chars", "malformed_url", "late", "future", "invalid"]
+    facts = record_facts(_broker(spark, base)).select(*ARRIVAL, "event_time", "_content", *flags)
+    return stored_once(distinct_records(facts), "anomaly_facts")
+
+
 def content_anomaly_rates(spark: SparkSession, base: str, threshold: float = 0.05) -> DataFrame:
-    return _rate_table(assess(_broker(spark, base)), A.CONTENT_FLAGS, threshold)
+    return _rate_table(compare_contents(_anomaly_facts(spark, base)), A.CONTENT_FLAGS, threshold)
 
 
 def temporal_anomaly_rates(spark: SparkSession, base: str, threshold: float = 0.01) -> DataFrame:
-    return _rate_table(_with_order(stored_facts(_broker(spark, base))), A.TEMPORAL_FLAGS, threshold)
+    return _rate_table(_with_order(_anomaly_facts(spark, base)), A.TEMPORAL_FLAGS, threshold)
 
 
 def anomaly_rate_by_type(spark: SparkSession, base: str, target_pct: float = 2.0) -> DataFrame:
-    r = _with_order(assess(_broker(spark, base)))
+    r = _with_order(compare_contents(_anomaly_facts(spark, base)))
     flags = A.CONTENT_FLAGS + A.TEMPORAL_FLAGS
     totals = r.agg(F.count(F.lit(1)).alias("records"),
                    *[F.count_if(F.col(f)).alias(f) for f in flags],
