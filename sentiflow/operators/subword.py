@@ -1,18 +1,4 @@
-"""Byte-pair-encoding subword vocabulary learned and applied on Spark.
-
-Pre-tokens are counted with one aggregation over the corpus.  Training then works on
-the distinct pre-token table, which stays distributed: each round counts adjacent
-symbol pairs with a shuffle aggregation, brings only the top candidate pairs to the
-driver, picks a batch of merges that the one-merge-at-a-time algorithm would make in
-the same order, and rewrites the symbol arrays on executors.
-
-A batch holds the leading candidates that share no symbol with each other and whose
-count is strictly above that of the first candidate that does share one; every merged
-string but the last must be new to the vocabulary.  Counts of pairs untouched by a
-merge do not change, and any pair a merge creates or alters counts no more than a
-pair sharing a symbol with it, so each batched merge is still the top pair when its
-turn comes.  Ties follow (count desc, left, right) in code-point order.
-"""
+"""Byte-pair-encoding subwords: pre-tokens, their counts, and encoding with learned merges."""
 
 from __future__ import annotations
 
@@ -25,7 +11,6 @@ from pyspark.sql import functions as F
 from sentiflow.functions.text import fold_accents
 
 PAD, UNK = "[PAD]", "[UNK]"
-VOCAB_TARGET = 30_000
 _WORD = r"\p{IsAlphabetic}\p{M}\p{Nd}\p{Pc}"
 _WS = r"\p{IsWhite_Space}"
 # Maximal runs of word characters, or of characters that are neither word nor space.
@@ -50,102 +35,17 @@ def characters(word: Column) -> Column:
     return F.regexp_extract_all(word, F.lit("(?s)."), 0)
 
 
-def _pair_counts(words: DataFrame) -> DataFrame:
-    n = F.size("syms") - 1
-    pairs = F.arrays_zip(F.slice("syms", 1, n).alias("l"), F.slice("syms", 2, n).alias("r"))
-    return (
-        words.select("occurrences", F.explode(pairs).alias("p"))
-        .groupBy(F.col("p.l").alias("left"), F.col("p.r").alias("right"))
-        .agg(F.sum("occurrences").alias("pair_count"))
-    )
-
-
-def choose_batch(candidates: list[tuple[str, str, int]], vocab: set[str], room: int,
-                 complete: bool = False) -> list[tuple[str, str, int]]:
-    """Merges from the sorted candidate list that sequential BPE would make next, in order.
-    ``complete`` says the list holds every pair, not just the leading ones."""
-    if not candidates or room <= 0:
-        return []
-    chosen = [candidates[0]]
-    used = {candidates[0][0], candidates[0][1]}
-    new_tokens = 0 if candidates[0][0] + candidates[0][1] in vocab else 1
-    if new_tokens == 0 or new_tokens >= room:
-        return chosen
-    threshold = 0 if complete else candidates[-1][2]
-    tentative = []
-    for left, right, count in candidates[1:]:
-        if left in used or right in used:
-            threshold = count
-            break
-        tentative.append((left, right, count))
-        used.update((left, right))
-    for left, right, count in tentative:
-        if count <= threshold:
-            break
-        chosen.append((left, right, count))
-        if left + right in vocab:
-            break
-        new_tokens += 1
-        if new_tokens >= room:
-            break
-    return chosen
-
-
-def _apply_batch(merges: dict[tuple[str, str], str]):
-    def rewrite(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for pdf in batches:
-            out = []
-            for syms in pdf["syms"]:
-                s = list(syms)
-                res, i = [], 0
-                while i < len(s):
-                    if i + 1 < len(s) and (s[i], s[i + 1]) in merges:
-                        res.append(merges[(s[i], s[i + 1])])
-                        i += 2
-                    else:
-                        res.append(s[i])
-                        i += 1
-                out.append(res)
-            yield pd.DataFrame({"pretoken": pdf["pretoken"], "occurrences": pdf["occurrences"], "syms": out})
-    return rewrite
-
-
-def train_bpe(counts: DataFrame, vocab_target: int = VOCAB_TARGET, candidates: int = 2048,
-              checkpoint_every: int = 8) -> tuple[list[str], list[tuple[int, str, str, int]]]:
-    """Learn merges from (pretoken, occurrences).  Returns the vocabulary (special tokens,
-    characters in code-point order, then merged strings) and (rank, left, right, count)."""
-    spark = counts.sparkSession
-    chars = [r["c"] for r in counts.select(F.explode(characters(F.col("pretoken"))).alias("c"))
-             .distinct().orderBy("c").collect()]
-    vocab_list = [PAD, UNK] + [c for c in chars if c not in (PAD, UNK)]
-    vocab = set(vocab_list)
-    words = counts.select("pretoken", "occurrences", characters(F.col("pretoken")).alias("syms")).filter(
-        F.size("syms") >= 2)
-    parts = max(1, min(spark.sparkContext.defaultParallelism, 64))
-    words = words.repartition(parts).checkpoint()
-    merges: list[tuple[int, str, str, int]] = []
-    rounds = 0
-    while len(vocab) < vocab_target:
-        top = (_pair_counts(words).orderBy(F.desc("pair_count"), "left", "right").limit(candidates).collect())
-        if not top:
-            break
-        batch = choose_batch([(r["left"], r["right"], int(r["pair_count"])) for r in top], vocab,
-                             vocab_target - len(vocab), complete=len(top) < candidates)
-        mapping = {}
-        for left, right, count in batch:
-            merges.append((len(merges) + 1, left, right, count))
-            mapping[(left, right)] = left + right
-            if left + right not in vocab:
-                vocab.add(left + right)
-                vocab_list.append(left + right)
-        nxt = words.mapInPandas(_apply_batch(mapping), words.schema).filter(F.size("syms") >= 2)
-        rounds += 1
-        nxt = nxt.checkpoint() if rounds % checkpoint_every == 0 else nxt.persist()
-        nxt.count()
-        words.unpersist()
-        words = nxt
-    words.unpersist()
-    return vocab_list, merges
+def join_pair(symbols: list[str], pair: tuple[str, str]) -> list[str]:
+    """Replace the pair by one symbol, from left to right."""
+    out, i = [], 0
+    while i < len(symbols):
+        if symbols[i] == pair[0] and i + 1 < len(symbols) and symbols[i + 1] == pair[1]:
+            out.append(pair[0] + pair[1])
+            i += 2
+        else:
+            out.append(symbols[i])
+            i += 1
+    return out
 
 
 def encoder(merge_ranks: dict[tuple[str, str], int], vocab: Set[str]):
@@ -166,15 +66,7 @@ def encoder(merge_ranks: dict[tuple[str, str], int], vocab: Set[str]):
                     best, best_rank = (syms[i], syms[i + 1]), r
             if best is None:
                 break
-            out, i = [], 0
-            while i < len(syms):
-                if i + 1 < len(syms) and (syms[i], syms[i + 1]) == best:
-                    out.append(syms[i] + syms[i + 1])
-                    i += 2
-                else:
-                    out.append(syms[i])
-                    i += 1
-            syms = out
+            syms = join_pair(syms, best)
         if len(cache) < 200_000:
             cache[word] = syms
         return syms
@@ -198,95 +90,3 @@ def encode_column(pretoken_lists: Column, merges: list[tuple[str, str]], vocab:
     encode = F.pandas_udf(encode_lists, "tokens array<string>, token_ids array<int>")
 
     return encode(pretoken_lists)
-
-
-def sequential_merges(words: list[str], counts: list[int], vocab_target: int = VOCAB_TARGET,
-                      initial_vocab: int | None = None) -> list[tuple[int, str, str, int]]:
-    """One-merge-at-a-time BPE over an in-memory pre-token table, with incremental pair
-    counts and a lazy max-heap, so each merge only touches the words that hold the pair."""
-    import heapq
-    from collections import defaultdict
-
-    syms = [list(w) for w in words]
-    vocab = {PAD, UNK} | {c for w in words for c in w}
-    size = initial_vocab if initial_vocab is not None else len(vocab)
-    pair_count: dict[tuple[str, str], int] = defaultdict(int)
-    holders: dict[tuple[str, str], set[int]] = defaultdict(set)
-    for i, s in enumerate(syms):
-        for p in zip(s, s[1:]):
-            pair_count[p] += counts[i]
-            holders[p].add(i)
-    heap = [(-c, a, b) for (a, b), c in pair_count.items()]
-    heapq.heapify(heap)
-    merges: list[tuple[int, str, str, int]] = []
-    while size < vocab_target and heap:
-        negc, a, b = heapq.heappop(heap)
-        if pair_count.get((a, b), 0) != -negc or negc == 0:
-            continue
-        joined = a + b
-        merges.append((len(merges) + 1, a, b, -negc))
-        changed = set()
-        for i in list(holders[(a, b)]):
-            old = syms[i]
-            new, k = [], 0
-            while k < len(old):
-                if k + 1 < len(old) and old[k] == a and old[k + 1] == b:
-                    new.append(joined)
-                    k += 2
-                else:
-                    new.append(old[k])
-                    k += 1
-            for p in zip(old, old[1:]):
-                pair_count[p] -= counts[i]
-                holders[p].discard(i)
-                changed.add(p)
-            for p in zip(new, new[1:]):
-                pair_count[p] += counts[i]
-                holders[p].add(i)
-                changed.add(p)
-            syms[i] = new
-        for p in changed:
-            c = pair_count[p]
-            if c > 0:
-                heapq.heappush(heap, (-c, p[0], p[1]))
-            else:
-                pair_count.pop(p, None)
-                holders.pop(p, None)
-        if joined not in vocab:
-            vocab.add(joined)
-            size += 1
-    return merges
-
-
-def train_bpe_bounded(counts: DataFrame, vocab_target: int = VOCAB_TARGET, local_limit: int = 500_000):
-    """Train BPE, choosing the execution by the checked size of the pre-token table.
-
-    Up to ``local_limit`` distinct pre-tokens the sequential algorithm runs inside one
-    executor task (the table is small by that check; the corpus-scale work, counting
-    pre-tokens, has already been done by a distributed aggregation).  Above it, the
-    batched distributed rounds of ``train_bpe`` are used.
-    """
-    distinct = counts.count()
-    if distinct > local_limit:
-        return train_bpe(counts, vocab_target)
-
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        parts = list(batches)
-        if not parts:  # an empty corpus
-            return
-        pdf = pd.concat(parts, ignore_index=True)
-        merges = sequential_merges(pdf["pretoken"].tolist(), pdf["occurrences"].astype("int64").tolist(),
-                                   vocab_target)
-        yield pd.DataFrame(merges, columns=["rank", "left", "right", "pair_count"])
-
-    merges_df = counts.coalesce(1).mapInPandas(run, "rank INT, left STRING, right STRING, pair_count BIGINT")
-    merges = [(r["rank"], r["left"], r["right"], r["pair_count"]) for r in merges_df.orderBy("rank").collect()]
-    chars = [r["c"] for r in counts.select(F.explode(characters(F.col("pretoken"))).alias("c"))
-             .distinct().orderBy("c").collect()]
-    vocab_list = [PAD, UNK] + [c for c in chars if c not in (PAD, UNK)]
-    seen = set(vocab_list)
-    for _, left, right, _ in merges:
-        if left + right not in seen:
-            seen.add(left + right)
-            vocab_list.append(left + right)
-    return vocab_list, merges

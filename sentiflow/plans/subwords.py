@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sentiflow.operators import subword as S
+from sentiflow.operators.subword_training import train_bpe
 from sentiflow.sources.storage import input_signature, keyed_folder, path_exists, stored_once
 from sentiflow.sources.tables import read_table, table_path
 
@@ -32,7 +33,7 @@ def trained_vocabulary(spark: SparkSession, base: str):
     """(vocab, merges) learned from ``base``'s training corpus, trained once and stored."""
     path = _vocab_path(spark, base)
     if not path_exists(spark, os.path.join(path, "merges", "_SUCCESS")):
-        vocab, merges = S.train_bpe_bounded(S.pretoken_counts(read_table(spark, base, "train_corpus")))
+        vocab, merges = train_bpe(S.pretoken_counts(read_table(spark, base, "train_corpus")))
         store_vocabulary(spark, vocab, merges, path)
     vocab_rows = spark.read.parquet(os.path.join(path, "vocab")).orderBy("token_id").collect()
     merge_rows = spark.read.parquet(os.path.join(path, "merges")).orderBy("rank").collect()

@@ -1,18 +1,13 @@
-"""BPE: the incremental and the distributed trainers against a naive one-merge-at-a-time
-version written here, on a small corpus built in the test."""
+"""BPE training against a naive version written here that counts all pairs again after each
+merge, on small corpora built in the test."""
 
 import collections
+import random
 
+import pytest
 
-
-from sentiflow.operators.subword import (
-    UNK,
-    choose_batch,
-    encoder,
-    pretoken_counts,
-    sequential_merges,
-    train_bpe,
-)
+from sentiflow.operators.subword import UNK, encoder, pretoken_counts
+from sentiflow.operators.subword_training import Pieces, Unseen, cut_word, next_merges, rewrite_word, train_bpe
 
 # Made-up sentences with accents, symbols and repeated words.
 SENTENCES = ["Hola, mañana!! lo hago", "the cat sat on the mat", "the hat", "ÉTÉ été ete...", "aaa aaaa a_b 12 12",
@@ -58,27 +53,54 @@ def test_pretokens(spark):
     assert not any(" " in k for k in got)
 
 
-def test_trainers_match_naive(spark):
+@pytest.mark.parametrize("target, limits", [(40, {}), (30000, {}), (30000, {"most_pairs": 9, "most_pieces": 6})])
+def test_merges_equal_naive_ones(spark, target, limits):
     counts = _counts(spark)
-    table = {r["pretoken"]: r["occurrences"] for r in counts.collect()}
-    expected = naive_bpe(table, 40)
-    assert sequential_merges(list(table), list(table.values()), 40) == expected
-    vocab, merges = train_bpe(counts, 40, candidates=8, checkpoint_every=2)
+    expected = naive_bpe({r["pretoken"]: r["occurrences"] for r in counts.collect()}, target)
+    vocab, merges = train_bpe(counts, target, **limits)
     assert merges == expected
-    assert vocab[:2] == ["[PAD]", "[UNK]"] and len(vocab) <= 40
+    assert vocab[:2] == ["[PAD]", "[UNK]"] and len(set(vocab)) == len(vocab) <= target
 
 
-def test_full_run_matches_naive(spark):
-    counts = _counts(spark)
-    table = {r["pretoken"]: r["occurrences"] for r in counts.collect()}
-    assert sequential_merges(list(table), list(table.values()), 30000) == naive_bpe(table, 30000)
+def test_empty_corpus(spark):
+    assert train_bpe(_counts(spark).limit(0)) == (["[PAD]", "[UNK]"], [])
 
 
-def test_batch_rule_stops_at_conflict():
-    cands = [("a", "b", 10), ("c", "d", 9), ("b", "x", 8), ("e", "f", 8)]
-    assert choose_batch(cands, set(), 100) == [("a", "b", 10), ("c", "d", 9)]
-    ties = [("a", "b", 5), ("c", "d", 5), ("a", "c", 5)]
-    assert choose_batch(ties, set(), 100) == [("a", "b", 5)]
+def passes(counts, target, most_pairs):
+    """Merges of each pass over words held here instead of in a table."""
+    words = {w: list(w) for w in counts}
+    vocabulary = dict.fromkeys(["[PAD]", "[UNK]", *{c for w in counts for c in w}], 0)
+    while len(vocabulary) < target:
+        pairs = collections.Counter()
+        for w, s in words.items():
+            for p in zip(s, s[1:]):
+                pairs[p] += counts[w]
+        ranked = sorted(pairs.items(), key=lambda kv: (-kv[1], kv[0]))
+        if not ranked:
+            break
+        frequent = dict(ranked[:most_pairs])
+        most = ranked[most_pairs][1] if most_pairs < len(ranked) else 0
+        last, n = ranked[:most_pairs][-1]
+        pieces = Pieces((p, counts[w]) for w, s in words.items() for p in cut_word(s, frequent.keys()))
+        new = next_merges(pieces, Unseen(most, last if n == most else None), vocabulary, target)
+        yield new
+        places = collections.defaultdict(list)
+        for i, (a, b, _) in enumerate(new):
+            places[a, b].append(i)
+        words = {w: rewrite_word(s, [m[:2] for m in new], places) for w, s in words.items()}
+
+
+def test_cut_words_settle_the_same_merges():
+    """Words of few letters, with many ties and symbols that merges make in several ways."""
+    rng, batches, merged = random.Random(5), 0, 0
+    for _ in range(400):
+        letters, top = "abcde"[:rng.randint(2, 5)], rng.choice([1, 3, 50, 1000])
+        counts = {"".join(rng.choices(letters, k=rng.randint(1, 9))): rng.randint(1, top) for _ in range(rng.randint(1, 25))}
+        expected, target = naive_bpe(counts, 60), 60
+        found = list(passes(counts, target, rng.choice([1, 2, 4, 8, 16, 99])))
+        assert [m for new in found for m in new] == [m[1:] for m in expected]
+        batches, merged = batches + len(found), merged + len(expected)
+    assert merged > 1.5 * batches
 
 
 def test_encoder_unknown_and_ranks():
