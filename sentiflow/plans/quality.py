@@ -7,7 +7,7 @@ they arrived in and never dropped.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sentiflow.functions import jsonfields as J
@@ -334,6 +334,19 @@ def daily_quality_trend(spark: SparkSession, base: str) -> DataFrame:
     return days.withColumn("delta", F.col("score") - F.lag("score").over(prev))
 
 
+def alert_rules(no_traffic: Column, *, score: Column, error_pct: Column, anomaly_pct: Column, p95: Column,
+                drift: Column) -> tuple[Column, Column]:
+    """Severity of an hour with these figures, and all reasons for it; a null figure gives none."""
+    critical = {"no_traffic": no_traffic, "score_below_90": score < 90, "errors_above_10": error_pct > 10,
+                "p95_above_30s": p95 > 30}
+    warning = {"score_below_95": score < 95, "errors_above_5": error_pct > 5, "anomalies_above_2": anomaly_pct > 2,
+               "drift_above_30": drift > 0.30}
+    serious, all_met = (F.array_compact(F.array(*[F.when(met, F.lit(name)) for name, met in rules.items()]))
+                        for rules in (critical, critical | warning))
+    severity = F.when(F.size(serious) > 0, "critical").when(F.size(all_met) > 0, "warning").otherwise("info")
+    return severity, F.array_sort(all_met)
+
+
 def quality_alerts(spark: SparkSession, base: str, window_seconds: int = 3600) -> DataFrame:
     """Per-hour severity and reasons from score, error rate, traffic, latency P95,
     anomaly rate and sentiment drift."""
@@ -364,25 +377,7 @@ def quality_alerts(spark: SparkSession, base: str, window_seconds: int = 3600) -
         .withColumn("error_pct", F.try_divide(100.0 * F.col("_dead"), F.col("records")))
         .withColumn("anomaly_pct", F.try_divide(100.0 * F.col("_anom"), F.col("records")))
     )
-    critical = [
-        ("no_traffic", F.col("records") == 0),
-        ("score_below_90", F.col("score") < 90),
-        ("errors_above_10", F.col("error_pct") > 10),
-        ("p95_above_30s", F.col("p95") > 30),
-    ]
-    warning = [
-        ("score_below_95", F.col("score") < 95),
-        ("errors_above_5", F.col("error_pct") > 5),
-        ("anomalies_above_2", F.col("anomaly_pct") > 2),
-        ("drift_above_30", F.col("drift") > 0.30),
-    ]
-    def met(rules):
-        return F.array_compact(F.array(*[F.when(F.coalesce(c, F.lit(False)), F.lit(n)) for n, c in rules]))
-    m = m.withColumn("_crit", met(critical)).withColumn("_warn", met(warning))
-    severity = (F.when(F.size("_crit") > 0, F.lit("critical"))
-                .when(F.size("_warn") > 0, F.lit("warning")).otherwise(F.lit("info")))
+    severity, reasons = alert_rules(F.col("records") == 0, **{c: F.col(c) for c in ("score", "error_pct", "anomaly_pct", "p95", "drift")})
     return m.select(
         "window_start", F.col("records").cast("long").alias("records"), "score", "error_pct", "anomaly_pct",
-        F.col("p95").cast("double").alias("p95"), "drift", severity.alias("severity"),
-        F.array_sort(F.concat("_crit", "_warn")).alias("reasons"),
-    )
+        F.col("p95").cast("double").alias("p95"), "drift", severity.alias("severity"), reasons.alias("reasons"))
