@@ -165,18 +165,23 @@ def _graphs(rows: DataFrame) -> DataFrame:
     def build(table: pa.Table) -> pa.Table:
         unit, sink = _unit(matrix(table["embedding"])), io.BytesIO()
         np.savez(sink, *[layer.astype(np.int32) for layer in SmallWorld(unit.astype(np.float32)).layers])
-        one = {c: table[c][:1].combine_chunks() for c in ("label", "width", "shard")}
+        one = {c: table[c][:1].combine_chunks() for c in ("label", "width", "shard", "lanes")}
         ids = pa.array([table["vec_id"].to_pylist()], pa.list_(pa.int64()))
         return pa.table({**one, "ids": ids, "vectors": pa.array([unit.tobytes()], pa.binary()),
                          "graph": pa.array([sink.getvalue()], pa.binary())})
     shards = rows.groupBy("label", "width").agg(F.ceil(F.count("*") / SHARD).alias("n"))
     dealt = rows.join(shards, ["label", "width"]).withColumn("shard", F.expr("CAST(pmod(xxhash64(vec_id), n) AS INT)"))
-    return dealt.select("label", "width", "shard", "vec_id", "embedding").groupBy("label", "width", "shard").applyInArrow(
-        build, "label int, width int, shard int, ids array<long>, vectors binary, graph binary")
+    dealt = dealt.withColumn("lanes", F.ceil(F.sqrt("n")).cast("int"))
+    return dealt.select("label", "width", "shard", "lanes", "vec_id", "embedding").groupBy("label", "width", "shard").applyInArrow(
+        build, "label int, width int, shard int, lanes int, ids array<long>, vectors binary, graph binary")
 
 
 def _links(graphs: DataFrame, least: float) -> DataFrame:
-    """Query shards with the vectors of the same and later shards of their label."""
+    """Query shards with the vectors of the same and later shards of their label.
+
+    The shards of a label are dealt into lanes, on either side of the join, and each pair of lanes
+    meets on its own: as many tasks as shards, for copies of a shard that grow with their root.
+    """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in batch.to_pylist():
@@ -196,9 +201,11 @@ def _links(graphs: DataFrame, least: float) -> DataFrame:
                 ends = a if row["same"] else np.concatenate([a, b])  # within a shard both ends query
                 yield pa.record_batch({"vec_id": nodes, "root": roots, "links": np.bincount(
                     np.searchsorted(nodes, ends), minlength=len(nodes)).astype(np.int64)})
-    own = graphs.select("label", "width", F.col("shard").alias("own"), F.col("ids").alias("own_ids"),
-                        F.col("vectors").alias("own_vectors"))
-    pairs = graphs.join(own, ["label", "width"]).filter("shard <= own").withColumn("same", F.expr("shard = own"))
+    lane, every = F.expr("shard % lanes"), F.explode(F.expr("sequence(0, lanes - 1)"))
+    own = graphs.select("label", "width", every.alias("lane"), lane.alias("own_lane"), F.col("shard").alias("own"),
+                        F.col("ids").alias("own_ids"), F.col("vectors").alias("own_vectors"))
+    asked = graphs.select("*", lane.alias("lane"), every.alias("own_lane"))
+    pairs = asked.join(own, ["label", "width", "lane", "own_lane"]).filter("shard <= own").withColumn("same", F.expr("shard = own"))
     return pairs.select("width", "same", "ids", "vectors", "graph", "own_ids", "own_vectors").mapInArrow(
         run, "vec_id long, root long, links long")
 
