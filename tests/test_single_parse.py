@@ -16,3 +16,7 @@ def parses(df):
 
 def test_latency_histogram(spark, small):
     assert parses(quality.latency_histogram(spark, small)) == 1
+
+
+def test_latency_percentiles(spark, small):
+    assert parses(quality.latency_percentiles(spark, small)) == 1
