@@ -20,3 +20,7 @@ def test_latency_histogram(spark, small):
 
 def test_latency_percentiles(spark, small):
     assert parses(quality.latency_percentiles(spark, small)) == 1
+
+
+def test_user_mix(spark, small):
+    assert parses(quality.user_mix_drift(spark, small)) <= 1
