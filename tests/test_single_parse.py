@@ -24,3 +24,7 @@ def test_latency_percentiles(spark, small):
 
 def test_user_mix(spark, small):
     assert parses(quality.user_mix_drift(spark, small)) <= 1
+
+
+def test_duplicate_contents(spark, small):
+    assert parses(quality.duplicate_content_flags(spark, small)) <= 1
