@@ -109,16 +109,21 @@ def stream_quality_metrics(spark: SparkSession, base: str, root: str | None = No
 SKETCH_SIZE = 4000
 
 
+def arrival_latencies(records: DataFrame) -> DataFrame:
+    """Seconds from event time to arrival, null for records without event time.  Those are left out
+    later: a filter here would parse each message again."""
+    latency = seconds_between(F.col("timestamp"), V.event_time())
+    return with_message(records).select("partition", "offset", "timestamp", latency.alias("latency"))
+
+
 def hourly_latency_sketches(latencies: DataFrame) -> DataFrame:
-    return latencies.groupBy(bucket_start(F.col("timestamp"), 3600).alias("window_start")).agg(
+    return latencies.filter("latency IS NOT NULL").groupBy(bucket_start(F.col("timestamp"), 3600).alias("window_start")).agg(
         F.count(F.lit(1)).alias("records"), F.kll_sketch_agg_double("latency", F.lit(SKETCH_SIZE)).alias("sketch"))
 
 
 def stream_latency_percentiles(spark: SparkSession, base: str, root: str | None = None) -> DataFrame:
     """Approximate quantiles of each hour's latencies from the merged sketches of all batches."""
-    r = with_message(read_table_stream(spark, base, "broker_records")).withColumn("event_time", V.event_time())
-    latencies = r.filter("event_time IS NOT NULL").select(
-        "partition", "offset", "timestamp", seconds_between(F.col("timestamp"), F.col("event_time")).alias("latency"))
+    latencies = arrival_latencies(read_table_stream(spark, base, "broker_records"))
     parts = _drain_parts(spark, latencies, hourly_latency_sketches, "stream_latency_percentiles", root)
     hours = parts.groupBy("window_start").agg(
         F.sum("records").alias("records"), F.kll_merge_agg_double("sketch", F.lit(SKETCH_SIZE)).alias("sketch"))

@@ -4,6 +4,8 @@ import contextlib
 import io
 
 from sentiflow.plans import quality
+from sentiflow.sources.tables import read_table
+from sentiflow.streaming import jobs
 
 
 def parses(df):
@@ -28,3 +30,7 @@ def test_user_mix(spark, small):
 
 def test_duplicate_contents(spark, small):
     assert parses(quality.duplicate_content_flags(spark, small)) <= 1
+
+
+def test_streamed_latencies(spark, small):
+    assert parses(jobs.arrival_latencies(read_table(spark, small, "broker_records"))) == 1
