@@ -5,7 +5,7 @@ from collections import Counter
 
 import pytest
 
-from sentiflow.llm.kneser_ney import discounts, score_documents, score_texts, train
+from sentiflow.llm.kneser_ney import _packed_texts, _unpack_words, discounts, score_documents, score_texts, train, triple_contexts
 
 ROWS = [(1, "the cat sat on the mat the cat ran"), (2, "The dog sat\ton the mat"), (3, None), (4, ""), (None, "a cat a dog a cat"),
         (6, "été ÉTÉ the the the the"), (7, "the cat sat on a mat"), (7, "the cat sat on a mat"), (8, "  lead the end \n")]
@@ -63,6 +63,16 @@ def test_empty_training_table(spark, documents):
     assert len(rows) == len(ROWS) and all(r.n_known == 0 and math.isfinite(r.score) for r in rows)
 
 
+def test_each_range_of_the_model_serves_its_own_contexts(spark, documents):
+    docs = documents(ROWS)
+    home = {}
+    for r in _packed_texts(docs, train(docs)).filter("rest IS NULL").collect():
+        earlier, before, _ = _unpack_words(r.words, r.earlier, r.before, r.token)
+        for context in triple_contexts(earlier, before).tolist():
+            assert home.setdefault(context, r.range) == r.range
+    assert len(set(home.values())) > 1
+
+
 def test_the_word_before_the_last_counts(spark, documents):
     model = train(documents([(i, t) for i, t in enumerate(["a x b", "c x d"] * 5)]))
     rows = score_texts(documents([(1, "a x b"), (2, "a x d")]).select("doc_id", "text"), model).collect()
