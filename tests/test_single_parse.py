@@ -7,6 +7,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from sentiflow.functions.urls import url_tokens
+from sentiflow.operators import validation as V
+from sentiflow.operators.records import with_message
+from sentiflow.operators.routing import record_facts
 from sentiflow.plans import quality
 from sentiflow.sources.tables import SCHEMAS, read_table
 from sentiflow.streaming import jobs
@@ -57,3 +60,17 @@ def test_urls_are_found_in_one_pass(spark):
     found = spark.createDataFrame([(t,) for t in texts], "text string").select(url_tokens(F.col("text")).alias("urls"))
     assert [r.urls for r in found.collect()] == [["http://a.b,WWW.c"], [], ["www.b", "c://d"], [], []]
     assert "lambda" not in optimised_plan(found)
+
+
+def test_record_checks_share_the_text(spark, topic):
+    found = optimised_plan(record_facts(read_table(spark, topic, "broker_records")))
+    assert found.count("$.text, stringtype") == 1
+
+
+def test_schema_is_ok_without_violations(spark):
+    good = '"id": "1", "text": "a", "user": "b", "timestamp": "c"'  # made up for the test, as are its faults
+    values = [f"{{{good}}}", f'{{{good}, "like_count": 3, "sentiment_label": null}}', f'{{{good}, "like_count": "3"}}',
+              f'{{{good}, "sentiment_label": 1}}', '{"id": 1}', "{}", "no object", None]
+    rows = with_message(spark.createDataFrame([(v and v.encode(),) for v in values], "value binary"))
+    found = rows.select(V.schema_ok().alias("ok"), (F.size(V.schema_violations()) == 0).alias("none")).collect()
+    assert [r.ok for r in found] == [r.none for r in found] == [True, True] + [False] * 6
