@@ -5,7 +5,16 @@ from collections import Counter
 
 import pytest
 
-from sentiflow.llm.kneser_ney import _packed_texts, _unpack_words, discounts, score_documents, score_texts, train, triple_contexts
+from sentiflow.llm.kneser_ney import (
+    _numbers,
+    _packed_texts,
+    _unpack_words,
+    discounts,
+    score_documents,
+    score_texts,
+    train,
+    triple_contexts,
+)
 
 ROWS = [(1, "the cat sat on the mat the cat ran"), (2, "The dog sat\ton the mat"), (3, None), (4, ""), (None, "a cat a dog a cat"),
         (6, "été ÉTÉ the the the the"), (7, "the cat sat on a mat"), (7, "the cat sat on a mat"), (8, "  lead the end \n")]
@@ -73,6 +82,15 @@ def test_each_range_of_the_model_serves_its_own_contexts(spark, documents):
     assert len(set(home.values())) > 1
 
 
+def test_ranges_do_not_repeat_the_hashes_of_frequent_words(spark, documents):
+    docs = documents([(i, " ".join(f"w{k * (i + 1) % 61}" for k in range(300))) for i in range(30)])
+    rows = _packed_texts(docs, train(docs)).filter("rest IS NULL").collect()
+    # only the marks of start and end are written in full
+    assert len(rows) > 1 and all(len(_numbers(r.words, "<u8")) <= 2 for r in rows)
+    read = [_unpack_words(r.words, r.earlier, r.before, r.token)[2] for r in rows]
+    assert len({word for words in read for word in words.tolist()}) == 62
+
+
 def test_the_word_before_the_last_counts(spark, documents):
     model = train(documents([(i, t) for i, t in enumerate(["a x b", "c x d"] * 5)]))
     rows = score_texts(documents([(1, "a x b"), (2, "a x d")]).select("doc_id", "text"), model).collect()
