@@ -35,6 +35,8 @@ from sentiflow.operators.features import (
 )
 
 MODEL_INPUT = "_score_text"
+#: Rows that a task of the fit reads, once there are more than all cores share.
+FIT_ROWS = 50_000
 # Trainer cleaner: lowercase, then keep only a-z and ASCII whitespace.
 CLEANER_SQL = (
     "SELECT *, regexp_replace(lower(coalesce(" + MODEL_INPUT + ", '')), '[^a-z\\\\s]', '') AS _clean "
@@ -105,7 +107,9 @@ def learn_features(train: DataFrame, vocabulary: list[str]) -> Features:
         train.withColumn("_label_text", F.col("_label_value").cast("string")))
     idf = IDF(inputCol="_tf", outputCol="_features").fit(train_tf)
     indexer = StringIndexer(inputCol="_label_text", outputCol="_label", stringOrderType="frequencyDesc").fit(train_tf)
-    ready = indexer.transform(idf.transform(train_tf)).select("_features", "_label").persist()
+    # every step of the fit runs a task for each partition, so small ones are put together
+    partitions = max(train.sparkSession.sparkContext.defaultParallelism, idf.numDocs // FIT_ROWS + 1)
+    ready = indexer.transform(idf.transform(train_tf)).select("_features", "_label").coalesce(partitions).persist()
     return Features([*stages, idf], indexer.labels, ready)
 
 

@@ -3,7 +3,7 @@
 import pytest
 
 from sentiflow.operators.features import keyed_split
-from sentiflow.operators.model import MODEL_INPUT
+from sentiflow.operators.model import MODEL_INPUT, labelled_rows, learn_features
 from sentiflow.operators.tuning import Candidate, choose, tune_classifier
 from sentiflow.plans import model as M
 from sentiflow.sources import model_service as S
@@ -75,3 +75,12 @@ def test_scoring_follows_the_active_model(spark, small):
     assert M.predict(M.saved_model(spark, small, service), probe, "text").first().predicted != texts.first().predicted
     S.undo_switch(spark, service)
     assert S.active_model(spark, service) == active
+
+
+def test_a_fit_does_not_run_a_task_for_every_small_partition(spark):
+    rows = spark.createDataFrame([(i, "good day" if i % 2 else "bad night", i % 2) for i in range(200)],
+                                 "line_no long, sentence string, sentiment int").repartition(50)
+    features = learn_features(labelled_rows(rows, ["line_no"]), ["good", "bad"])
+    assert features.rows.rdd.getNumPartitions() <= spark.sparkContext.defaultParallelism
+    assert features.rows.count() == 200
+    features.rows.unpersist()
