@@ -1,17 +1,22 @@
 import math
 import os
 import re
+import tracemalloc
 from collections import Counter
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from sentiflow.llm.kneser_ney import (
     _numbers,
     _packed_texts,
+    _triple_rows,
     _unpack_words,
     discounts,
     score_documents,
     score_texts,
+    text_triples,
     train,
     triple_contexts,
 )
@@ -91,6 +96,24 @@ def test_ranges_do_not_repeat_the_hashes_of_frequent_words(spark, documents):
     assert len({word for words in read for word in words.tolist()}) == 62
 
 
+def test_packing_texts_takes_little_memory_a_token(tmp_path):
+    np.zeros(1, "<u8").tofile(tmp_path / "common")
+    texts = pa.array([" ".join(f"w{i * i % 50021}" for i in range(10000))] * 100)
+    bounds = np.arange(1, 128, dtype=np.uint64) << np.uint64(25)
+    text_triples(texts[:1], tmp_path.as_uri())
+    tracemalloc.start()
+    try:
+        triples = text_triples(texts, tmp_path.as_uri())
+        cut = tracemalloc.get_traced_memory()[1]
+        tracemalloc.reset_peak()
+        _triple_rows(bounds, *triples)
+        packed = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert len(triples[1]) == 1000100
+    assert cut < 35 * len(triples[1]) and packed < 65 * len(triples[1])
+
+
 def test_the_word_before_the_last_counts(spark, documents):
     model = train(documents([(i, t) for i, t in enumerate(["a x b", "c x d"] * 5)]))
     rows = score_texts(documents([(1, "a x b"), (2, "a x d")]).select("doc_id", "text"), model).collect()
