@@ -23,6 +23,8 @@ from sentiflow.llm.components import components, local_roots, stored
 from sentiflow.llm.vectors import from_bytes, matrix, usable_vectors
 
 LINKS, BEAM, CHUNK, ENTRIES = 16, 64, 512, 4
+#: Pairs compared at a time, so that their vectors stay in the processor's cache.
+BLOCK = 2048
 SHARD = 8192
 
 
@@ -34,33 +36,45 @@ def _similarity(x: np.ndarray, queries: np.ndarray, nodes: np.ndarray) -> np.nda
 
 def beam_search(x: np.ndarray, links: np.ndarray, queries: np.ndarray, entry: np.ndarray, beam: int):
     """Nodes and similarities of each query's best ``beam`` nodes, best first."""
-    n = len(queries)
+    n, size = len(queries), len(links)
     nodes = np.full((n, beam), -1)
     nodes[:, :entry.shape[1]] = entry[:, :beam]
     scores = _similarity(x, queries, nodes)
     spent = nodes < 0
+    seen = np.full(n * size, -1, np.int32)  # by query and node: each is compared once
+    seen[(np.arange(n)[:, None] * size + nodes)[~spent]] = 0
     active = np.arange(n)
     while len(active):
         own, score, done = nodes[active], scores[active], spent[active]
-        pick = np.argsort(np.where(done, np.inf, -score), axis=1, kind="stable")[:, :max(ENTRIES, beam // 16)]
-        chosen = np.where(np.take_along_axis(done, pick, 1), -1, np.take_along_axis(own, pick, 1))
+        steps = min(beam, max(ENTRIES, beam // 16))
+        pick = np.argpartition(np.where(done, np.inf, -score), steps - 1, axis=1)[:, :steps]
+        row, column = np.nonzero(~np.take_along_axis(done, pick, 1))
         np.put_along_axis(done, pick, True, 1)
-        new = np.where(chosen[:, :, None] < 0, -1, links[chosen]).reshape(len(active), -1)
-        every = np.concatenate([own, new], 1)
-        order = np.argsort(every, axis=1, kind="stable")  # a node already in the beam comes first
-        ranked = np.take_along_axis(every, order, 1)
-        again = np.zeros_like(every, bool)
-        np.put_along_axis(again, order[:, 1:], ranked[:, 1:] == ranked[:, :-1], 1)
-        new = np.where(again[:, beam:], -1, new)
-        every[:, beam:] = new
-        value = np.concatenate([score, _similarity(x, queries[active], new)], 1)
-        best = np.argsort(-value, axis=1, kind="stable")[:, :beam]
-        nodes[active] = np.take_along_axis(every, best, 1)
+        near = links[own[row, pick[row, column]]]
+        key = active[row][:, None] * size + near
+        at = np.flatnonzero((near >= 0) & (seen[key] < 0))
+        key, order = key.ravel()[at], np.arange(len(at))
+        seen[key] = order  # of equal ones the last is kept
+        at = at[seen[key] == order]
+        row, node = row[at // near.shape[1]], near.ravel()[at]
+        found = np.concatenate([np.einsum("kd,kd->k", x[node[i:i + BLOCK]], queries[active[row[i:i + BLOCK]]])
+                                for i in range(0, len(node), BLOCK)] or [score[0, :0]])
+        better = found > score.min(1)[row]
+        row, node, found = row[better], node[better], found[better]
+        counts = np.bincount(row, minlength=len(active))
+        place = np.arange(len(row)) - np.repeat(np.cumsum(counts) - counts, counts) + beam
+        every = np.pad(own, ((0, 0), (0, counts.max())), constant_values=-1)
+        value = np.pad(score, ((0, 0), (0, counts.max())), constant_values=-np.inf)
+        every[row, place] = node
+        value[row, place] = found
+        best = np.argpartition(-value, beam - 1, axis=1)[:, :beam]
+        nodes[active] = own = np.take_along_axis(every, best, 1)
         scores[active] = np.take_along_axis(value, best, 1)
-        done = np.take_along_axis(np.concatenate([done, new < 0], 1), best, 1)
+        done = np.take_along_axis(np.pad(done, ((0, 0), (0, counts.max()))), best, 1) | (own < 0)
         spent[active] = done
         active = active[~done.all(1)]
-    return nodes, scores
+    order = np.argsort(-scores, axis=1, kind="stable")
+    return np.take_along_axis(nodes, order, 1), np.take_along_axis(scores, order, 1)
 
 
 def spread_links(x: np.ndarray, own: np.ndarray, nodes: np.ndarray, count: int) -> np.ndarray:
@@ -70,11 +84,13 @@ def spread_links(x: np.ndarray, own: np.ndarray, nodes: np.ndarray, count: int)
     score = _similarity(x, x[own], nodes)
     order = np.argsort(-score, axis=1, kind="stable")
     nodes, score = np.take_along_axis(nodes, order, 1), np.take_along_axis(score, order, 1)
+    between = x[nodes]
+    between = between @ between.transpose(0, 2, 1)  # of all candidates of a row with each other
     taken, hidden = np.zeros(nodes.shape, bool), nodes < 0
     for j in range(nodes.shape[1]):
         free = ~hidden[:, j] & (taken.sum(1) < count)
         taken[:, j] = free
-        hidden |= free[:, None] & (_similarity(x, x[nodes[:, j]], nodes) > score)
+        hidden |= free[:, None] & (between[:, j] > score)
     rank = np.argsort(np.where(nodes < 0, 2, ~taken), axis=1, kind="stable")[:, :count]
     return np.take_along_axis(nodes, rank, 1)
 

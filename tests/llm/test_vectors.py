@@ -51,6 +51,24 @@ def test_graph_search_finds_groups():
     assert found == set(zip(*(i.tolist() for i in np.nonzero(x @ x.T >= 0.98)), strict=True))
 
 
+def test_links_are_chosen_without_reading_candidates_again(monkeypatch):
+    read, similarity = [], small_world._similarity
+    monkeypatch.setattr(small_world, "_similarity", lambda x, queries, nodes: read.append(nodes.size) or similarity(x, queries, nodes))
+    rng = np.random.default_rng(2)
+    x = rng.normal(size=(500, 16)).astype(np.float32)
+    x /= np.linalg.norm(x, axis=1, keepdims=True)
+    own, nodes = np.arange(100), np.stack([rng.permutation(500)[:60] for _ in range(100)])
+    links = small_world.spread_links(x, own, nodes, 8)
+    assert sum(read) <= nodes.size
+    for i, row in zip(own, nodes, strict=True):
+        near = sorted((n for n in row.tolist() if n != i), key=lambda n: -(x[n] @ x[i]))
+        taken = []
+        for n in near:
+            if len(taken) < 8 and all(x[n] @ x[t] <= x[n] @ x[i] for t in taken):
+                taken.append(n)
+        assert links[i].tolist() == [*taken, *(n for n in near if n not in taken)][:8]
+
+
 def test_nearest_equal_all_pairs_when_all_are_reranked(spark, monkeypatch):
     monkeypatch.setattr(pivot_index, "BLOCK", 100)
     rows, data = table(spark, 200)
